@@ -47,6 +47,6 @@ def fit_mllib(examples: Examples, estimator: Estimator, settings: Sequence[dict]
     """Fit an estimator with the default column names once per fit and parameter map."""
 
     def training_rows(fit_no: int) -> DataFrame:
-        return _rows_of_fit(examples, fit_no).selectExpr("features", "label", "explode(array_repeat(0, use))")
+        return _rows_of_fit(examples, fit_no).selectExpr("features", "label", "explode(array_repeat(0, int(use)))")
 
     return MllibModels([estimator.fit(training_rows(fit_no), list(settings)) for fit_no in range(examples.fits)])

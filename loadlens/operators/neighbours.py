@@ -64,9 +64,10 @@ def nearest_neighbours(
     asked = _grouped(queries, number(float("inf")))
     count, schema = asked.count(), f"row_id bigint, {_FOUND}"
     home = tiles.meet(asked, count, tiles.layout.home, partial(_nearest_in_task, k, True), schema)
-    reach = f"coalesce(get(neighbours, {k - 1}).distance * {number(thoroughness)}, value)"
+    reach = f"coalesce(get(neighbours, {k - 1}).distance, value)"
     home = materialize(asked.join(home, ["group_no", "row_id"], "left").withColumn("value", F.expr(reach)))
-    beyond = tiles.meet(home, count, tiles.layout.beyond_home, partial(_nearest_in_task, k, False), schema)
+    onward = partial(tiles.layout.beyond_home, share=thoroughness)
+    beyond = tiles.meet(home, count, onward, partial(_nearest_in_task, k, False), schema)
     return (
         home.select(*beyond.columns)
         .where("neighbours IS NOT NULL")

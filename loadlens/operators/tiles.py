@@ -50,7 +50,9 @@ class Points(NamedTuple):
     values: np.ndarray
 
 
-Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Where the rows of a batch are sent: parallel arrays of row, cell and shard.
+Visits = tuple[np.ndarray, np.ndarray, np.ndarray]
+Route = Callable[[pa.RecordBatch], Visits]
 Kernel = Callable[[Points, Points], Iterable[dict]]
 
 
@@ -106,17 +108,17 @@ class Layout:
     lowest_id: np.ndarray
     shards: np.ndarray
 
-    def home(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def home(self, batch: pa.RecordBatch) -> Visits:
         """A route that takes each row to one shard of the cell that it lies in."""
         cell = self.cuts.locate(batch)
         return np.arange(len(cell)), cell, batch["salt"].to_numpy() % self.shards[cell]
 
-    def in_reach(self, batch: pa.RecordBatch, lower_ids: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A route to all shards of the cells within reach, or only of those that hold ``lower_ids``."""
+    def in_reach(self, batch: pa.RecordBatch, share: float = 1.0, lower_ids: bool = False) -> Visits:
+        """A route to all shards of the cells within a ``share`` of the reach, or only of those that hold ``lower_ids``."""
         x, reach, ids = to_matrix(batch["features"]), batch["value"].to_numpy(), batch["row_id"].to_numpy()
         row, node, found = np.arange(len(x)), batch["group_no"].to_numpy().astype(int), []
         while len(row):
-            near = _gaps(x[row], x[row], self.low[node], self.high[node]) <= reach[row]
+            near = _gaps(x[row], x[row], self.low[node], self.high[node]) <= share * reach[row]
             if lower_ids:
                 near &= self.lowest_id[node] < ids[row]
             is_cell = self.cuts.left[node] < 0
@@ -127,9 +129,9 @@ class Layout:
         pair, shard = _repeated(self.shards[cell])
         return row[pair], cell[pair], shard
 
-    def beyond_home(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def beyond_home(self, batch: pa.RecordBatch, share: float = 1.0) -> Visits:
         """:meth:`in_reach` without the shard that :meth:`home` leads to."""
-        (row, cell, shard), (_, home_cell, home_shard) = self.in_reach(batch), self.home(batch)
+        (row, cell, shard), (_, home_cell, home_shard) = self.in_reach(batch, share), self.home(batch)
         away = (cell != home_cell[row]) | (shard != home_shard[row])
         return row[away], cell[away], shard[away]
 

@@ -18,6 +18,15 @@ from pyspark.sql.types import StructType
 
 from loadlens.sources import files
 
+# Settings for sessions that run these jobs. No result depends on them. A job runs many distinct plans, which
+# overflow the default cache of generated code, and recording call sites slows building those plans down.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
