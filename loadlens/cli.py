@@ -14,16 +14,20 @@ from loadlens.runtime import SESSION_SETTINGS
 from loadlens.sources.outputs import Outputs
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+
+
 def jobs() -> dict[str, Callable]:
-    """Every public function of ``(spark, data_dir)`` in the job packages, by name."""
+    """Every public function from ``(spark, data_dir)`` to a DataFrame in the job packages, by name."""
     found = {}
     for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(member)
-                takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and not name.startswith("_") and signature.return_annotation is DataFrame:
-                    found[name] = member
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and _is_job(function):
+                    found[name] = function
     return dict(sorted(found.items()))
 
 

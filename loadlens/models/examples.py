@@ -7,18 +7,20 @@ fitted model per fit, and possibly several settings of it.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadlens.functions.numeric import vector
 from loadlens.functions.sql import array, case, literal, quote
 from loadlens.operators.batches import Batches, map_partitions, to_lists, to_matrix, with_computed
 from loadlens.operators.blocks import Blocks
+from loadlens.operators.joins import stack
 from loadlens.operators.selection import KEY
 from loadlens.runtime import collect_bounded, materialize, parallelism, small_table
 
@@ -26,6 +28,7 @@ MAX_CLASSES = 256
 VALIDATION, TEST = -1, -2
 PREDICTION_SCHEMA = "row_id bigint, fit_no int, setting_no int, use tinyint, actual double, predicted double"
 _ROWS_PER_TASK = 8_192
+_TRAINS = "array_max(uses) > 0"
 
 
 class Fit(NamedTuple):
@@ -61,12 +64,8 @@ class Examples:
         cls, df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit] = (Fit(),), classify: bool = False
     ) -> "Examples":
         """Examples from a table whose features are finite and whose label is present."""
-        classes = None
-        if classify:
-            labels = df.where(" OR ".join(f"({fit.train})" for fit in fits)).select(label).distinct()
-            classes = sorted(row[0] for row in collect_bounded(labels, MAX_CLASSES, "classes"))
         uses = array(fit.use() for fit in fits)
-        return cls.with_uses(df, features, label, uses, [fit.predict_training for fit in fits], classes)
+        return cls.with_uses(df, features, label, uses, [fit.predict_training for fit in fits], classify)
 
     @classmethod
     def with_uses(
@@ -76,18 +75,30 @@ class Examples:
         label: str,
         uses: str,
         predict_training: Sequence[bool],
-        classes: Sequence | None = None,
+        classify: bool = False,
     ) -> "Examples":
         """Examples whose ``uses`` are given as an array expression."""
-        code = f"array_position({array(map(literal, classes))}, {quote(label)}) - 1" if classes else quote(label)
-        rows = df.selectExpr(
-            f"bigint({KEY}) AS row_id",
-            f"{vector(features)} AS features",
-            f"try_cast({code} AS double) AS label",
-            f"cast({uses} AS array<tinyint>) AS uses",
+        rows = materialize(
+            df.selectExpr(
+                f"bigint({KEY}) AS row_id",
+                f"{vector(features)} AS features",
+                f"{quote(label)} AS label",
+                f"cast({uses} AS array<tinyint>) AS uses",
+            )
         )
-        stored = materialize(rows)
-        return cls(stored, Blocks.pack(stored.where("array_max(uses) > 0")), len(features), classes, predict_training)
+        classes, training_rows, code = None, None, "label"
+        if classify:
+            counts = dict(collect_bounded(rows.where(_TRAINS).groupBy("label").count(), MAX_CLASSES, "classes"))
+            classes, training_rows = sorted(counts), sum(counts.values())
+            code = case(((f"label = {literal(value)}", no) for no, value in enumerate(classes)), -1)
+        coded = rows.withColumn("label", F.expr(f"double({code})"))
+        return cls(coded, Blocks.pack(coded.where(_TRAINS), training_rows), len(features), classes, predict_training)
+
+    def for_fits(self, first: int, count: int) -> "Examples":
+        """The examples of some consecutive fits only."""
+        rows = self.rows.withColumn("uses", F.slice("uses", first + 1, count))
+        flags = self.predict_training[first : first + count]
+        return replace(self, rows=rows, blocks=Blocks.pack(rows.where(_TRAINS)), predict_training=flags)
 
     @property
     def fits(self) -> int:
@@ -134,6 +145,24 @@ class Predictor(Protocol):
 Learner = Callable[[Examples], Predictor]
 
 
+@dataclass(frozen=True)
+class InTurns:
+    """Fits and predicts a few fits at a time, for models that would be too large to hold all at once."""
+
+    learner: Learner
+    fits_per_turn: int
+
+    def predict(self, examples: Examples, probabilities: bool = False) -> DataFrame:
+        """See :class:`Predictor`."""
+
+        def turn(first: int) -> DataFrame:
+            part = examples.for_fits(first, self.fits_per_turn)
+            made = self.learner(part).predict(part, probabilities)
+            return materialize(made.withColumn("fit_no", F.expr(f"fit_no + {first}")))
+
+        return stack(map(turn, range(0, examples.fits, self.fits_per_turn)))
+
+
 class Model(ABC):
     """A predictor whose fitted state is small enough to send to every task."""
 

@@ -50,26 +50,28 @@ def polynomial_features(df: DataFrame, features: Sequence[str], degree: int) ->
 
 @dataclass(frozen=True)
 class KernelMap:
-    """Features whose inner products approximate ``exp(-gamma * squared distance)``.
+    """A row's similarity, ``exp(-gamma * squared distance)``, to each of a fixed number of landmarks.
 
-    This is the Nyström method (Williams and Seeger 2001), with centres of a summary of all rows as landmarks.
+    Functions of the Gaussian kernel are approximated by weighted sums of these similarities. This is the
+    Nyström method (Williams and Seeger 2001), with the centres of a summary of all rows as landmarks.
     """
 
     landmarks: np.ndarray
     gamma: float
-    whitening: np.ndarray
 
     @classmethod
     def fit(cls, blocks: Blocks, gamma: float, size: int) -> "KernelMap":
         """Place at most ``size`` landmarks, in one pass."""
-        landmarks = summarise(blocks, size).centres
-        values, vectors = np.linalg.eigh(np.exp(-gamma * squared_distances(landmarks, landmarks)))
-        kept = values > 1e-9 * values[-1]
-        return cls(landmarks, gamma, vectors[:, kept] / np.sqrt(values[kept]))
+        return cls(summarise(blocks, size).centres, gamma)
+
+    def norm_matrix(self) -> np.ndarray:
+        """The matrix ``M`` for which ``w @ M @ w`` is the squared norm of the function with weights ``w``."""
+        return self(self.landmarks)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        exponents = np.clip(-self.gamma * squared_distances(self.landmarks, x), -200, 0)
-        return np.exp(exponents, out=exponents).T @ self.whitening
+        exponents = squared_distances(x, self.landmarks)
+        exponents *= -self.gamma
+        return np.exp(np.maximum(exponents, -100, out=exponents), out=exponents)
 
 
 def with_intercept(x: np.ndarray) -> np.ndarray:

@@ -54,7 +54,9 @@ def _grow_subtree(combinations: pd.DataFrame) -> pd.DataFrame:
         nodes.append((path, feature_no, names[feature_no][last_left], total))
         goes_left = codes[feature_no][rows] <= last_left
         pending += [(f"{path}L", rows[goes_left]), (f"{path}R", rows[~goes_left])]
-    return pd.DataFrame(nodes, columns=["node_path", "feature_no", "threshold", "counts"]).astype({"feature_no": "Int32"})
+    return pd.DataFrame(
+        nodes, columns=["node_path", "feature_no", "threshold", "counts"]
+    ).astype({"feature_no": "Int32"})
 
 
 def _split_level(combinations: DataFrame, labels: int) -> DataFrame:
@@ -96,12 +98,19 @@ def grow_rule_tree(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     )
 
     ship_package(df.sparkSession)
-    totals = (F.expr("count(*) AS size"), F.expr(f"{array(f'sum(counts[{no}])' for no in range(len(labels)))} AS counts"))
+    totals = (
+        F.expr("count(*) AS size"),
+        F.expr(f"{array(f'sum(counts[{no}])' for no in range(len(labels)))} AS counts"),
+    )
     levels, small = [], []
-    while not (large := broadcast_if_small(pending.groupBy("node_path").agg(*totals).where(f"size > {SUBTREE_COMBINATIONS}"))).isEmpty():
+    while not (
+        large := broadcast_if_small(pending.groupBy("node_path").agg(*totals).where(f"size > {SUBTREE_COMBINATIONS}"))
+    ).isEmpty():
         is_pure = "size(array_remove(counts, 0L)) = 1"
         small.append(pending.join(large, "node_path", "left_anti"))
-        splits = broadcast_if_small(_split_level(pending.join(large.where(f"NOT {is_pure}"), "node_path", "left_semi"), len(labels)))
+        splits = broadcast_if_small(
+            _split_level(pending.join(large.where(f"NOT {is_pure}"), "node_path", "left_semi"), len(labels))
+        )
         levels += [splits, large.where(is_pure).drop("size")]
         step = "concat(node_path, if(inputs[feature_no] <= threshold, 'L', 'R')) AS node_path"
         pending = materialize(pending.join(splits.drop("counts"), "node_path").selectExpr(step, "inputs", "counts"))

@@ -39,7 +39,11 @@ def discrete_training_steps(steps: DataFrame) -> DataFrame:
 def evaluation_steps(steps: DataFrame) -> DataFrame:
     """Each evaluation step once, with its finite ``reward`` and ``sla_breach``. Works on streams too."""
     narrow = steps.where("phase = 'eval'").selectExpr(
-        *STEP, "agent", "done", f"{finite_or_null('reward')} AS reward", f"{logged_sla_breach('next_state')} AS sla_breach"
+        *STEP,
+        "agent",
+        "done",
+        f"{finite_or_null('reward')} AS reward",
+        f"{logged_sla_breach('next_state')} AS sla_breach",
     )
     return narrow.dropDuplicates(STEP if steps.isStreaming else None)
 

@@ -65,17 +65,16 @@ def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
     Rounding leaves an error of up to :func:`distance_slack`, so equal rows need not give exactly 0.
     """
-    origin = first.mean(axis=0)
-    a, b = first - origin, second - origin
-    left = np.column_stack([-2 * a, (a * a).sum(axis=1), np.ones(len(a))])
-    right = np.column_stack([b, np.ones(len(b)), (b * b).sum(axis=1)])
+    a, b = first - second[0], second - second[0]
+    left = np.column_stack([a, np.einsum("ij,ij->i", a, a), np.ones(len(a))])
+    right = np.column_stack([-2 * b, np.ones(len(b)), np.einsum("ij,ij->i", b, b)])
     return left @ right.T
 
 
 def distance_slack(first: np.ndarray, second: np.ndarray) -> float:
     """A safe bound on the rounding error of :func:`squared_distances`."""
-    origin = first.mean(axis=0)
-    return 1e-13 * first.shape[1] * max(np.abs(first - origin).max(), np.abs(second - origin).max()) ** 2
+    extent = max(first.max(), second.max()) - min(first.min(), second.min())
+    return 1e-14 * (first.shape[1] * extent) ** 2
 
 
 def row_slices(rows: int, columns: int, cells: int = 1 << 18) -> Iterator[slice]:

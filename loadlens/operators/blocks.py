@@ -7,7 +7,7 @@ a gradient or a histogram, and merges the summaries. Only a summary's size reach
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -23,7 +23,7 @@ _SMALL_BLOCK_ROWS = 4_096
 _FULL_BLOCK_ROWS = 32_768
 _BLOCKS_PER_WAVE = 8
 _BLOCKS_PER_PARTITION = 32
-_MERGE_FAN_IN = 32
+_MERGE_FAN_IN = 16
 _SUMMARY_SCHEMA = "source_no int, summary binary"
 
 
@@ -58,6 +58,16 @@ def merge_with(combine: Callable[[Any, Any], Any]) -> Callable[[Any, Any], Any]:
 add = merge_with(lambda first, second: first + second)
 
 
+def in_slices(summarise: Callable[[Block], Any]) -> Callable[[Block], Any]:
+    """Add up a summary over small parts of a block, for work whose matrices are much wider than the features."""
+
+    def summarise_parts(block: Block) -> Any:
+        cuts = (slice(start, start + _SMALL_BLOCK_ROWS) for start in range(0, len(block.ids), _SMALL_BLOCK_ROWS))
+        return reduce(add, (summarise(Block(block.number, *(column[rows] for column in block[1:]))) for rows in cuts))
+
+    return summarise_parts
+
+
 def _block_count(rows: int) -> int:
     """Depends on the row count alone, so that a fit does not change with the size of the cluster."""
     full_waves = math.ceil(rows / (_FULL_BLOCK_ROWS * _BLOCKS_PER_WAVE))
@@ -98,9 +108,9 @@ class Blocks:
     rows: int
 
     @classmethod
-    def pack(cls, df: DataFrame) -> "Blocks":
+    def pack(cls, df: DataFrame, rows: int | None = None) -> "Blocks":
         """Pack rows of a unique ``row_id``, ``features`` and optionally ``label`` and ``uses``."""
-        rows = df.count()
+        rows = df.count() if rows is None else rows
         count = _block_count(rows)
         partitions = min(count, max(parallelism(df), math.ceil(count / _BLOCKS_PER_PARTITION)))
         dealt = df.selectExpr("*", f"{uniform_choice(count, 'block', 'row_id')} AS task_no")
@@ -112,6 +122,14 @@ class Blocks:
             self.packed, lambda batches: (made for block in _unpack(batches) for made in work(block)), schema
         )
 
+    def with_features(self, convert: Callable[[np.ndarray], np.ndarray]) -> "Blocks":
+        """Store the blocks again with converted features, so that later passes need not convert them."""
+
+        def converted(block: Block) -> list[pa.RecordBatch]:
+            return [pa.record_batch({"block": [pickle.dumps(block._replace(x=convert(block.x)))]})]
+
+        return replace(self, packed=materialize(self.flat_map(converted, "block binary")))
+
     def reduce(self, summarise: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
         """One pass: summarise every block, and merge the summaries up a tree in a fixed order."""
         if not self.rows:

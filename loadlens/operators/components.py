@@ -29,7 +29,9 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
 def _label_group(table: pa.Table) -> Iterator[pa.RecordBatch]:
     nodes, ends = np.unique([table["one"].to_numpy(), table["other"].to_numpy()], return_inverse=True)
     roots = unite(np.arange(len(nodes)), *ends.reshape(2, -1))
-    yield pa.record_batch({"group_no": pa.repeat(table["task_no"][0], len(nodes)), "node": nodes, "component": nodes[roots]})
+    yield pa.record_batch(
+        {"group_no": pa.repeat(table["task_no"][0], len(nodes)), "node": nodes, "component": nodes[roots]}
+    )
 
 
 def connected_components(edges: DataFrame, groups: int = 1, level: int = 0) -> DataFrame:
@@ -56,7 +58,9 @@ def connected_components(edges: DataFrame, groups: int = 1, level: int = 0) -> D
         ends = contracted.withColumnRenamed(end, "node")
         joined = join_group_facts(ends, picks, ["group_no", "node"], size="degree", spread_by=far_end)
         contracted = joined.selectExpr("group_no", f"picked AS {end}", far_end).distinct()
-    undirected = contracted.selectExpr("group_no", "least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    undirected = contracted.selectExpr(
+        "group_no", "least(one, other) AS one", "greatest(one, other) AS other"
+    ).distinct()
     merged = connected_components(undirected, groups, level + 1)
     return relabel(picks, "picked", merged, spread_by="node").selectExpr("group_no", "node", "picked AS component")
 

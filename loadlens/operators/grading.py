@@ -109,7 +109,11 @@ def grade_sittings(sittings: DataFrame, key: AnswerKey) -> DataFrame:
     """Score, percentage and grade of each finished sitting."""
     total = len(key.letters)
     scored = sittings.where(f"answered = {total}").selectExpr(
-        *SITTING, f"{display_name('full_name')} AS full_name", f"{total} - size(wrong) AS score", f"{total} AS total", "wrong"
+        *SITTING,
+        f"{display_name('full_name')} AS full_name",
+        f"{total} - size(wrong) AS score",
+        f"{total} AS total",
+        "wrong",
     )
     return scored.selectExpr(
         "*",
@@ -149,4 +153,6 @@ def latest_per_student(results: DataFrame) -> DataFrame:
     """Each student's number of ``sittings`` and the columns of the one that started last."""
     others = [name for name in results.columns if name != "reg_no"]
     latest = F.max_by(F.struct(*(results[f"`{name}`"] for name in others)), "started_at").alias("latest")
-    return results.groupBy("reg_no").agg(F.count("*").alias("sittings"), latest).select("reg_no", "sittings", "latest.*")
+    return (
+        results.groupBy("reg_no").agg(F.count("*").alias("sittings"), latest).select("reg_no", "sittings", "latest.*")
+    )

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.sql import number
 from loadlens.operators.batches import distance_slack, squared_distances, with_computed
-from loadlens.operators.tiles import Neighbourhoods, Points, Tiles, pairs_within
+from loadlens.operators.tiles import Neighbourhoods, Points, Tiles, kth_bound, pairs_within
 from loadlens.runtime import materialize
 
 _FOUND = "neighbours array<struct<distance: double, neighbour_id: bigint, label: double>>"
-_BISECTIONS = 50
+_SEARCH_RANGE = 60.0
+_SEARCH_STEPS = 64
 
 
 def _grouped(df: DataFrame, value: str) -> DataFrame:
@@ -31,14 +32,13 @@ def _nearest_in_task(k: int, at_home: bool, queries: Points, points: Points) ->
     for rows in index.query_chunks(queries.x):
         x, reach = queries.x[rows], queries.values[rows]
         if at_home and len(some := points.x[index.around(x, max(4 * k, 2 * len(rows)))]) >= k:
-            kth = np.partition(squared_distances(x, some), k - 1, axis=1)[:, k - 1]
-            reach = np.sqrt(np.abs(kth) + distance_slack(x, some))
+            reach = np.sqrt(np.abs(kth_bound(squared_distances(some, x), k)) + distance_slack(some, x))
         near = index.candidates(x, reach)
         if not len(near):
             continue
         query, point, distance = map(np.concatenate, zip(*pairs_within(x, points.x[near], reach, k)))
-        counts = np.bincount(query, minlength=len(rows))
-        kept = np.lexsort((distance, query))[np.arange(len(query)) - (counts.cumsum() - counts)[query] < k]
+        counts, order = np.bincount(query, minlength=len(rows)), np.lexsort((distance, query.astype(np.int16)))
+        kept = order[np.arange(len(order)) - (counts.cumsum() - counts)[query[order]] < k]
         entries = pa.StructArray.from_arrays(
             [distance[kept], points.ids[near[point[kept]]], points.values[near[point[kept]]]],
             ["distance", "neighbour_id", "label"],
@@ -105,16 +105,26 @@ def calibrated_probabilities(squared: np.ndarray, perplexity: float) -> np.ndarr
 
     Where no ``b`` reaches it, the search ends at the nearer limit: an even spread, or the nearest only.
     """
+    if squared.shape[1] <= perplexity:
+        return np.full(squared.shape, 1 / squared.shape[1])
     excess = squared - squared.min(axis=1, keepdims=True)
-    log_b, stride = np.zeros((len(excess), 1)), 40.0
-    for _ in range(_BISECTIONS):
-        energy = np.minimum(np.exp(log_b) * excess, 700)
-        raised = np.exp(-energy)
-        total = raised.sum(axis=1, keepdims=True)
-        entropy = np.log(total) + (raised * energy).sum(axis=1, keepdims=True) / total
-        log_b += np.where(entropy > np.log(perplexity), stride, -stride)
-        stride /= 2
-    return np.where(energy < 700, raised, 0) / total
+    log_b = -np.log(excess.mean(axis=1) + 1e-300)
+    low, high = log_b - _SEARCH_RANGE, np.minimum(log_b + _SEARCH_RANGE, 700)
+    shares, rows = np.empty_like(excess), np.arange(len(excess))
+    for _ in range(_SEARCH_STEPS):
+        at = log_b[rows]
+        energy = np.minimum(np.exp(at)[:, None] * excess[rows], 700)
+        raised = np.exp(-energy) * (energy < 700)
+        shares[rows] = p = raised / raised.sum(axis=1, keepdims=True)
+        mean = (p * energy).sum(axis=1)
+        surplus = mean - np.log(p.max(axis=1) * perplexity)
+        low[rows], high[rows] = np.where(surplus > 0, at, low[rows]), np.where(surplus > 0, high[rows], at)
+        # The entropy's slope is minus the energy's variance. Newton steps that leave the bracket bisect it.
+        newton = at + surplus / np.maximum((p * energy**2).sum(axis=1) - mean**2, 1e-100)
+        log_b[rows] = np.where((low[rows] < newton) & (newton < high[rows]), newton, (low[rows] + high[rows]) / 2)
+        if not len(rows := rows[np.abs(surplus) > 1e-13]):
+            break
+    return shares
 
 
 def symmetric_affinities(points: DataFrame, width: int, perplexity: float = 30) -> DataFrame:

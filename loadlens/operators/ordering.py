@@ -1,9 +1,11 @@
 """Ranks, running sums, successors and moving averages that never put a whole group in one task.
 
-A plain window sends each group to one task. Here the sort key's range is cut at sampled quantiles,
-windows run within each range, and a small table of per-range totals links the ranges.
+A plain window sends each group to one task. Here the rows are cut into ranges of about equal size, by
+group and then sort key, and windows run within each range. Only the groups that a cut runs through need
+linking across ranges, so the table of links has at most two rows per range and can be broadcast.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -20,24 +22,45 @@ _SAMPLES_PER_RANGE = 32
 _ROWS_PER_STRETCH = 100_000
 
 
-def _with_range(keyed: DataFrame) -> DataFrame:
-    """Add the ``_range`` that ``_key`` falls in. The sample affects the balance, never the result."""
-    rows = keyed.count()
-    ranges = min(max(parallelism(keyed), math.ceil(rows / _ROWS_PER_RANGE)), _MAX_RANGES)
-    share = _SAMPLES_PER_RANGE * ranges / max(rows, 1)
-    evenly_spaced = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
-    ((encoded, count),) = (
-        keyed.where(f"{uniform('range edges', '_group', '_key')} < {number(share)}")
-        .selectExpr(f"to_json({evenly_spaced})", f"size({evenly_spaced})")
-        .collect()
-    )
-    edges = f"from_json({text(encoded)}, 'array<{keyed.schema['_key'].dataType.simpleString()}>')"
+def _struct(values: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{value} AS c{no}' for no, value in enumerate(values or ['0']))})"
+
+
+def _with_range(df: DataFrame, group: str, key: str) -> DataFrame:
+    """Add each row's ``_range``, and ``_is_cut`` if its group may go on in a neighbouring range.
+
+    The cuts come from a sample, which affects the balance of the ranges and never a result.
+    """
+    keyed = df.selectExpr("*", f"struct({group} AS part, {key} AS key) AS _place")
+    rows = df.count()
+    ranges = min(max(parallelism(df), math.ceil(rows / _ROWS_PER_RANGE)), _MAX_RANGES)
+    sample = keyed.where(f"{uniform('cuts', '_place')} < {number(_SAMPLES_PER_RANGE * ranges / max(rows, 1))}")
+    every_nth = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
+    ((encoded,),) = sample.selectExpr(f"to_json({every_nth})").collect()
+    cuts = f"from_json({text(encoded)}, 'array<{keyed.schema['_place'].dataType.simpleString()}>')"
+
     # A binary search with one projection per step, which keeps it in generated code.
     placed = keyed.withColumn("_range", F.expr("0"))
-    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
-        step = f"if(get({edges}, _range + {stride - 1}) <= _key, _range + {stride}, _range)"
+    for stride in (1 << bit for bit in reversed(range(len(json.loads(encoded)).bit_length()))):
+        step = f"if(get({cuts}, _range + {stride - 1}) <= _place, _range + {stride}, _range)"
         placed = placed.withColumn("_range", F.expr(step))
-    return placed
+    is_cut = f"get({cuts}, _range - 1).part = _place.part OR get({cuts}, _range).part = _place.part"
+    return placed.selectExpr("* EXCEPT (_place)", f"{is_cut} AS _is_cut")
+
+
+def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carried: str) -> DataFrame:
+    """For each part of a cut group: the sums before it, the group's totals, and the row that follows it."""
+    parts = "PARTITION BY _group ORDER BY _part"
+    earlier = f"OVER ({parts} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole = f"OVER ({parts} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    figures = [f"sum({amount}) AS sum{no}" for no, amount in enumerate(amounts)]
+    links = [f"sum(sum{no}) {earlier} AS _before{no}" for no in range(len(amounts))]
+    links += [f"sum(sum{no}) {whole} AS _total{no}" for no in range(len(amounts))]
+    if carried:
+        figures.append(f"min_by({carried}, {key}) AS opening")
+        links.append(f"coalesce(lead(opening) OVER ({parts}), first(opening) {whole}) AS _after")
+    totals = placed.where("_is_cut").groupBy(F.expr(f"{group} AS _group"), F.expr("_range AS _part"))
+    return totals.agg(*map(F.expr, figures)).selectExpr("_group", "_part", *links)
 
 
 def in_order(
@@ -51,49 +74,28 @@ def in_order(
 
     Adds ``position`` (from 0) and ``group_rows``; for each column in ``sums``, ``<name>_running``
     (through this row) and ``<name>_total``; and for each column in ``following``, ``next_<name>`` from the
-    next row, the last row wrapping round to the first. ``order`` must be unique within a group. The input
+    next row, the last row wrapping around to the first. ``order`` must be unique within a group. The input
     is scanned several times, so materialize it first if it is costly.
     """
-
-    def packed(values: Sequence[str]) -> str:
-        return f"struct({', '.join(f'{value} AS c{i}' for i, value in enumerate(values or ['0']))})"
-
-    keyed = df.selectExpr(
-        "*",
-        f"{packed([quote(name) for name in by])} AS _group",
-        f"{packed(order)} AS _key",
-        f"{packed([quote(name) for name in following])} AS _carried",
-    )
-    placed = _with_range(keyed)
-
-    amounts = list(enumerate(["1L", *map(quote, sums)]))
-    ranges = "PARTITION BY _group ORDER BY _range"
-    earlier = f"OVER ({ranges} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole = f"OVER ({ranges} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    links = (
-        placed.groupBy("_group", "_range")
-        .agg(
-            F.expr("min_by(_carried, _key) AS _first"),
-            *(F.expr(f"sum({amount}) AS _sum{i}") for i, amount in amounts),
-        )
-        .selectExpr(
-            "_group",
-            "_range",
-            f"coalesce(lead(_first) OVER ({ranges}), first(_first) {whole}) AS _after",
-            *(f"coalesce(sum(_sum{i}) {earlier}, 0) AS _before{i}" for i, _ in amounts),
-            *(f"sum(_sum{i}) {whole} AS _total{i}" for i, _ in amounts),
-        )
-    )
-
-    within = "PARTITION BY _group, _range ORDER BY _key"
-    added = [f"_before0 + row_number() OVER ({within}) - 1 AS position", "_total0 AS group_rows"]
-    for i, name in enumerate(sums, start=1):
-        so_far = f"coalesce(sum({quote(name)}) OVER ({within} ROWS UNBOUNDED PRECEDING), 0)"
-        added.append(f"_before{i} + {so_far} AS {quote(f'{name}_running')}")
-        added.append(f"_total{i} AS {quote(f'{name}_total')}")
-    for i, name in enumerate(following):
-        added.append(f"coalesce(lead(_carried) OVER ({within}), _after).c{i} AS {quote(f'next_{name}')}")
-    return placed.join(links, ["_group", "_range"]).selectExpr(*map(quote, df.columns), *added)
+    group, key = _struct([quote(name) for name in by]), _struct(order)
+    carried = _struct([quote(name) for name in following]) if following else ""
+    placed = _with_range(df, group, key)
+    links = _links(placed, group, key, ["1L", *map(quote, sums)], carried)
+
+    within = f"PARTITION BY {', '.join([*map(quote, by), '_range'])} ORDER BY {', '.join(order)}"
+    so_far = f"OVER ({within} ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({within} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    added = {
+        "position": f"nvl(_before0, 0) + row_number() {so_far} - 1",
+        "group_rows": f"coalesce(_total0, count(*) {whole})",
+    }
+    for no, name in enumerate(sums, start=1):
+        added[f"{name}_running"] = f"nvl(_before{no}, 0) + coalesce(sum({quote(name)}) {so_far}, 0)"
+        added[f"{name}_total"] = f"coalesce(_total{no}, sum({quote(name)}) {whole})"
+    for no, name in enumerate(following):
+        added[f"next_{name}"] = f"coalesce(lead({carried}) OVER ({within}), _after, first({carried}) {whole}).c{no}"
+    linked = placed.join(F.broadcast(links), F.expr(f"{group} = _group AND _range = _part"), "left")
+    return linked.selectExpr(*map(quote, df.columns), *(f"{value} AS {quote(name)}" for name, value in added.items()))
 
 
 def cumulative_sum(df: DataFrame, column: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -108,7 +108,9 @@ def exact_quantiles(
         {name: [rank for share in shares for rank in ranks_around(rows, share)] for name, rows in counts.items()}
     )
     return {
-        name: [interpolate(rows, share, *(values[name, rank] for rank in ranks_around(rows, share))) for share in shares]
+        name: [
+            interpolate(rows, share, *(values[name, rank] for rank in ranks_around(rows, share))) for share in shares
+        ]
         for name, rows in counts.items()
     }
 

@@ -114,7 +114,7 @@ class Layout:
         return np.arange(len(cell)), cell, batch["salt"].to_numpy() % self.shards[cell]
 
     def in_reach(self, batch: pa.RecordBatch, share: float = 1.0, lower_ids: bool = False) -> Visits:
-        """A route to all shards of the cells within a ``share`` of the reach, or only of those that hold ``lower_ids``."""
+        """A route to the cells within a ``share`` of the reach, or only to those that hold ``lower_ids``."""
         x, reach, ids = to_matrix(batch["features"]), batch["value"].to_numpy(), batch["row_id"].to_numpy()
         row, node, found = np.arange(len(x)), batch["group_no"].to_numpy().astype(int), []
         while len(row):
@@ -141,6 +141,11 @@ def _records(df: DataFrame) -> DataFrame:
     return df.selectExpr("int(group_no) AS group_no", "row_id", "features", "double(value) AS value", *salts)
 
 
+def _addressed(records: pa.RecordBatch, rows: np.ndarray, task_no: np.ndarray) -> pa.RecordBatch:
+    copies = records.drop_columns(["salt", "lane_salt"]).take(rows)
+    return copies.append_column("task_no", pa.array(task_no, pa.int32()))
+
+
 def _measure(points: DataFrame, cuts: _Cuts, width: int) -> Layout:
     def boxes(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +158,15 @@ def _measure(points: DataFrame, cuts: _Cuts, width: int) -> Layout:
 
     names = ["cell", "rows", "lowest_id", "low", "high"]
     schema = "cell bigint, rows bigint, lowest_id bigint, low array<double>, high array<double>"
-    corners = (array(f"{extreme}({corner}[{i}])" for i in range(width)) for extreme, corner in (("min", "low"), ("max", "high")))
-    cells = map_partitions(points, boxes, schema).groupBy("cell").agg(*map(F.expr, ["sum(rows)", "min(lowest_id)", *corners]))
+    corners = (
+        array(f"{extreme}({corner}[{i}])" for i in range(width))
+        for extreme, corner in (("min", "low"), ("max", "high"))
+    )
+    cells = (
+        map_partitions(points, boxes, schema)
+        .groupBy("cell")
+        .agg(*map(F.expr, ["sum(rows)", "min(lowest_id)", *corners]))
+    )
 
     size = len(cuts.left)
     low, high = np.full((size, width), np.inf), np.full((size, width), -np.inf)
@@ -197,7 +209,9 @@ class Tiles:
                 for batch in batches:
                     yield pa.record_batch(list(np.unique(route(batch)[1], return_counts=True)), ["cell", "rows"])
 
-            for cell, rows in map_partitions(queries, visits, "cell bigint, rows bigint").groupBy("cell").sum("rows").collect():
+            for cell, rows in map_partitions(
+                queries, visits, "cell bigint, rows bigint"
+            ).groupBy("cell").sum("rows").collect():
                 load[cell] = rows
         return np.ceil(load / self.layout.shards / TASK_ROWS).astype(int)
 
@@ -211,21 +225,17 @@ class Tiles:
         tasks = np.where(layout.cuts.left < 0, layout.shards * lanes, 0)
         first_task = tasks.cumsum() - tasks
 
-        def addressed(batch: pa.RecordBatch, row, cell, shard, lane, is_query: bool) -> pa.RecordBatch:
-            task_no = (first_task[cell] + shard * lanes[cell] + lane).astype(np.int32)
-            sent = batch.drop_columns(["salt", "lane_salt"]).take(row).append_column("task_no", pa.array(task_no))
-            return sent.append_column("is_query", pa.array(np.full(len(row), is_query)))
-
-        def send_points(batches: Batches) -> Iterator[pa.RecordBatch]:
+        def send(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                _, cell, shard = layout.home(batch)
-                row, lane = _repeated(lanes[cell])
-                yield addressed(batch, row, cell[row], shard[row], lane, is_query=False)
-
-        def send_queries(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row, cell, shard = route(batch)
-                yield addressed(batch, row, cell, shard, batch["lane_salt"].to_numpy()[row] % lanes[cell], is_query=True)
+                is_query = batch["is_query"].to_numpy(zero_copy_only=False)
+                if len(stored := batch.filter(~is_query)):
+                    _, cell, shard = layout.home(stored)
+                    row, lane = _repeated(lanes[cell])
+                    yield _addressed(stored, row, (first_task[cell] + shard * lanes[cell])[row] + lane)
+                if len(asked := batch.filter(is_query)):
+                    row, cell, shard = route(asked)
+                    lane = asked["lane_salt"].to_numpy()[row] % lanes[cell]
+                    yield _addressed(asked, row, first_task[cell] + shard * lanes[cell] + lane)
 
         def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
             table = table.sort_by("row_id")
@@ -236,12 +246,10 @@ class Tiles:
                     batch = pa.record_batch(found)
                     yield batch.append_column("group_no", pa.repeat(group_no, batch.num_rows))
 
-        addressed_schema = f"{_RECORD}, task_no int, is_query boolean"
-        both = map_partitions(self.points, send_points, addressed_schema).union(
-            map_partitions(records, send_queries, addressed_schema)
-        )
+        both = self.points.selectExpr("false AS is_query", "*").union(records.selectExpr("true AS is_query", "*"))
+        sent = map_partitions(both, send, f"is_query boolean, {_RECORD}, task_no int")
         partitions = min(int(tasks.sum()), max(parallelism(queries), math.ceil((self.rows + query_rows) / TASK_ROWS)))
-        return map_tasks(both, partitions, work, f"{schema}, group_no int")
+        return map_tasks(sent, partitions, work, f"{schema}, group_no int")
 
 
 def _compact_chunks(x: np.ndarray, size: int) -> list[np.ndarray]:
@@ -282,25 +290,36 @@ class Neighbourhoods:
     def candidates(self, x: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """In ascending order, a superset of the points that some query reaches."""
         near = np.flatnonzero(_gaps(x.min(axis=0), x.max(axis=0), self._low, self._high) <= reach.max())
-        reached = _gaps(x[:, None], x[:, None], self._low[near], self._high[near]) <= reach[:, None]
-        return self._rows(near[reached.any(axis=0)])
+        squared_gaps = np.zeros((len(near), len(x)))
+        for value, low, high in zip(np.ascontiguousarray(x.T), self._low[near].T, self._high[near].T):
+            squared_gaps += np.square(np.minimum(np.maximum(value, low[:, None]), high[:, None]) - value)
+        return self._rows(near[(squared_gaps <= reach**2 * (1 + 1e-12)).any(axis=1)])
+
+
+def kth_bound(squared: np.ndarray, k: int) -> np.ndarray:
+    """A close upper bound on the k-th smallest entry of each column, cheaper than selecting it."""
+    if len(squared) < k:
+        return np.full(squared.shape[1], np.inf)
+    if folds := len(squared) // (8 * k):
+        squared = squared[: folds * 8 * k].reshape(folds, 8 * k, -1).min(axis=0)
+    return np.partition(np.ascontiguousarray(squared.T), k - 1, axis=1)[:, k - 1]
 
 
 def pairs_within(
     queries: np.ndarray, points: np.ndarray, reach: np.ndarray, nearest: int | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query row, point row and exact distance of the pairs within each query's reach, in that order.
+    """Query row, point row and exact distance of the pairs within each query's reach, in point order.
 
     A matrix product only screens the pairs. With ``nearest``, pairs that cannot be among a query's so many
     nearest may be left out.
     """
-    for rows in row_slices(len(queries) if len(points) else 0, len(points)):
-        rough, slack = squared_distances(queries[rows], points), distance_slack(queries[rows], points)
-        limit = reach[rows] ** 2
-        if nearest and nearest < len(points):
-            limit = np.minimum(limit, np.partition(rough, nearest - 1, axis=1)[:, nearest - 1] + slack)
-        query, point = np.divmod(np.flatnonzero(rough <= (limit + slack)[:, None]), len(points))
-        query += rows.start
-        distance = np.sqrt(sum((a.take(query) - b.take(point)) ** 2 for a, b in zip(queries.T, points.T)))
+    limit = reach**2
+    for rows in row_slices(len(points), len(queries), cells=1 << 20):
+        rough, slack = squared_distances(points[rows], queries), distance_slack(points[rows], queries)
+        if nearest:
+            limit = np.minimum(limit, kth_bound(rough, nearest) + slack)
+        point, query = np.divmod(np.flatnonzero(rough <= limit + slack), len(queries))
+        point += rows.start
+        distance = np.sqrt(np.square(queries.take(query, axis=0) - points.take(point, axis=0)).sum(axis=1))
         within = distance <= reach[query]
         yield query[within], point[within], distance[within]

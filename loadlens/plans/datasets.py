@@ -25,7 +25,9 @@ from loadlens.sources.tables import read_table, require_columns
 # Holdouts go by row id, so that a row keeps its split when the table grows.
 ALL_ROWS = Fit()
 FIFTH_HELD_OUT = Fit(train="pmod(row_id, 5) != 0", test="pmod(row_id, 5) = 0")
-THREE_WAY = Fit(train="pmod(row_id, 20) > 5", validation="pmod(row_id, 20) BETWEEN 3 AND 5", test="pmod(row_id, 20) < 3")
+THREE_WAY = Fit(
+    train="pmod(row_id, 20) > 5", validation="pmod(row_id, 20) BETWEEN 3 AND 5", test="pmod(row_id, 20) < 3"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,9 @@ class LabelledSet:
     split: Fit
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], label: str, split: Fit, keep: Sequence[str] = ()) -> "LabelledSet":
+    def of(
+        cls, df: DataFrame, features: Sequence[str], label: str, split: Fit, keep: Sequence[str] = ()
+    ) -> "LabelledSet":
         """The rows of a table that have a label and finite features."""
         complete = drop_incomplete(require_columns(df, [*features, label]), [*features, label], [KEY, *keep])
         return cls(*scale_by_training(complete, features, split.train), label, split)
@@ -75,7 +79,9 @@ def status_set(spark: SparkSession, data_dir: str, split: Fit = FIFTH_HELD_OUT)
 
 def workload_class_set(spark: SparkSession, data_dir: str, split: Fit = FIFTH_HELD_OUT) -> LabelledSet:
     """A sample's workload class against its load."""
-    return LabelledSet.of(read_table(spark, data_dir, "workload_samples"), CLASSIFICATION_FEATURES, "workload_class", split)
+    return LabelledSet.of(
+        read_table(spark, data_dir, "workload_samples"), CLASSIFICATION_FEATURES, "workload_class", split
+    )
 
 
 @dataclass(frozen=True)
@@ -86,11 +92,18 @@ class PointSet:
     scaler: Scaler
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], key: str = KEY, fit_scaler: Callable = fit_standard_scaler) -> "PointSet":
+    def of(
+        cls, df: DataFrame, columns: Sequence[str], key: str = KEY, fit_scaler: Callable = fit_standard_scaler
+    ) -> "PointSet":
         """The rows of a table whose ``columns`` are all finite."""
-        complete = drop_incomplete(require_columns(df, columns), columns, [key]).selectExpr("*", f"{vector(columns)} AS raw")
+        complete = drop_incomplete(require_columns(df, columns), columns, [key]).selectExpr(
+            "*", f"{vector(columns)} AS raw"
+        )
         scaler = fit_scaler(complete, columns)
-        return cls(scaler.transform(complete).selectExpr(f"{quote(key)} AS row_id", f"{vector(columns)} AS features", "raw"), scaler)
+        return cls(
+            scaler.transform(complete).selectExpr(f"{quote(key)} AS row_id", f"{vector(columns)} AS features", "raw"),
+            scaler,
+        )
 
     @property
     def width(self) -> int:

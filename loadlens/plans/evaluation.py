@@ -110,7 +110,14 @@ def rank_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None
         _classifier_ranking(predictions)
         .join(classifiers.fold_accuracies(predictions), "model_name", "left")
         .selectExpr(
-            "model_name", "accuracy", "weighted_f1", "nvl(folds, 0) AS folds", "cv_mean", "cv_std", "place", "place <= 6 AS in_top_six"
+            "model_name",
+            "accuracy",
+            "weighted_f1",
+            "nvl(folds, 0) AS folds",
+            "cv_mean",
+            "cv_std",
+            "place",
+            "place <= 6 AS in_top_six",
         )
     )
     Outputs.at(spark, output_dir, "rank_classifiers").write({"ranking.csv": rounded(best_first(ranking, "-place"), 4)})
@@ -133,7 +140,9 @@ def stage_leaderboard(
     """List each stage's winning model with that stage's own metrics. Writes ``leaderboard.csv``."""
     stages = {
         "regression": Stage(_regressor_ranking(_regressions(spark, data_dir)), "model_name", ["r2", "rmse"]),
-        "classification": Stage(_classifier_ranking(_classifications(spark, data_dir)), "model_name", ["accuracy", "weighted_f1"]),
+        "classification": Stage(
+            _classifier_ranking(_classifications(spark, data_dir)), "model_name", ["accuracy", "weighted_f1"]
+        ),
         **_unsupervised_stages(spark, data_dir, decimals=9),
         **(more_stages or {}),
     }

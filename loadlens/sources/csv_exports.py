@@ -103,7 +103,9 @@ def infer_types(fields: DataFrame) -> DataFrame:
         counts = ", ".join(f"count_if({quote(name)} = {no}) AS {kind}" for no, kind in enumerate(kinds))
         return f"struct({text(name)} AS column_name, {counts})"
 
-    inferred = case([("text_values > 0", "'string'"), ("whole_values > 0 AND decimal_values = 0", "'bigint'")], "'double'")
+    inferred = case(
+        [("text_values > 0", "'string'"), ("whole_values > 0 AND decimal_values = 0", "'bigint'")], "'double'"
+    )
     return (
         fields.selectExpr(*(kind_no(quote(name)) for name in fields.columns))
         .selectExpr(f"{array(map(tally, fields.columns))} AS tallies")
@@ -129,5 +131,7 @@ def read_csv_table(
         schema = StructType.fromDDL(", ".join(f"{quote(row.column_name)} {row.inferred_type}" for row in found))
     if key in schema.names:
         return fields.selectExpr(*_typed(schema))
-    numbered = in_order(materialize(fields.selectExpr("_place", f"struct({', '.join(_typed(schema))}) AS _row")), ["_place"])
+    numbered = in_order(
+        materialize(fields.selectExpr("_place", f"struct({', '.join(_typed(schema))}) AS _row")), ["_place"]
+    )
     return numbered.selectExpr(f"position AS {quote(key)}", "_row.*")

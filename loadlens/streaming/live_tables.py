@@ -46,7 +46,9 @@ def stream_latest_results(
     checked = grading.check_responses(stream_table(spark, data_dir, "quiz_responses"), key)
     results = grading.grade_sittings(grading.gather_sittings(checked, key), key).select(*SITTING, "score", "grade")
     sittings = UpsertTable(BatchTable(spark, outputs.path("sittings"), results.schema), SITTING)
-    students = UpsertTable(BatchTable(spark, outputs.path("students"), grading.latest_per_student(results).schema), ["reg_no"])
+    students = UpsertTable(
+        BatchTable(spark, outputs.path("students"), grading.latest_per_student(results).schema), ["reg_no"]
+    )
 
     def store(changed: DataFrame, batch_no: int) -> None:
         changed = materialize(changed)

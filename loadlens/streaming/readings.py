@@ -46,7 +46,9 @@ def stream_exports(
     Appends to ``readings``, ``quarantine`` and ``ledger``.
     """
     outputs = Outputs.at(spark, output_dir, "stream_exports")
-    parsed = csv_exports.parse_lines(csv_exports.read_lines(spark, data_dir, streaming=True, **reader_options), READING_SCHEMA)
+    parsed = csv_exports.parse_lines(
+        csv_exports.read_lines(spark, data_dir, streaming=True, **reader_options), READING_SCHEMA
+    )
 
     def results(lines: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -58,10 +60,15 @@ def stream_exports(
     tables = {name: BatchTable(spark, outputs.path(name), rows.schema) for name, rows in results(parsed).items()}
 
     def store(lines: DataFrame, batch_no: int) -> None:
-        concurrently(spark, *(partial(tables[name].write, rows, batch_no) for name, rows in results(materialize(lines)).items()))
+        concurrently(
+            spark, *(partial(tables[name].write, rows, batch_no) for name, rows in results(materialize(lines)).items())
+        )
 
     for_each_batch(parsed, store, outputs, every)
-    totals = (*(f"sum({name}) AS {name}" for name in _LEDGER_COUNTS), "try_divide(sum(cpu_sum), sum(cpu_rows)) AS mean_cpu")
+    totals = (
+        *(f"sum({name}) AS {name}" for name in _LEDGER_COUNTS),
+        "try_divide(sum(cpu_sum), sum(cpu_rows)) AS mean_cpu",
+    )
     return tables["ledger"].read().groupBy("file_name").agg(*map(F.expr, totals))
 
 
@@ -81,7 +88,9 @@ def stream_prepare_readings(
     cleaner, scaler = Cleaner.from_table(outputs.read("cleaning")), Scaler.from_table(outputs.read("scaling"))
 
     missing = " + ".join(f"int({is_finite(name)} IS NOT TRUE)" for name in STATE_MEASURES)
-    readings = stream_table(spark, data_dir, "vm_telemetry").selectExpr(KEY, *STATE_MEASURES, f"{missing} AS missing_values")
+    readings = stream_table(spark, data_dir, "vm_telemetry").selectExpr(
+        KEY, *STATE_MEASURES, f"{missing} AS missing_values"
+    )
     return append_stream(scaler.transform(cleaner.transform(readings)), outputs, "prepared", every)
 
 
@@ -99,10 +108,14 @@ def _decisions(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFram
     )
 
 
-def stream_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_actions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Apply a policy learned from the workload samples to each arriving reading. Appends to ``decisions``."""
     outputs = Outputs.at(spark, output_dir, "stream_actions")
-    decisions = _decisions(spark, data_dir, outputs).selectExpr(KEY, "state_id", "action_no", "tenths / 10D AS reward", "sla_breach")
+    decisions = _decisions(spark, data_dir, outputs).selectExpr(
+        KEY, "state_id", "action_no", "tenths / 10D AS reward", "sla_breach"
+    )
     return append_stream(decisions, outputs, "decisions", every)
 
 
@@ -113,11 +126,19 @@ def _continue_episodes(readings: DataFrame, machines: DataFrame) -> DataFrame:
     carried = f"if(episode_no = steps div {EPISODE_STEPS}, episode_tenths, 0)"
     so_far = "sum(tenths) OVER (PARTITION BY vm_id, episode_no ORDER BY step_no)"
     return with_episodes(placed.withColumn("position", F.expr("position + steps"))).selectExpr(
-        KEY, "vm_id", "position", "episode_no", "step_no", f"{carried} + {so_far} AS tenths", f"step_no = {EPISODE_STEPS} AS done"
+        KEY,
+        "vm_id",
+        "position",
+        "episode_no",
+        "step_no",
+        f"{carried} + {so_far} AS tenths",
+        f"step_no = {EPISODE_STEPS} AS done",
     )
 
 
-def stream_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a running step count and reward per machine, starting a new episode every 200 steps.
 
     Batches must arrive in ``row_id`` order. Appends to ``steps`` and carries its counts in ``machines``.

@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        )
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

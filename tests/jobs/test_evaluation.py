@@ -11,7 +11,9 @@ def clusterings(table):
     """Features and labels by algorithm."""
     points = table("clustered_points").dropna()
     points = points[points.features.map(lambda x: len(x) == 4 and np.isfinite(x).all())]
-    return {name: (matrix(rows.features), rows.cluster_no.to_numpy()) for name, rows in points.groupby("algorithm_name")}
+    return {
+        name: (matrix(rows.features), rows.cluster_no.to_numpy()) for name, rows in points.groupby("algorithm_name")
+    }
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,10 @@ def best_of(scores):
 @runs(evaluation.stage_leaderboard)
 def test_leaderboard_takes_each_rankings_first(result, data_dir, silhouettes, agent_rewards):
     found = result.by("stage").set_index("stage")
-    for stage, job, metrics in (("regression", "rank_regressors", ["r2", "rmse"]), ("classification", "rank_classifiers", ["accuracy", "weighted_f1"])):
+    for stage, job, metrics in (
+        ("regression", "rank_regressors", ["r2", "rmse"]),
+        ("classification", "rank_classifiers", ["accuracy", "weighted_f1"]),
+    ):
         first = defined_result(job, data_dir).to_pandas().set_index("place").loc[1]
         assert found.best_model[stage] == first.model_name
         assert_close(found.loc[stage, metrics], first[metrics])
@@ -46,7 +51,9 @@ def test_leaderboard_takes_each_rankings_first(result, data_dir, silhouettes, ag
 def test_master_report_nests_every_record(result, data_dir, silhouettes, agent_rewards):
     (found,), (report,) = result.table.to_pylist(), result.written("report.json")
     r2 = dict(defined_result("regression_metrics_report", data_dir).to_pandas().set_index("model_name").r2.round(4))
-    assert [found["regression_model"], found["clustering_algorithm"], found["agent"]] == [*map(best_of, (r2, silhouettes, agent_rewards))]
+    assert [found["regression_model"], found["clustering_algorithm"], found["agent"]] == [
+        *map(best_of, (r2, silhouettes, agent_rewards))
+    ]
     assert [record["model_name"] for record in report["regression"]["records"]] == sorted(r2, key=lambda n: (-r2[n], n))
     assert report["classification"]["best"]["accuracy"] == found["accuracy"]
 
@@ -58,7 +65,9 @@ def test_clustering_metrics(result, clusterings, silhouettes):
     assert set(result.written("skipped.csv").algorithm_name) == set(clusterings) - set(silhouettes)
     for row in found.itertuples():
         x, labels = clusterings[row.algorithm_name]
-        assert_close([row.points, row.clusters, row.noise_pct], [len(x), len(set(labels) - {-1}), 100 * np.mean(labels == -1)])
+        assert_close(
+            [row.points, row.clusters, row.noise_pct], [len(x), len(set(labels) - {-1}), 100 * np.mean(labels == -1)]
+        )
         assert_close(row.silhouette, silhouettes[row.algorithm_name], atol=0.005)
         assert_close([row.davies_bouldin, row.calinski_harabasz], plain.cluster_indices(x, labels))
 
@@ -71,7 +80,9 @@ def test_exact_silhouettes(result, clusterings, silhouettes):
         x, labels = (part[clusterings[name][1] != -1] for part in clusterings[name])
         scores = plain.silhouettes(x, labels)
         by_cluster = ((label, scores[labels == label]) for label in np.unique(labels))
-        assert_close(rows.iloc[:, 1:], [(label, len(s), s.mean(), s.min(), np.sum(s < -1e-9)) for label, s in by_cluster])
+        assert_close(
+            rows.iloc[:, 1:], [(label, len(s), s.mean(), s.min(), np.sum(s < -1e-9)) for label, s in by_cluster]
+        )
 
 
 @runs(evaluation.cluster_ellipses)

@@ -74,14 +74,18 @@ def test_held_out_rows_never_influence_a_fit(spark, rows):
     roster = {"forest": partial(trees.fit_forest, sizes=[2]), "svr": partial(fit_svr, kernel="rbf", landmarks=16)}
     changed = pd.concat([rows[:900], rows[900:1000].assign(a=99.0, y=-99.0)])
     split = [Fit(train="row_id < 900", test="row_id >= 900")]
-    before, after = (validation.fit_all(Examples.of(spark.createDataFrame(t), FEATURES, "y", split), roster) for t in (rows, changed))
+    before, after = (
+        validation.fit_all(Examples.of(spark.createDataFrame(t), FEATURES, "y", split), roster) for t in (rows, changed)
+    )
     for first, second in zip(before, after):
         assert (outputs(first, rows) == outputs(second, rows)).all()
 
 
 def test_dependent_features_get_the_shortest_weights(spark, rows):
     dependent = rows.assign(b=rows.a, c=0.0, y=4 * rows.a + 1)
-    assert_close(fit_linear(Examples.of(spark.createDataFrame(dependent), FEATURES, "y")).coefficients[0, 0], [1, 2, 2, 0])
+    assert_close(
+        fit_linear(Examples.of(spark.createDataFrame(dependent), FEATURES, "y")).coefficients[0, 0], [1, 2, 2, 0]
+    )
 
 
 def test_a_class_that_a_fit_never_saw_is_never_predicted(spark, rows):
@@ -103,13 +107,17 @@ def test_a_class_that_a_fit_never_saw_is_never_predicted(spark, rows):
 
 def test_mllib_estimators_take_part_in_validation(spark, rows):
     roster = {"own": fit_linear, "mllib": partial(fit_mllib, estimator=LinearRegression())}
-    curves = validation.learning_curves(spark.createDataFrame(rows), FEATURES, "y", roster, [Fraction(1, 2)], "mae", folds=2)
+    curves = validation.learning_curves(
+        spark.createDataFrame(rows), FEATURES, "y", roster, [Fraction(1, 2)], "mae", folds=2
+    )
     own, mllib = curves.drop("model_name").collect()
     assert_close(own, mllib)
 
 
 def test_rule_tree_is_the_same_when_nodes_are_too_large_for_a_task(spark, rows, monkeypatch):
-    words = pd.DataFrame({name: rows[name].round(1).astype(str) for name in "ab"}).assign(y=np.where(rows.y > 1, "p", "q"))
+    words = pd.DataFrame({name: rows[name].round(1).astype(str) for name in "ab"}).assign(
+        y=np.where(rows.y > 1, "p", "q")
+    )
     table = spark.createDataFrame(words.assign(y=np.where(rows.a < 0, "pure", words.y)))
     in_tasks = rule_tree.grow_rule_tree(table, ["a", "b"], "y").drop("counts").toArrow()
     monkeypatch.setattr(rule_tree, "SUBTREE_COMBINATIONS", 370)
@@ -119,7 +127,9 @@ def test_rule_tree_is_the_same_when_nodes_are_too_large_for_a_task(spark, rows,
 @pytest.mark.parametrize("local_links", [0, 100])
 def test_value_sweeps_stop_at_the_end_of_an_episode(spark, monkeypatch, local_links):
     monkeypatch.setattr(action_values, "LOCAL_LINKS", local_links)
-    steps = pd.DataFrame({"state_id": [0, 1], "action_no": [2, 3], "reward": [0.0, 8.0], "next_state_id": [1, 0], "done": [False, True]})
+    steps = pd.DataFrame(
+        {"state_id": [0, 1], "action_no": [2, 3], "reward": [0.0, 8.0], "next_state_id": [1, 0], "done": [False, True]}
+    )
     learned = action_values.iterate_values(spark.createDataFrame(steps), sweeps=3, rate=1.0, discount=0.5)
     assert sorted(map(tuple, learned.values.collect())) == [(0, 2, 1, 4.0), (1, 3, 1, 8.0)]
 
@@ -134,7 +144,9 @@ def test_value_sweeps_stop_at_the_end_of_an_episode(spark, monkeypatch, local_li
     ],
 )
 def test_backpropagation_matches_finite_differences(hidden, last, loss):
-    rng, shape = np.random.default_rng(0), Architecture(2, [Layer(4, hidden, batch_norm=True, dropout=0.25, penalty=0.1), last])
+    rng, shape = (
+        np.random.default_rng(0), Architecture(2, [Layer(4, hidden, batch_norm=True, dropout=0.25, penalty=0.1), last])
+    )
     x, targets = rng.normal(size=(12, 2)), np.eye(3)[rng.integers(3, size=12)][:, : last.units]
     flat = shape.initial(0).astype(float)
     kept = (np.random.default_rng(1).random((12, 4), np.float32) >= 0.25) / 0.75
@@ -155,7 +167,13 @@ def test_backpropagation_matches_finite_differences(hidden, last, loss):
 def test_averaged_networks_learn_exclusive_or_under_a_schedule(spark, rows):
     labelled = rows.assign(y=(rows.a > 0) ^ (rows.b > 0))
     examples = Examples.of(spark.createDataFrame(labelled), ["a", "b"], "y", classify=True)
-    recipe = Recipe([Layer(8, "tanh", batch_norm=True), Layer(8), Layer(2, "softmax")], rate=0.02, epochs=30, batch=32, schedule="step")
+    recipe = Recipe(
+        [Layer(8, "tanh", batch_norm=True), Layer(8), Layer(2, "softmax")],
+        rate=0.02,
+        epochs=30,
+        batch=32,
+        schedule="step",
+    )
     layers, history = train_networks(examples.blocks, 2, {"xor": recipe})["xor"]
     assert [epoch.rate for epoch in history] == [0.02] * 20 + [0.01] * 10
     assert np.mean(plain.forward(layers, rows[["a", "b"]].to_numpy())[-1].argmax(axis=1) == labelled.y) > 0.95

@@ -36,7 +36,9 @@ def test_scores_of_a_single_class_and_of_tied_probabilities(spark):
 
 
 def test_rankings_take_other_weights_and_reports_leave_empty_stages_out(spark):
-    scores = small_table(spark, [("a", 0.9, 2.0, 2.0), ("b", 0.8, 3.0, 1.0)], "model_name string, r2 double, rmse double, mae double")
+    scores = small_table(
+        spark, [("a", 0.9, 2.0, 2.0), ("b", 0.8, 3.0, 1.0)], "model_name string, r2 double, rmse double, mae double"
+    )
     assert ranking.weighted_ranking(scores.limit(1)).first().composite == 0.6
     assert [row.model_name for row in ranking.best_first(scores, "-mae", top=1).collect()] == ["b"]
     stages = {
