@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import STATE_MEASURES
 from loadlens.functions.numeric import finite_or_null, is_finite, is_finite_vector, snap_to_zero
 from loadlens.functions.rewards import ACTIONS, logged_sla_breach, logged_state_id
+from loadlens.functions.sql import array
 from loadlens.operators.ordering import cumulative_sum, in_order, rolling_means, tail_summary
 from loadlens.runtime import materialize
 
@@ -38,19 +39,20 @@ def discrete_training_steps(steps: DataFrame) -> DataFrame:
 
 def evaluation_steps(steps: DataFrame) -> DataFrame:
     """Each evaluation step once, with its finite ``reward`` and ``sla_breach``. Works on streams too."""
-    narrow = steps.where("phase = 'eval'").selectExpr(
-        *STEP,
-        "agent",
-        "done",
-        f"{finite_or_null('reward')} AS reward",
-        f"{logged_sla_breach('next_state')} AS sla_breach",
-    )
-    return narrow.dropDuplicates(STEP if steps.isStreaming else None)
+    outcome = (f"{finite_or_null('reward')} AS reward", f"{logged_sla_breach('next_state')} AS sla_breach")
+    narrow = steps.where("phase = 'eval'").selectExpr(*STEP, "agent", "action_no", "done", *outcome)
+    return narrow.dropDuplicates(STEP) if steps.isStreaming else narrow.distinct()
 
 
 def evaluation_summary(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Episode rewards and the SLA breach rate per ``agent``, ``run_id`` or both, over rewarded steps."""
-    per_episode = ("sum(reward) AS reward", "count(*) AS steps", "count_if(sla_breach) AS breaches")
+    """Episode rewards, SLA breach rate and action mix per ``agent``, ``run_id`` or both, over rewarded steps."""
+    per_episode = (
+        "sum(reward) AS reward",
+        "count(*) AS steps",
+        "count_if(sla_breach) AS breaches",
+        *(f"count_if(action_no = {no}) AS {action}" for no, action in enumerate(ACTIONS)),
+    )
+    action_pcts = array(f"100D * sum({action}) / sum(steps)" for action in ACTIONS)
     figures = (
         "count(*) AS eval_episodes",
         "avg(reward) AS mean_reward",
@@ -58,6 +60,7 @@ def evaluation_summary(steps: DataFrame, by: Sequence[str]) -> DataFrame:
         "min(reward) AS min_reward",
         "max(reward) AS max_reward",
         "100D * sum(breaches) / sum(steps) AS sla_pct",
+        f"{action_pcts} AS action_pcts",
     )
     rewarded = evaluation_steps(steps).where("reward IS NOT NULL")
     episodes = rewarded.groupBy("agent", "run_id", "episode_no").agg(*map(F.expr, per_episode))
@@ -72,7 +75,7 @@ def run_report(steps: DataFrame, logs: DataFrame) -> DataFrame:
     """Training and evaluation figures per run. A run that never trained has no training figures."""
     rewards = _finite_figures(logs.where("metric = 'reward'"))
     training = tail_summary(rewards, "metric_value", "episode_no", ["run_id"], RECENT_EPISODES)
-    evaluation = evaluation_summary(steps, ["run_id", "agent"])
+    evaluation = evaluation_summary(steps, ["run_id", "agent"]).drop("action_pcts")
     return evaluation.join(training, "run_id", "left").selectExpr(
         "run_id",
         "agent",

@@ -38,7 +38,7 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], size:
     """Inner join of rows to one row of facts per group: broadcast if the facts are few, else salted.
 
     ``size`` names the fact that counts a group's rows, and ``spread_by`` is an expression that varies
-    between the rows of a group.
+    between the rows of a group. Many facts are read more than once, so materialize them if they are costly.
     """
     local = _local_copy(facts)
     return join_salted(rows, facts, on, size, spread_by) if local is None else rows.join(local, list(on))

@@ -56,7 +56,7 @@ def nearest_neighbours(
     it found. A ``thoroughness`` below 1 skips cells beyond that share of the distance, which saves most of
     the second shuffle and misses few neighbours. Queries in a group without points are left out.
     """
-    copy_no = "row_number() OVER (PARTITION BY group_no, features ORDER BY row_id) AS copy_no"
+    copy_no = "row_number() OVER (PARTITION BY hash(group_no, features), group_no, features ORDER BY row_id) AS copy_no"
     labelled = _grouped(points, "label" if "label" in points.columns else "0D")
     # Of identical points only the k lowest ids can be chosen, so a heap of copies costs no more than k.
     tiles = Tiles.over(materialize(labelled.selectExpr("*", copy_no).where(f"copy_no <= {k}")), width, groups)

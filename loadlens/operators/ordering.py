@@ -39,13 +39,13 @@ def _with_range(df: DataFrame, group: str, key: str) -> DataFrame:
     ((encoded,),) = sample.selectExpr(f"to_json({every_nth})").collect()
     cuts = f"from_json({text(encoded)}, 'array<{keyed.schema['_place'].dataType.simpleString()}>')"
 
-    # A binary search with one projection per step, which keeps it in generated code.
-    placed = keyed.withColumn("_range", F.expr("0"))
+    # A binary search with one projection per step stays in generated code. The closing generator stops
+    # filters from being pushed through those steps, which would multiply their size with every step.
+    placed = keyed.selectExpr("*", f"{cuts} AS _cuts", "0 AS _at")
     for stride in (1 << bit for bit in reversed(range(len(json.loads(encoded)).bit_length()))):
-        step = f"if(get({cuts}, _range + {stride - 1}) <= _place, _range + {stride}, _range)"
-        placed = placed.withColumn("_range", F.expr(step))
-    is_cut = f"get({cuts}, _range - 1).part = _place.part OR get({cuts}, _range).part = _place.part"
-    return placed.selectExpr("* EXCEPT (_place)", f"{is_cut} AS _is_cut")
+        placed = placed.withColumn("_at", F.expr(f"_at + if(get(_cuts, _at + {stride - 1}) <= _place, {stride}, 0)"))
+    is_cut = "get(_cuts, _at - 1).part <=> _place.part OR get(_cuts, _at).part <=> _place.part"
+    return placed.selectExpr(*map(quote, df.columns), f"inline(array(struct(_at AS _range, {is_cut} AS _is_cut)))")
 
 
 def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carried: str) -> DataFrame:

@@ -60,9 +60,14 @@ def regression_metrics(predictions: DataFrame, predictors: int = 1) -> DataFrame
     )
 
 
+def residuals_of(predictions: DataFrame) -> DataFrame:
+    """Actual minus predicted, as each model's ``value``s."""
+    return _with_errors(predictions).selectExpr("model_name", "error AS value")
+
+
 def residual_histograms(predictions: DataFrame, bins: int = 40) -> DataFrame:
-    """Each model's histogram of actual minus predicted, beside the normal curve fitted to it."""
-    residuals = _with_errors(predictions).selectExpr("model_name", "error AS value")
+    """Each model's histogram of residuals, beside the normal curve fitted to them."""
+    residuals = residuals_of(predictions)
     figures = ("avg(value) AS residual_mean", "stddev_pop(value) AS residual_std")
     normal = snap_to_zero(normal_density("centre", "residual_mean", "residual_std"), 1e-100)
     return (

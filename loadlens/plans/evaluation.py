@@ -12,6 +12,8 @@ from loadlens.functions.numeric import is_finite_vector
 from loadlens.operators import agent_logs
 from loadlens.operators import classification_metrics as classifiers
 from loadlens.operators import regression_metrics as regressors
+from loadlens.operators.distributions import box_stats
+from loadlens.operators.policies import with_lift
 from loadlens.operators.ranking import (
     REGRESSION_WEIGHTS,
     Stage,
@@ -85,6 +87,12 @@ def policy_metrics_report(spark: SparkSession, data_dir: str, output_dir: str |
     return metrics
 
 
+def compare_agents(spark: SparkSession, data_dir: str, baseline: str = "random") -> DataFrame:
+    """Compare the logged agents over all their runs: rewards, action mix, SLA breaches and lift over a baseline."""
+    agents = agent_logs.evaluation_summary(read_table(spark, data_dir, "agent_steps"), ["agent"])
+    return with_lift(agents, baseline, name="agent")
+
+
 def _regressor_ranking(predictions: DataFrame, weights: Mapping[str, float] = REGRESSION_WEIGHTS) -> DataFrame:
     return weighted_ranking(regressors.regression_metrics(predictions), weights)
 
@@ -177,6 +185,11 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressors.residual_histograms(_tested(_regressions(spark, data_dir)))
 
 
+def residual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the logged regressors' test residuals by their quartiles, whiskers and outlier counts."""
+    return box_stats(regressors.residuals_of(_tested(_regressions(spark, data_dir))), ["model_name"])
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each logged classifier's test confusion matrix, in counts and in percent of the true class."""
     return classifiers.confusion_matrix(_tested(_classifications(spark, data_dir)))

@@ -58,6 +58,16 @@ def test_splitting_on_the_cluster_and_in_tasks_give_the_same_forest(spark, rows,
     assert_close(outputs(grow(), rows), in_tasks)
 
 
+def test_trees_too_large_to_hold_at_once_are_grown_in_turns(spark, rows, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 2 * 2**4)
+    fits = [Fit(f"row_id % 3 = {no}", test="true", predict_training=False) for no in range(3)]
+    examples = Examples.of(spark.createDataFrame(rows.assign(y=rows.row_id % 3)), FEATURES, "y", fits)
+    found = trees.fit_tree(examples, depths=[3]).predict(examples).groupBy("fit_no", "predicted").count()
+    assert sorted(map(tuple, found.collect())) == [(no, no, 800) for no in range(3)]
+    with pytest.raises(ValueError, match="too large"):
+        trees.fit_forest(examples)
+
+
 def test_a_stump_finds_the_step(spark, rows):
     examples = Examples.of(spark.createDataFrame(rows.assign(y=rows.b > 0.5)), FEATURES, "y", classify=True)
     for learner in (partial(trees.fit_tree, depths=[1], entropy=True), partial(fit_adaboost, stumps=1)):
