@@ -5,7 +5,6 @@ group and then sort key, and windows run within each range. Only the groups that
 linking across ranges, so the table of links has at most two rows per range and can be broadcast.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.draws import uniform
-from loadlens.functions.sql import number, quote, text
+from loadlens.functions.sql import number, quote
 from loadlens.runtime import parallelism
 
 _ROWS_PER_RANGE = 1_000_000
@@ -36,16 +35,19 @@ def _with_range(df: DataFrame, group: str, key: str) -> DataFrame:
     ranges = min(max(parallelism(df), math.ceil(rows / _ROWS_PER_RANGE)), _MAX_RANGES)
     sample = keyed.where(f"{uniform('cuts', '_place')} < {number(_SAMPLES_PER_RANGE * ranges / max(rows, 1))}")
     every_nth = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
-    ((encoded,),) = sample.selectExpr(f"to_json({every_nth})").collect()
-    cuts = f"from_json({text(encoded)}, 'array<{keyed.schema['_place'].dataType.simpleString()}>')"
+    found = sample.selectExpr(f"{every_nth} AS cuts")
+    table = found.toArrow()
+    cuts = df.sparkSession.createDataFrame(table, found.schema).scalar()
 
     # A binary search with one projection per step stays in generated code. The closing generator stops
     # filters from being pushed through those steps, which would multiply their size with every step.
-    placed = keyed.selectExpr("*", f"{cuts} AS _cuts", "0 AS _at")
-    for stride in (1 << bit for bit in reversed(range(len(json.loads(encoded)).bit_length()))):
-        placed = placed.withColumn("_at", F.expr(f"_at + if(get(_cuts, _at + {stride - 1}) <= _place, {stride}, 0)"))
-    is_cut = "get(_cuts, _at - 1).part <=> _place.part OR get(_cuts, _at).part <=> _place.part"
-    return placed.selectExpr(*map(quote, df.columns), f"inline(array(struct(_at AS _range, {is_cut} AS _is_cut)))")
+    placed, at, place = keyed.selectExpr("*", "0 AS _at"), F.col("_at"), F.col("_place")
+    for stride in (1 << bit for bit in reversed(range(len(table["cuts"][0]).bit_length()))):
+        is_beyond = F.coalesce(F.get(cuts, at + (stride - 1)) <= place, F.lit(False))
+        placed = placed.withColumn("_at", at + stride * is_beyond.cast("int"))
+    before, after = (F.get(cuts, side)["part"].eqNullSafe(place["part"]) for side in (at - 1, at))
+    located = F.inline(F.array(F.struct(at.alias("_range"), (before | after).alias("_is_cut"))))
+    return placed.select("*", located).drop("_place", "_at")
 
 
 def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carried: str) -> DataFrame:
