@@ -58,7 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     known = jobs()
     request = _parser(known).parse_args(arguments)
     spark = SparkSession.builder.appName(f"loadlens {request.job}").config(map=SESSION_SETTINGS).getOrCreate()
-    job, outputs, options = known[request.job], Outputs.at(spark, request.output, request.job), dict(request.set)
+    job = known[request.job]
+    outputs = Outputs.at(spark, request.output, request.job)
+    options = dict(request.set)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = outputs.folder
     outputs.store("result", job(spark, request.data, **options)).show()

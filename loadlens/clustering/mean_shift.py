@@ -31,11 +31,13 @@ def _climb(climbers: Summary, sums_at: Callable, tolerance: float, iterations: i
     """Move each climber to its local mean until it rests. Climbers that meet go on as one."""
     moving = np.ones(len(climbers.weights), bool)
     for _ in range(iterations):
-        places, sums = climbers.centres.copy(), sums_at(climbers.centres[moving])
+        places = climbers.centres.copy()
+        sums = sums_at(climbers.centres[moving])
         places[moving] = sums[:, :-1] / sums[:, -1:]
         moved = np.linalg.norm(places - climbers.centres, axis=1) >= tolerance
         spots, spot = np.unique(np.floor(places / (10 * tolerance)), axis=0, return_inverse=True)
-        climbers, moving = climbers._replace(centres=places).pool(spot, len(spots)), np.bincount(spot, moved) > 0
+        climbers = climbers._replace(centres=places).pool(spot, len(spots))
+        moving = np.bincount(spot, moved) > 0
         if not moving.any():
             break
     return climbers

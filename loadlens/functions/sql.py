@@ -5,7 +5,7 @@ expression in one call where the Column API makes several for every operator.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from numbers import Integral
 
 
@@ -40,6 +40,22 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def array_over(template: str, size: int) -> str:
+    """An array of a template's expressions, with ``{i}`` standing for each position in turn."""
+    return array(template.replace("{i}", str(i)) for i in range(size))
+
+
+def sum_over(template: str, size: int) -> str:
+    """The sum of a template's expressions, with ``{i}`` standing for each position in turn."""
+    return "(" + " + ".join(template.replace("{i}", str(i)) for i in range(size)) + ")"
+
+
+def unpivot(rows: Sequence[Sequence[str]], *names: str) -> str:
+    """A generator that turns one row into several, each given as expressions for the named columns."""
+    values = ", ".join(value for row in rows for value in row)
+    return f"stack({len(rows)}, {values}) AS ({', '.join(names)})"
+
+
 def case(branches: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
     """The result of the first branch whose condition holds."""
     tests = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

@@ -22,7 +22,7 @@ from loadlens.operators.batches import Batches, map_partitions, to_lists, to_mat
 from loadlens.operators.blocks import Blocks
 from loadlens.operators.joins import stack
 from loadlens.operators.selection import KEY
-from loadlens.runtime import collect_bounded, materialize, parallelism, small_table
+from loadlens.runtime import collect_bounded, empty_table, materialize, parallelism
 
 MAX_CLASSES = 256
 VALIDATION, TEST = -1, -2
@@ -127,7 +127,7 @@ class Examples:
 
     def no_predictions(self) -> DataFrame:
         """An empty table of predictions, for when there is nothing to train on."""
-        return small_table(self.rows.sparkSession, [], f"{PREDICTION_SCHEMA}, probabilities array<double>")
+        return empty_table(self.rows.sparkSession, f"{PREDICTION_SCHEMA}, probabilities array<double>")
 
     def rows_for_scoring(self) -> DataFrame:
         """The rows, spread over more tasks if they are stored in fewer partitions than are worth running."""
@@ -184,7 +184,8 @@ class Model(ABC):
 
     def predict(self, examples: Examples, probabilities: bool = False) -> DataFrame:
         """See :class:`Predictor`."""
-        predict_training, classify = examples.predict_training, bool(examples.classes)
+        predict_training = examples.predict_training
+        classify = bool(examples.classes)
 
         def predict_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             prepared = self.prepare(to_matrix(batch["features"]))

@@ -52,6 +52,10 @@ class LeastSquares:
         """The summed squared errors of any coefficients on these rows."""
         return float(np.sum((self.factor @ np.append(coefficients, -1)) ** 2))
 
+    def rmse(self, coefficients: np.ndarray) -> float:
+        """The root mean squared error of any coefficients on these rows."""
+        return (self.squared_error(coefficients) / self.rows) ** 0.5
+
     def ordinary(self, terms: int | None = None) -> np.ndarray:
         """Least squares on the first ``terms`` features; of equally good solutions, the shortest."""
         x, y = self._centred
@@ -85,14 +89,17 @@ class LeastSquares:
         """
         x, y = self._centred
         rows, shrink = max(self.rows, 1), alpha * l1_ratio
-        gram, pull = x.T @ x / rows + alpha * (1 - l1_ratio) * np.eye(x.shape[1]), x.T @ y / rows
+        gram = x.T @ x / rows + alpha * (1 - l1_ratio) * np.eye(x.shape[1])
+        pull = x.T @ y / rows
         slack = 1e-12 * max(np.abs(pull).max(), shrink)
         weights = np.zeros(len(pull))
         for _ in range(_MAX_SWEEPS):
             for j in np.flatnonzero(np.diag(gram)):
                 free = pull[j] - gram[j] @ weights + gram[j, j] * weights[j]
                 weights[j] = np.sign(free) * max(abs(free) - shrink, 0) / gram[j, j]
-            signs, on, exact = np.sign(weights), np.flatnonzero(weights), np.zeros(len(pull))
+            signs = np.sign(weights)
+            on = np.flatnonzero(weights)
+            exact = np.zeros(len(pull))
             exact[on] = np.linalg.lstsq(gram[np.ix_(on, on)], (pull - shrink * signs)[on], rcond=_RANK_TOLERANCE)[0]
             unbalanced = np.abs(pull - gram @ exact - shrink * signs) - shrink * (signs == 0)
             if (np.sign(exact) == signs).all() and unbalanced.max() <= slack:
@@ -102,7 +109,8 @@ class LeastSquares:
     def evidence_precisions(self) -> tuple[float, float]:
         """The noise and weight precisions that the data makes most likely (MacKay 1992)."""
         eigenvalues = self._spectrum[1] ** 2
-        noise, weight = 1 / (np.sum(self._centred[1] ** 2) / max(self.rows, 1) + 1e-16), 1.0
+        noise = 1 / (np.sum(self._centred[1] ** 2) / max(self.rows, 1) + 1e-16)
+        weight = 1.0
         for _ in range(_MAX_SWEEPS):
             coefficients, before = self.ridge(weight / noise), (noise, weight)
             determined = np.sum(noise * eigenvalues / (weight + noise * eigenvalues))

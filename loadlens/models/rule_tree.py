@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.sql import array, quote, text
+from loadlens.functions.numeric import arg_max
+from loadlens.functions.sql import array, array_over, quote, text
 from loadlens.models.examples import MAX_CLASSES
 from loadlens.operators.joins import broadcast_if_small, stack
 from loadlens.operators.ordering import in_order
@@ -34,29 +35,38 @@ def _bits_sql(counts: Sequence[str]) -> str:
     return f"({' - '.join(f'{count} * log2(greatest({count}, 1))' for count in [total, *counts])})"
 
 
+def _best_split(codes: np.ndarray, counts: np.ndarray) -> tuple[int, int] | None:
+    """The feature and the last code sent left, given a node's combinations as codes and label counts."""
+    total, options = counts.sum(axis=0), []
+    for feature_no, code in enumerate(codes.T):
+        order = code.argsort()
+        ends = np.flatnonzero(np.diff(code[order]))
+        left = counts[order].cumsum(axis=0)[ends]
+        remaining = (_bits(left) + _bits(total - left)) / total.sum()
+        options.append(np.column_stack([remaining, np.full(len(ends), feature_no), code[order[ends]]]))
+    remaining, feature_nos, last_codes = np.vstack(options).T
+    if not len(remaining) or np.count_nonzero(total) == 1:
+        return None
+    first_tied = (remaining <= remaining.min() + _TIE).argmax()
+    return int(feature_nos[first_tied]), int(last_codes[first_tied])
+
+
 def _grow_subtree(combinations: pd.DataFrame) -> pd.DataFrame:
-    counts = np.stack(combinations["counts"])
-    names, codes = zip(*(np.unique(column, return_inverse=True) for column in np.stack(combinations["inputs"]).T))
-    nodes, pending = [], [(combinations["node_path"].iat[0], np.arange(len(counts)))]
+    """All nodes under, and including, the node that these combinations are in."""
+    values, codes = zip(*(np.unique(column, return_inverse=True) for column in np.stack(combinations["inputs"]).T))
+    pending = [(combinations["node_path"].iat[0], np.column_stack(codes), np.stack(combinations["counts"]))]
+    nodes = []
     while pending:
-        path, rows = pending.pop()
-        total, options = counts[rows].sum(axis=0), []
-        for feature_no, code in enumerate(codes):
-            ordered = rows[code[rows].argsort()]
-            ends = np.flatnonzero(np.diff(code[ordered]))
-            left = counts[ordered].cumsum(axis=0)[ends]
-            remaining = (_bits(left) + _bits(total - left)) / total.sum()
-            options.append(np.column_stack([remaining, np.full(len(ends), feature_no), code[ordered[ends]]]))
-        if not len(splits := np.vstack(options)) or np.count_nonzero(total) == 1:
-            nodes.append((path, None, None, total))
-            continue
-        feature_no, last_left = splits[(splits[:, 0] <= splits[:, 0].min() + _TIE).argmax(), 1:].astype(int)
-        nodes.append((path, feature_no, names[feature_no][last_left], total))
-        goes_left = codes[feature_no][rows] <= last_left
-        pending += [(f"{path}L", rows[goes_left]), (f"{path}R", rows[~goes_left])]
-    return pd.DataFrame(
-        nodes, columns=["node_path", "feature_no", "threshold", "counts"]
-    ).astype({"feature_no": "Int32"})
+        path, codes, counts = pending.pop()
+        if split := _best_split(codes, counts):
+            feature_no, last_code = split
+            nodes.append((path, feature_no, values[feature_no][last_code], counts.sum(axis=0)))
+            left = codes[:, feature_no] <= last_code
+            pending += [(f"{path}L", codes[left], counts[left]), (f"{path}R", codes[~left], counts[~left])]
+        else:
+            nodes.append((path, None, None, counts.sum(axis=0)))
+    grown = pd.DataFrame(nodes, columns=["node_path", "feature_no", "threshold", "counts"])
+    return grown.astype({"feature_no": "Int32"})
 
 
 def _split_level(combinations: DataFrame, labels: int) -> DataFrame:
@@ -68,14 +78,15 @@ def _split_level(combinations: DataFrame, labels: int) -> DataFrame:
         .agg(*(F.expr(f"sum(counts[{no}]) AS {name}") for no, name in enumerate(sums)))
     )
     totals = [f"{name}_total" for name in sums]
-    sides = (_bits_sql([form.format(name) for name in sums]) for form in ("{}_running", "({0}_total - {0}_running)"))
+    left = _bits_sql([f"{name}_running" for name in sums])
+    right = _bits_sql([f"({name}_total - {name}_running)" for name in sums])
     options = materialize(
         in_order(per_value, ["threshold"], ["node_path", "feature_no"], sums=sums)
         .where("position < group_rows - 1")
         .selectExpr(
             "node_path",
             f"struct(feature_no, threshold, {array(totals)} AS counts) AS split",
-            f"({' + '.join(sides)}) / ({' + '.join(totals)}) AS remaining",
+            f"({left} + {right}) / ({' + '.join(totals)}) AS remaining",
         )
     )
     least = broadcast_if_small(options.groupBy("node_path").agg(F.expr("min(remaining) AS least")))
@@ -83,6 +94,25 @@ def _split_level(combinations: DataFrame, labels: int) -> DataFrame:
     return tied.groupBy("node_path").agg(F.expr("min(split) AS split")).select("node_path", "split.*")
 
 
+def _grow(combinations: DataFrame, labels: int) -> DataFrame:
+    """Split large nodes level by level, and hand every other node to a task."""
+    totals = (F.expr("count(*) AS size"), F.expr(array_over("sum(counts[{i}])", labels) + " AS counts"))
+    is_pure = "size(array_remove(counts, 0L)) = 1"
+    step_down = "concat(node_path, if(inputs[feature_no] <= threshold, 'L', 'R')) AS node_path"
+    top, small, pending = [], [], combinations
+    while True:
+        large = broadcast_if_small(pending.groupBy("node_path").agg(*totals).where(f"size > {SUBTREE_COMBINATIONS}"))
+        if large.isEmpty():
+            break
+        small.append(pending.join(large, "node_path", "left_anti"))
+        mixed = pending.join(large.where(f"NOT {is_pure}"), "node_path", "left_semi")
+        splits = broadcast_if_small(_split_level(mixed, labels))
+        top += [splits, large.where(is_pure).drop("size")]
+        pending = materialize(mixed.join(splits.drop("counts"), "node_path").selectExpr(step_down, "inputs", "counts"))
+    ship_package(combinations.sparkSession)
+    return stack([stack([*small, pending]).groupBy("node_path").applyInPandas(_grow_subtree, _NODE_SCHEMA), *top])
+
+
 def grow_rule_tree(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """One row per node, named by its path from the root ``T``, with its split and its labels' ``counts``.
 
@@ -93,37 +123,18 @@ def grow_rule_tree(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     cells = materialize(complete.groupBy(*features, label).agg(F.expr("count(*) AS _rows")))
     labels = sorted(row[0] for row in collect_bounded(cells.select(label).distinct(), MAX_CLASSES, "classes")) or [""]
     counts = array(f"sum(if({quote(label)} = {text(value)}, _rows, 0))" for value in labels)
-    pending = cells.groupBy(F.expr(f"{array(map(quote, features))} AS inputs")).agg(
-        F.expr(f"{counts} AS counts"), F.expr("'T' AS node_path")
-    )
-
-    ship_package(df.sparkSession)
-    totals = (
-        F.expr("count(*) AS size"),
-        F.expr(f"{array(f'sum(counts[{no}])' for no in range(len(labels)))} AS counts"),
-    )
-    levels, small = [], []
-    while not (
-        large := broadcast_if_small(pending.groupBy("node_path").agg(*totals).where(f"size > {SUBTREE_COMBINATIONS}"))
-    ).isEmpty():
-        is_pure = "size(array_remove(counts, 0L)) = 1"
-        small.append(pending.join(large, "node_path", "left_anti"))
-        splits = broadcast_if_small(
-            _split_level(pending.join(large.where(f"NOT {is_pure}"), "node_path", "left_semi"), len(labels))
-        )
-        levels += [splits, large.where(is_pure).drop("size")]
-        step = "concat(node_path, if(inputs[feature_no] <= threshold, 'L', 'R')) AS node_path"
-        pending = materialize(pending.join(splits.drop("counts"), "node_path").selectExpr(step, "inputs", "counts"))
-    subtrees = stack([*small, pending]).groupBy("node_path").applyInPandas(_grow_subtree, _NODE_SCHEMA)
+    inputs = F.expr(f"{array(map(quote, features))} AS inputs")
+    combinations = cells.groupBy(inputs).agg(F.expr(f"{counts} AS counts"), F.expr("'T' AS node_path"))
 
-    each, names = [f"counts[{no}]" for no in range(len(labels))], array(map(text, labels))
-    return stack([subtrees, *levels]).selectExpr(
+    each = [f"counts[{no}]" for no in range(len(labels))]
+    names = array(map(text, labels))
+    return _grow(combinations, len(labels)).selectExpr(
         "node_path",
         f"get({array(map(text, features))}, feature_no) AS feature",
         "threshold",
         f"{' + '.join(each)} AS row_count",
         f"{_bits_sql(each)} / ({' + '.join(each)}) AS entropy",
-        f"{names}[int(array_position(counts, array_max(counts))) - 1] AS predicted",
+        f"{names}[{arg_max('counts')}] AS predicted",
         "array_max(counts) AS correct",
         f"map_from_arrays({names}, counts) AS counts",
     )

@@ -133,10 +133,9 @@ def learning_curves(
         for no, size in enumerate(of_step)
     ]
     placed = in_order(flagged, [KEY], sums=flags).where(str(rows >= folds))
-    curves = _over_folds(
-        fit_scores(Examples.of(placed, features, label, fits, classify), roster), metric, f"fit_no div {folds}"
-    )
-    return curves.selectExpr("*", f"{array(f'{of_step[0]}L' for of_step in sizes)}[step_no] AS train_rows")
+    scores = fit_scores(Examples.of(placed, features, label, fits, classify), roster)
+    train_rows = array(f"{of_step[0]}L" for of_step in sizes)
+    return _over_folds(scores, metric, f"fit_no div {folds}").selectExpr("*", f"{train_rows}[step_no] AS train_rows")
 
 
 def diagnosis(
@@ -159,11 +158,10 @@ def ridge_curve(
         held_out = least_squares_problems(examples)
         fitted = [LeastSquares(stack_factors(*(p.factor for p in held_out if p is not own))) for own in held_out]
         for step_no, alpha in enumerate(alphas):
-            errors = np.sqrt(
-                [[p.squared_error(pair[0].ridge(alpha)) / p.rows for p in pair] for pair in zip(fitted, held_out)]
-            )
-            (train, validation), (train_std, validation_std) = errors.mean(axis=0), errors.std(axis=0)
-            curve.append((step_no, alpha, train, train_std, validation, validation_std))
+            solutions = [problem.ridge(alpha) for problem in fitted]
+            train = [problem.rmse(solution) for problem, solution in zip(fitted, solutions)]
+            validation = [problem.rmse(solution) for problem, solution in zip(held_out, solutions)]
+            curve.append((step_no, alpha, np.mean(train), np.std(train), np.mean(validation), np.std(validation)))
     figures = "train_rmse double, train_std double, validation_rmse double, validation_std double"
     return small_table(df.sparkSession, curve, f"step_no int, alpha double, {figures}")
 

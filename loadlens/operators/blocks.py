@@ -144,7 +144,8 @@ class Blocks:
         def merge_task(table: pa.Table) -> Iterator[pa.RecordBatch]:
             yield _summary_row(table["task_no"][0].as_py(), _merged(table, merge))
 
-        summaries, left = map_partitions(self.packed, summarise_partition, _SUMMARY_SCHEMA), partitions
+        summaries = map_partitions(self.packed, summarise_partition, _SUMMARY_SCHEMA)
+        left = partitions
         while left > _MERGE_FAN_IN:
             left = math.ceil(left / _MERGE_FAN_IN)
             grouped = summaries.selectExpr("*", f"int(source_no div {_MERGE_FAN_IN}) AS task_no")

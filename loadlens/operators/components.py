@@ -62,10 +62,10 @@ def connected_components(edges: DataFrame, groups: int = 1, level: int = 0) -> D
         "group_no", "least(one, other) AS one", "greatest(one, other) AS other"
     ).distinct()
     merged = connected_components(undirected, groups, level + 1)
-    return relabel(picks, "picked", merged, spread_by="node").selectExpr("group_no", "node", "picked AS component")
+    return _relabel(picks, "picked", merged, spread_by="node").selectExpr("group_no", "node", "picked AS component")
 
 
-def relabel(df: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(df: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by their components. Nodes without edges stay as they are."""
     uses = df.groupBy("group_no", column).agg(F.expr("count(*) AS _uses"))
     names = uses.join(components.withColumnRenamed("node", column), ["group_no", column], "left")

@@ -77,7 +77,11 @@ class OneHot:
 
     def as_array(self) -> str:
         """Expression for all indicators in one array."""
-        return f"cast({array(self._indicators())} AS array<int>)"
+        parts = (
+            f"transform({array(map(text, values))}, category -> int(category <=> {quote(name)}))"
+            for name, values in self.categories.items()
+        )
+        return f"flatten(cast({array(parts)} AS array<array<int>>))"
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the text columns by one named column per indicator."""

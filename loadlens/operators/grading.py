@@ -1,13 +1,13 @@
 """Marking typed multiple-choice answers against a key that holds only salted hashes."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.sql import array, case, text
+from loadlens.functions.sql import array, case, quote, text
 from loadlens.functions.strings import strip, title_case
 from loadlens.runtime import collect_bounded
 
@@ -41,19 +41,14 @@ class AnswerKey:
         return dict(Counter(self.sections.values()))
 
 
-def _ids(questions) -> str:
-    return f"cast({array(f'{question}L' for question in questions)} AS array<bigint>)"
+def _ids(ids: Iterable[int | str]) -> str:
+    return f"cast({array(map(str, ids))} AS array<bigint>)"
 
 
 def _mark(right: str, total: str, marks: Mapping[str, int]) -> str:
     return case((f"100 * {right} >= {least} * {total}", text(mark)) for mark, least in marks.items())
 
 
-def display_name(name: str) -> str:
-    """Expression for a trimmed name as it appears in results."""
-    return title_case(name)
-
-
 def safe_id(reg_no: str) -> str:
     """Expression for a registration number that can be used in a path."""
     return rf"translate({reg_no}, r'/\ ', '___')"
@@ -84,18 +79,16 @@ def gather_sittings(checked: DataFrame, key: AnswerKey) -> DataFrame:
     A question is right if its earliest valid entry is also its earliest right one. Two minima per
     question are all the state that a sitting needs, so this runs on a stream in any order too.
     """
-    outcomes = (
-        f"min(if(question_id = {question}L, response_id, NULL)) IS NOT NULL AND "
-        f"min(if(question_id = {question}L AND typed_letter = {text(letter)}, response_id, NULL))"
-        f" IS DISTINCT FROM min(if(question_id = {question}L, response_id, NULL))"
-        for question, letter in key.letters.items()
-    )
-    wrong = array(f"if({is_wrong}, {question}L, NULL)" for question, is_wrong in zip(key.letters, outcomes))
-    firsts = array(f"min(if(question_id = {question}L, response_id, NULL))" for question in key.letters)
+    firsts, wrong = [], []
+    for question, letter in key.letters.items():
+        first = f"min(if(question_id = {question}L, response_id, NULL))"
+        first_right = f"min(if(question_id = {question}L AND typed_letter = {text(letter)}, response_id, NULL))"
+        firsts.append(first)
+        wrong.append(f"if({first} <=> {first_right}, NULL, {question}L)")
     figures = (
         "min_by(full_name, response_id) AS full_name",
-        f"size(array_compact(cast({firsts} AS array<bigint>))) AS answered",
-        f"array_compact(cast({wrong} AS array<bigint>)) AS wrong",
+        f"size(array_compact({_ids(firsts)})) AS answered",
+        f"array_compact({_ids(wrong)}) AS wrong",
     )
     return checked.where("problem IS NULL").groupBy(*SITTING).agg(*map(F.expr, figures))
 
@@ -110,7 +103,7 @@ def grade_sittings(sittings: DataFrame, key: AnswerKey) -> DataFrame:
     total = len(key.letters)
     scored = sittings.where(f"answered = {total}").selectExpr(
         *SITTING,
-        f"{display_name('full_name')} AS full_name",
+        f"{title_case('full_name')} AS full_name",
         f"{total} - size(wrong) AS score",
         f"{total} AS total",
         "wrong",
@@ -151,8 +144,6 @@ def result_sheet(graded: DataFrame, key: AnswerKey) -> DataFrame:
 
 def latest_per_student(results: DataFrame) -> DataFrame:
     """Each student's number of ``sittings`` and the columns of the one that started last."""
-    others = [name for name in results.columns if name != "reg_no"]
-    latest = F.max_by(F.struct(*(results[f"`{name}`"] for name in others)), "started_at").alias("latest")
-    return (
-        results.groupBy("reg_no").agg(F.count("*").alias("sittings"), latest).select("reg_no", "sittings", "latest.*")
-    )
+    others = ", ".join(quote(name) for name in results.columns if name != "reg_no")
+    figures = ("count(*) AS sittings", f"max_by(struct({others}), started_at) AS latest")
+    return results.groupBy("reg_no").agg(*map(F.expr, figures)).select("reg_no", "sittings", "latest.*")

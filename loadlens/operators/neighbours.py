@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.sql import number
 from loadlens.operators.batches import distance_slack, squared_distances, with_computed
-from loadlens.operators.tiles import Neighbourhoods, Points, Tiles, kth_bound, pairs_within
+from loadlens.operators.local_search import Neighbourhoods, kth_bound, pairs_within
+from loadlens.operators.tiles import Points, Tiles
 from loadlens.runtime import materialize
 
 _FOUND = "neighbours array<struct<distance: double, neighbour_id: bigint, label: double>>"
@@ -37,7 +38,8 @@ def _nearest_in_task(k: int, at_home: bool, queries: Points, points: Points) ->
         if not len(near):
             continue
         query, point, distance = map(np.concatenate, zip(*pairs_within(x, points.x[near], reach, k)))
-        counts, order = np.bincount(query, minlength=len(rows)), np.lexsort((distance, query.astype(np.int16)))
+        counts = np.bincount(query, minlength=len(rows))
+        order = np.lexsort((distance, query.astype(np.int16)))
         kept = order[np.arange(len(order)) - (counts.cumsum() - counts)[query[order]] < k]
         entries = pa.StructArray.from_arrays(
             [distance[kept], points.ids[near[point[kept]]], points.values[near[point[kept]]]],
@@ -109,7 +111,8 @@ def calibrated_probabilities(squared: np.ndarray, perplexity: float) -> np.ndarr
         return np.full(squared.shape, 1 / squared.shape[1])
     excess = squared - squared.min(axis=1, keepdims=True)
     log_b = -np.log(excess.mean(axis=1) + 1e-300)
-    low, high = log_b - _SEARCH_RANGE, np.minimum(log_b + _SEARCH_RANGE, 700)
+    low = log_b - _SEARCH_RANGE
+    high = np.minimum(log_b + _SEARCH_RANGE, 700)
     shares, rows = np.empty_like(excess), np.arange(len(excess))
     for _ in range(_SEARCH_STEPS):
         at = log_b[rows]
@@ -118,7 +121,8 @@ def calibrated_probabilities(squared: np.ndarray, perplexity: float) -> np.ndarr
         shares[rows] = p = raised / raised.sum(axis=1, keepdims=True)
         mean = (p * energy).sum(axis=1)
         surplus = mean - np.log(p.max(axis=1) * perplexity)
-        low[rows], high[rows] = np.where(surplus > 0, at, low[rows]), np.where(surplus > 0, high[rows], at)
+        low[rows] = np.where(surplus > 0, at, low[rows])
+        high[rows] = np.where(surplus > 0, high[rows], at)
         # The entropy's slope is minus the energy's variance. Newton steps that leave the bracket bisect it.
         newton = at + surplus / np.maximum((p * energy**2).sum(axis=1) - mean**2, 1e-100)
         log_b[rows] = np.where((low[rows] < newton) & (newton < high[rows]), newton, (low[rows] + high[rows]) / 2)

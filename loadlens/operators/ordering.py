@@ -41,7 +41,9 @@ def _with_range(df: DataFrame, group: str, key: str) -> DataFrame:
 
     # A binary search with one projection per step stays in generated code. The closing generator stops
     # filters from being pushed through those steps, which would multiply their size with every step.
-    placed, at, place = keyed.selectExpr("*", "0 AS _at"), F.col("_at"), F.col("_place")
+    placed = keyed.selectExpr("*", "0 AS _at")
+    at = F.col("_at")
+    place = F.col("_place")
     for stride in (1 << bit for bit in reversed(range(len(table["cuts"][0]).bit_length()))):
         is_beyond = F.coalesce(F.get(cuts, at + (stride - 1)) <= place, F.lit(False))
         placed = placed.withColumn("_at", at + stride * is_beyond.cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.numeric import adjusted_skewness, finite_or_null, is_finite
-from loadlens.functions.sql import array, number, quote, text
+from loadlens.functions.sql import array, number, quote, text, unpivot
 from loadlens.operators.ordering import in_order
 from loadlens.operators.quantiles import QUARTILES, exact_quantiles
 from loadlens.operators.selection import numeric_columns
@@ -20,21 +20,16 @@ _PROFILE_SCHEMA = (
 )
 
 
-def _unpivot(cells: Sequence[Sequence[str]], names: str) -> str:
-    """A generator that turns one row into one row per entry of ``cells``."""
-    return f"stack({len(cells)}, {', '.join(itertools.chain(*cells))}) AS ({names})"
-
-
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite cell: the ``keep`` columns, the column's name as ``measure``, and its ``value``."""
     cells = [(text(name), f"double({quote(name)})") for name in columns]
-    return df.selectExpr(*map(quote, keep), _unpivot(cells, "measure, value")).where(is_finite("value"))
+    return df.selectExpr(*map(quote, keep), unpivot(cells, "measure", "value")).where(is_finite("value"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``column_name`` and non-null ``category``."""
     cells = [(text(name), f"string({quote(name)})") for name in columns]
-    present = df.selectExpr(_unpivot(cells, "column_name, category")).where("category IS NOT NULL")
+    present = df.selectExpr(unpivot(cells, "column_name", "category")).where("category IS NOT NULL")
     return present.groupBy("column_name", "category").agg(F.expr("count(*) AS row_count"))
 
 
@@ -70,7 +65,7 @@ def column_inventory(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     ]
     return (
-        df.selectExpr(_unpivot(cells, "column_name, value, category"))
+        df.selectExpr(unpivot(cells, "column_name", "value", "category"))
         .where("value IS NOT NULL OR category IS NOT NULL")
         .groupBy("column_name", "value", "category")
         .count()
@@ -160,7 +155,7 @@ def correlations(df: DataFrame, columns: Sequence[str], target: str | None = Non
     cells = [(str(no), f"double({quote(x)})", f"double({quote(y)})") for no, (x, y) in enumerate(pairs)]
     pearson = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
     measured = (
-        df.selectExpr(_unpivot(cells, "pair_no, x, y"))
+        df.selectExpr(unpivot(cells, "pair_no", "x", "y"))
         .where(f"{is_finite('x')} AND {is_finite('y')}")
         .groupBy("pair_no")
         .agg(
@@ -187,7 +182,7 @@ def _conditional_entropies(df: DataFrame, conditions: Sequence[str], label: str)
     cells = [(str(no), f"string({condition})") for no, condition in enumerate(conditions)]
     found = (
         df.where(f"{quote(label)} IS NOT NULL")
-        .selectExpr(f"{quote(label)} AS label", _unpivot(cells, "no, value"))
+        .selectExpr(f"{quote(label)} AS label", unpivot(cells, "no", "value"))
         .groupBy("no", "value", "label")
         .count()
         .groupBy("no", "value")

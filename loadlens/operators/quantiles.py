@@ -50,7 +50,7 @@ class SortedColumns:
     """Looks up the finite values of columns by rank without sorting them.
 
     A first scan counts values on a logarithmic grid. Each further scan splits only the spans that hold a
-    wanted rank, 4096 ways, so two scans usually do and four are enough for a trillion rows.
+    wanted rank, 4096 ways, so two scans do for millions of rows and about four for a trillion.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
@@ -98,21 +98,18 @@ def interpolate(rows: int, share: float, below: float, above: float) -> float:
     return below + (above - below) * (share * (rows - 1) % 1)
 
 
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float]]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
     """Quantiles of each column's finite values. Columns without any are left out."""
     ordered = SortedColumns(df, columns)
     counts = {name: rows for name, rows in ordered.counts.items() if rows}
-    values = ordered.values_at(
-        {name: [rank for share in shares for rank in ranks_around(rows, share)] for name, rows in counts.items()}
-    )
-    return {
-        name: [
-            interpolate(rows, share, *(values[name, rank] for rank in ranks_around(rows, share))) for share in shares
-        ]
-        for name, rows in counts.items()
-    }
+    wanted = {name: [rank for share in shares for rank in ranks_around(rows, share)] for name, rows in counts.items()}
+    values = ordered.values_at(wanted)
+
+    def quantile(name: str, share: float) -> float:
+        below, above = ranks_around(counts[name], share)
+        return interpolate(counts[name], share, values[name, below], values[name, above])
+
+    return {name: [quantile(name, share) for share in shares] for name in counts}
 
 
 def grouped_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -54,7 +54,8 @@ class Summary(NamedTuple):
                 return pooled
             new_group = np.arange(count)
             new_group[cut] = count + np.arange(len(cut))
-            groups, count = np.where(beyond, new_group[groups], groups), count + len(cut)
+            groups = np.where(beyond, new_group[groups], groups)
+            count = count + len(cut)
 
 
 def summarise(blocks: Blocks, size: int) -> Summary:

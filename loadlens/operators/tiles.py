@@ -9,6 +9,7 @@ a point's payload, or a query's reach.
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,18 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.draws import uniform, uniform_choice
-from loadlens.functions.sql import array, number
-from loadlens.operators.batches import (
-    Batches,
-    distance_slack,
-    map_partitions,
-    map_tasks,
-    row_slices,
-    squared_distances,
-    to_lists,
-    to_matrix,
-)
+from loadlens.functions.draws import uniform_choice
+from loadlens.functions.sql import array_over, number
+from loadlens.operators.batches import Batches, map_partitions, map_tasks, to_lists, to_matrix
+from loadlens.operators.local_search import box_gaps
 from loadlens.runtime import parallelism
 
 TASK_ROWS = 1 << 18
@@ -37,8 +30,8 @@ _CELL_ROWS = (512, 1 << 16)
 _MAX_CELLS = 1 << 17
 _SAMPLES_PER_CELL = 16
 _LEAST_SAMPLES = 4096
-_QUERY_CHUNK_ROWS = 128
-_POINT_CHUNK_ROWS = 64
+_DRAWS = ("lot", "salt", "lane_salt")
+_DRAW_RANGE = 1 << 30
 _RECORD = "group_no int, row_id bigint, features array<double>, value double"
 
 
@@ -62,12 +55,6 @@ def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - (counts.cumsum() - counts)[index]
 
 
-def _gaps(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
-    """A lower bound on the distance between the contents of two boxes."""
-    apart = np.maximum(np.maximum(low - other_high, other_low - high), 0)
-    return np.sqrt(np.einsum("...i,...i", apart, apart)) * (1 - 1e-12)
-
-
 @dataclass(frozen=True)
 class _Cuts:
     """One k-d tree per group, rooted at the group's number. A cell is a node whose ``left`` is -1."""
@@ -78,20 +65,24 @@ class _Cuts:
 
     @classmethod
     def from_sample(cls, samples: list[np.ndarray], cell_samples: float) -> "_Cuts":
-        nodes = []
-        for x in samples:
-            nodes.append((0, 0.0, -1))
-            if len(x) > 1.4 * cell_samples and np.ptp(x, axis=0).any():
-                axis = (x - x[0]).std(axis=0).argmax()
-                values = x[:, axis]
-                cut = min(np.median(values), values[values < values.max()].max())
-                nodes[-1] = (axis, cut, len(samples))
-                samples += [x[values <= cut], x[values > cut]]
-            samples[len(nodes) - 1] = None
+        """Halve each group's sample along its widest axis until the parts are about ``cell_samples`` large."""
+        nodes, pending = [], deque(samples)
+        while pending:
+            x = pending.popleft()
+            if len(x) <= 1.4 * cell_samples or not np.ptp(x, axis=0).any():
+                nodes.append((0, 0.0, -1))
+                continue
+            axis = (x - x[0]).std(axis=0).argmax()
+            values = x[:, axis]
+            cut = min(np.median(values), values[values < values.max()].max())
+            nodes.append((axis, cut, len(nodes) + len(pending) + 1))
+            pending.extend([x[values <= cut], x[values > cut]])
         return cls(*map(np.array, zip(*nodes)))
 
     def locate(self, batch: pa.RecordBatch) -> np.ndarray:
-        x, node = to_matrix(batch["features"]), batch["group_no"].to_numpy().astype(int)
+        """The cell that each row lies in."""
+        x = to_matrix(batch["features"])
+        node = batch["group_no"].to_numpy().astype(int)
         while len(rows := np.flatnonzero(self.left[node] >= 0)):
             at = node[rows]
             node[rows] = self.left[at] + (x[rows, self.axis[at]] > self.cut[at])
@@ -115,10 +106,14 @@ class Layout:
 
     def in_reach(self, batch: pa.RecordBatch, share: float = 1.0, lower_ids: bool = False) -> Visits:
         """A route to the cells within a ``share`` of the reach, or only to those that hold ``lower_ids``."""
-        x, reach, ids = to_matrix(batch["features"]), batch["value"].to_numpy(), batch["row_id"].to_numpy()
-        row, node, found = np.arange(len(x)), batch["group_no"].to_numpy().astype(int), []
+        x = to_matrix(batch["features"])
+        reach = batch["value"].to_numpy()
+        ids = batch["row_id"].to_numpy()
+        row = np.arange(len(x))
+        node = batch["group_no"].to_numpy().astype(int)
+        found = []
         while len(row):
-            near = _gaps(x[row], x[row], self.low[node], self.high[node]) <= share * reach[row]
+            near = box_gaps(x[row], x[row], self.low[node], self.high[node]) <= share * reach[row]
             if lower_ids:
                 near &= self.lowest_id[node] < ids[row]
             is_cell = self.cuts.left[node] < 0
@@ -131,51 +126,57 @@ class Layout:
 
     def beyond_home(self, batch: pa.RecordBatch, share: float = 1.0) -> Visits:
         """:meth:`in_reach` without the shard that :meth:`home` leads to."""
-        (row, cell, shard), (_, home_cell, home_shard) = self.in_reach(batch, share), self.home(batch)
+        row, cell, shard = self.in_reach(batch, share)
+        _, home_cell, home_shard = self.home(batch)
         away = (cell != home_cell[row]) | (shard != home_shard[row])
         return row[away], cell[away], shard[away]
 
 
-def _records(df: DataFrame) -> DataFrame:
-    salts = (f"{uniform_choice(1 << 30, name, 'row_id', 'features')} AS {name}" for name in ("salt", "lane_salt"))
-    return df.selectExpr("int(group_no) AS group_no", "row_id", "features", "double(value) AS value", *salts)
+def _records(df: DataFrame, key: str) -> DataFrame:
+    """The columns that tasks need, and three independent draws: for the sample, the shard and the lane."""
+    return df.selectExpr(
+        "int(group_no) AS group_no",
+        "row_id",
+        "features",
+        "double(value) AS value",
+        *(f"{uniform_choice(_DRAW_RANGE, name, 'group_no', key)} AS {name}" for name in _DRAWS),
+    )
 
 
 def _addressed(records: pa.RecordBatch, rows: np.ndarray, task_no: np.ndarray) -> pa.RecordBatch:
-    copies = records.drop_columns(["salt", "lane_salt"]).take(rows)
+    copies = records.drop_columns(list(_DRAWS)).take(rows)
     return copies.append_column("task_no", pa.array(task_no, pa.int32()))
 
 
 def _measure(points: DataFrame, cuts: _Cuts, width: int) -> Layout:
+    """Count the points of every cell and put boxes around them, then around each inner node's cells."""
+
     def boxes(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = cuts.locate(batch)
             order = cell.argsort()
             cells, starts, rows = np.unique(cell[order], return_index=True, return_counts=True)
-            x, ids = to_matrix(batch["features"])[order], batch["row_id"].to_numpy()[order]
+            x = to_matrix(batch["features"])[order]
+            ids = batch["row_id"].to_numpy()[order]
             low, high = (to_lists(extreme.reduceat(x, starts)) for extreme in (np.minimum, np.maximum))
-            yield pa.record_batch([cells, rows, np.minimum.reduceat(ids, starts), low, high], names)
+            lowest_id = np.minimum.reduceat(ids, starts)
+            yield pa.record_batch({"cell": cells, "rows": rows, "id": lowest_id, "low": low, "high": high})
 
-    names = ["cell", "rows", "lowest_id", "low", "high"]
-    schema = "cell bigint, rows bigint, lowest_id bigint, low array<double>, high array<double>"
-    corners = (
-        array(f"{extreme}({corner}[{i}])" for i in range(width))
-        for extreme, corner in (("min", "low"), ("max", "high"))
-    )
-    cells = (
-        map_partitions(points, boxes, schema)
-        .groupBy("cell")
-        .agg(*map(F.expr, ["sum(rows)", "min(lowest_id)", *corners]))
-    )
+    schema = "cell bigint, rows bigint, id bigint, low array<double>, high array<double>"
+    figures = ("sum(rows)", "min(id)", array_over("min(low[{i}])", width), array_over("max(high[{i}])", width))
+    cells = map_partitions(points, boxes, schema).groupBy("cell").agg(*map(F.expr, figures))
 
     size = len(cuts.left)
-    low, high = np.full((size, width), np.inf), np.full((size, width), -np.inf)
+    low = np.full((size, width), np.inf)
+    high = np.full((size, width), -np.inf)
     lowest_id, rows = np.full(size, np.iinfo(np.int64).max), np.ones(size)
     for cell, *figures in cells.collect():
         rows[cell], lowest_id[cell], low[cell], high[cell] = figures
     for node in np.flatnonzero(cuts.left >= 0)[::-1]:
         children = slice(cuts.left[node], cuts.left[node] + 2)
-        low[node], high[node], lowest_id[node] = low[children].min(0), high[children].max(0), lowest_id[children].min()
+        low[node] = low[children].min(0)
+        high[node] = high[children].max(0)
+        lowest_id[node] = lowest_id[children].min()
     return Layout(cuts, low, high, lowest_id, np.ceil(rows / TASK_ROWS).astype(int))
 
 
@@ -184,34 +185,36 @@ class Tiles:
     """Points and the layout that divides them."""
 
     points: DataFrame
+    key: str
     rows: int
     layout: Layout
 
     @classmethod
-    def over(cls, points: DataFrame, width: int, groups: int = 1) -> "Tiles":
-        """Lay points out. They are scanned several times, so materialize them first if they are costly."""
-        rows = points.count()
+    def over(cls, points: DataFrame, width: int, groups: int = 1, key: str = "row_id") -> "Tiles":
+        """Lay points out. They are scanned several times, so materialize them first if they are costly.
+
+        The column ``key`` must be unique within a group, among the points and among later queries.
+        """
+        rows, records = points.count(), _records(points, key)
         cell_rows = max(np.clip(rows / (2 * parallelism(points)), *_CELL_ROWS), rows / _MAX_CELLS)
         share = min(max(_SAMPLES_PER_CELL / cell_rows, _LEAST_SAMPLES / max(rows, 1)), 1)
-        records = _records(points)
-        drawn = records.where(f"{uniform('tiles', 'group_no', 'row_id', 'features')} < {number(share)}")
-        sample = drawn.select("group_no", "features").toArrow()
+        sample = records.where(f"lot < {number(share * _DRAW_RANGE)}").select("group_no", "features").toArrow()
         x = to_matrix(sample["features"]) if sample.num_rows else np.zeros((0, width))
         cuts = _Cuts.from_sample([x[sample["group_no"].to_numpy() == no] for no in range(groups)], share * cell_rows)
-        return cls(records, rows, _measure(records, cuts, width))
+        return cls(records, key, rows, _measure(records, cuts, width))
 
     def _lanes(self, queries: DataFrame, query_rows: int, route: Route) -> np.ndarray:
         """How many ways each cell's queries must be split. Few queries need no counting."""
-        load = np.ones(len(self.layout.shards))
-        if query_rows > TASK_ROWS:
 
-            def visits(batches: Batches) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield pa.record_batch(list(np.unique(route(batch)[1], return_counts=True)), ["cell", "rows"])
+        def count_visits(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells, rows = np.unique(route(batch)[1], return_counts=True)
+                yield pa.record_batch({"cell": cells, "rows": rows})
 
-            for cell, rows in map_partitions(
-                queries, visits, "cell bigint, rows bigint"
-            ).groupBy("cell").sum("rows").collect():
+        load = np.ones(len(self.layout.shards))
+        if query_rows > TASK_ROWS:
+            visits = map_partitions(queries, count_visits, "cell bigint, rows bigint")
+            for cell, rows in visits.groupBy("cell").sum("rows").collect():
                 load[cell] = rows
         return np.ceil(load / self.layout.shards / TASK_ROWS).astype(int)
 
@@ -220,7 +223,7 @@ class Tiles:
 
         ``query_rows`` is an upper bound on the number of queries.
         """
-        layout, records = self.layout, _records(queries)
+        layout, records = self.layout, _records(queries, self.key)
         lanes = self._lanes(records, query_rows, route)
         tasks = np.where(layout.cuts.left < 0, layout.shards * lanes, 0)
         first_task = tasks.cumsum() - tasks
@@ -250,76 +253,3 @@ class Tiles:
         sent = map_partitions(both, send, f"is_query boolean, {_RECORD}, task_no int")
         partitions = min(int(tasks.sum()), max(parallelism(queries), math.ceil((self.rows + query_rows) / TASK_ROWS)))
         return map_tasks(sent, partitions, work, f"{schema}, group_no int")
-
-
-def _compact_chunks(x: np.ndarray, size: int) -> list[np.ndarray]:
-    """Row numbers in groups of at most ``size`` that lie close together."""
-    pending, chunks = [np.arange(len(x))], []
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= size:
-            chunks.append(rows)
-        else:
-            axis = x[rows[:: len(rows) // 32 + 1]].var(axis=0).argmax()
-            rows = rows[x[rows, axis].argpartition(len(rows) // 2)]
-            pending += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
-    return chunks
-
-
-class Neighbourhoods:
-    """Within one task, finds the points near a compact chunk of queries."""
-
-    def __init__(self, points: np.ndarray):
-        self._chunks = _compact_chunks(points, _POINT_CHUNK_ROWS)
-        self._low = np.array([points[rows].min(axis=0) for rows in self._chunks])
-        self._high = np.array([points[rows].max(axis=0) for rows in self._chunks])
-
-    @staticmethod
-    def query_chunks(queries: np.ndarray) -> list[np.ndarray]:
-        """Divide queries into the chunks to search for."""
-        return _compact_chunks(queries, _QUERY_CHUNK_ROWS)
-
-    def _rows(self, chunks: np.ndarray) -> np.ndarray:
-        return np.sort(np.concatenate([np.zeros(0, int), *(self._chunks[no] for no in chunks)]))
-
-    def around(self, x: np.ndarray, rows: int) -> np.ndarray:
-        """At least ``rows`` points, or all, near the middle of the queries."""
-        away = np.square((self._low + self._high) / 2 - x.mean(axis=0)).sum(axis=1)
-        return self._rows(away.argsort()[: math.ceil(2 * rows / _POINT_CHUNK_ROWS)])
-
-    def candidates(self, x: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """In ascending order, a superset of the points that some query reaches."""
-        near = np.flatnonzero(_gaps(x.min(axis=0), x.max(axis=0), self._low, self._high) <= reach.max())
-        squared_gaps = np.zeros((len(near), len(x)))
-        for value, low, high in zip(np.ascontiguousarray(x.T), self._low[near].T, self._high[near].T):
-            squared_gaps += np.square(np.minimum(np.maximum(value, low[:, None]), high[:, None]) - value)
-        return self._rows(near[(squared_gaps <= reach**2 * (1 + 1e-12)).any(axis=1)])
-
-
-def kth_bound(squared: np.ndarray, k: int) -> np.ndarray:
-    """A close upper bound on the k-th smallest entry of each column, cheaper than selecting it."""
-    if len(squared) < k:
-        return np.full(squared.shape[1], np.inf)
-    if folds := len(squared) // (8 * k):
-        squared = squared[: folds * 8 * k].reshape(folds, 8 * k, -1).min(axis=0)
-    return np.partition(np.ascontiguousarray(squared.T), k - 1, axis=1)[:, k - 1]
-
-
-def pairs_within(
-    queries: np.ndarray, points: np.ndarray, reach: np.ndarray, nearest: int | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query row, point row and exact distance of the pairs within each query's reach, in point order.
-
-    A matrix product only screens the pairs. With ``nearest``, pairs that cannot be among a query's so many
-    nearest may be left out.
-    """
-    limit = reach**2
-    for rows in row_slices(len(points), len(queries), cells=1 << 20):
-        rough, slack = squared_distances(points[rows], queries), distance_slack(points[rows], queries)
-        if nearest:
-            limit = np.minimum(limit, kth_bound(rough, nearest) + slack)
-        point, query = np.divmod(np.flatnonzero(rough <= limit + slack), len(queries))
-        point += rows.start
-        distance = np.sqrt(np.square(queries.take(query, axis=0) - points.take(point, axis=0)).sum(axis=1))
-        within = distance <= reach[query]
-        yield query[within], point[within], distance[within]

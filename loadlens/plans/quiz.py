@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.functions.strings import title_case
 from loadlens.operators import grading
 from loadlens.operators.grading import SITTING, AnswerKey
 from loadlens.runtime import materialize, spread
@@ -34,7 +35,7 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id",
         "reg_no",
         f"{grading.safe_id('reg_no')} AS safe_id",
-        f"{grading.display_name('full_name')} AS full_name",
+        f"{title_case('full_name')} AS full_name",
         "typed_letter",
         "problem",
     )

@@ -1,6 +1,7 @@
 """Session-level helpers: the shared folder, lineage cuts, bounded results and concurrent actions."""
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -27,6 +28,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -60,18 +62,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def package_archive() -> bytes:
+    """This package's code as a zip file that Python can import from."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, unless it was submitted as an archive."""
-    context, package = spark.sparkContext, Path(__file__).parent
+    """Make this package importable in Python workers, unless it was submitted as an archive already."""
+    context = spark.sparkContext
     with _setup_lock:
-        if context.applicationId in _shipped_to or not package.is_dir():
+        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{fresh_folder(spark, 'package')}.zip"
-        context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+        if context.master.startswith("local"):
+            folders = [str(_PACKAGE.parent), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        else:
+            context.addPyFile(files.write_bytes(spark, f"{fresh_folder(spark, 'package')}.zip", package_archive()))
         _shipped_to.add(context.applicationId)
 
 
@@ -101,6 +111,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, *columns: str) -> DataFrame:
+    """No rows of the given columns, each written as ``name type``."""
+    return small_table(spark, [], ", ".join(columns))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -124,14 +124,12 @@ def read_csv_table(
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
     fields = raw.selectExpr(
         *(f"{_unless_missing(quote(name))} AS {quote(name)}" for name in raw.columns),
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _line",
     )
     if schema is None:
-        found = infer_types(fields.drop("_place")).collect()
-        schema = StructType.fromDDL(", ".join(f"{quote(row.column_name)} {row.inferred_type}" for row in found))
+        types = (f"{quote(row.column_name)} {row.inferred_type}" for row in infer_types(fields.drop("_line")).collect())
+        schema = StructType.fromDDL(", ".join(types))
     if key in schema.names:
         return fields.selectExpr(*_typed(schema))
-    numbered = in_order(
-        materialize(fields.selectExpr("_place", f"struct({', '.join(_typed(schema))}) AS _row")), ["_place"]
-    )
-    return numbered.selectExpr(f"position AS {quote(key)}", "_row.*")
+    rows = materialize(fields.selectExpr("_line", f"struct({', '.join(_typed(schema))}) AS _row"))
+    return in_order(rows, ["_line"]).selectExpr(f"position AS {quote(key)}", "_row.*")

@@ -14,14 +14,15 @@ from loadlens.operators.grading import SITTING, AnswerKey
 from loadlens.runtime import materialize
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table, stream_table
-from loadlens.streaming.sinks import BatchTable, UpsertTable, for_each_batch
+from loadlens.streaming.sinks import UpsertTable, for_each_batch
 
 
 def stream_episode_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the totals of every evaluation episode current as agent steps arrive. Upserts into ``episodes``."""
-    outputs, episode = Outputs.at(spark, output_dir, "stream_episode_totals"), ["run_id", "episode_no"]
+    outputs = Outputs.at(spark, output_dir, "stream_episode_totals")
+    episode = ["run_id", "episode_no"]
     figures = (
         "count(*) AS step_count",
         f"{snap_to_zero('coalesce(sum(reward), 0D)', 1e-9)} AS total_reward",
@@ -29,7 +30,7 @@ def stream_episode_totals(
         "bool_or(done) AND count(*) = max(step_no) AS is_complete",
     )
     totals = evaluation_steps(stream_table(spark, data_dir, "agent_steps")).groupBy(*episode).agg(*map(F.expr, figures))
-    episodes = UpsertTable(BatchTable(spark, outputs.path("episodes"), totals.schema), episode)
+    episodes = UpsertTable.named(outputs, "episodes", totals.schema, episode)
     for_each_batch(totals, lambda changed, batch_no: episodes.upsert(materialize(changed), batch_no), outputs, every)
     return episodes.read()
 
@@ -45,10 +46,8 @@ def stream_latest_results(
     key = AnswerKey.from_table(read_table(spark, data_dir, "quiz_key"))
     checked = grading.check_responses(stream_table(spark, data_dir, "quiz_responses"), key)
     results = grading.grade_sittings(grading.gather_sittings(checked, key), key).select(*SITTING, "score", "grade")
-    sittings = UpsertTable(BatchTable(spark, outputs.path("sittings"), results.schema), SITTING)
-    students = UpsertTable(
-        BatchTable(spark, outputs.path("students"), grading.latest_per_student(results).schema), ["reg_no"]
-    )
+    sittings = UpsertTable.named(outputs, "sittings", results.schema, SITTING)
+    students = UpsertTable.named(outputs, "students", grading.latest_per_student(results).schema, ["reg_no"])
 
     def store(changed: DataFrame, batch_no: int) -> None:
         changed = materialize(changed)

@@ -46,9 +46,8 @@ def stream_exports(
     Appends to ``readings``, ``quarantine`` and ``ledger``.
     """
     outputs = Outputs.at(spark, output_dir, "stream_exports")
-    parsed = csv_exports.parse_lines(
-        csv_exports.read_lines(spark, data_dir, streaming=True, **reader_options), READING_SCHEMA
-    )
+    arriving = csv_exports.read_lines(spark, data_dir, streaming=True, **reader_options)
+    parsed = csv_exports.parse_lines(arriving, READING_SCHEMA)
 
     def results(lines: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -60,9 +59,8 @@ def stream_exports(
     tables = {name: BatchTable(spark, outputs.path(name), rows.schema) for name, rows in results(parsed).items()}
 
     def store(lines: DataFrame, batch_no: int) -> None:
-        concurrently(
-            spark, *(partial(tables[name].write, rows, batch_no) for name, rows in results(materialize(lines)).items())
-        )
+        found = results(materialize(lines))
+        concurrently(spark, *(partial(table.write, found[name], batch_no) for name, table in tables.items()))
 
     for_each_batch(parsed, store, outputs, every)
     totals = (
@@ -85,7 +83,8 @@ def stream_prepare_readings(
         fitted = fit_cleaner(samples, STATE_MEASURES)
         scaling = fit_standard_scaler(fitted.transform(samples), STATE_MEASURES)
         outputs.write({"cleaning": fitted.table(spark), "scaling": scaling.table(spark)})
-    cleaner, scaler = Cleaner.from_table(outputs.read("cleaning")), Scaler.from_table(outputs.read("scaling"))
+    cleaner = Cleaner.from_table(outputs.read("cleaning"))
+    scaler = Scaler.from_table(outputs.read("scaling"))
 
     missing = " + ".join(f"int({is_finite(name)} IS NOT TRUE)" for name in STATE_MEASURES)
     readings = stream_table(spark, data_dir, "vm_telemetry").selectExpr(
@@ -146,7 +145,7 @@ def stream_episodes(
     """
     outputs = Outputs.at(spark, output_dir, "stream_episodes")
     steps = BatchTable(spark, outputs.path("steps"), StructType.fromDDL(_STEP_SCHEMA))
-    machines = UpsertTable(BatchTable(spark, outputs.path("machines"), StructType.fromDDL(_MACHINE_SCHEMA)), ["vm_id"])
+    machines = UpsertTable.named(outputs, "machines", StructType.fromDDL(_MACHINE_SCHEMA), ["vm_id"])
 
     def store(readings: DataFrame, batch_no: int) -> None:
         numbered = materialize(_continue_episodes(materialize(readings), machines.read(before=batch_no)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from loadlens.runtime import small_table
+from loadlens.runtime import empty_table
 from loadlens.sources import files
 from loadlens.sources.outputs import Outputs
 
@@ -66,7 +66,7 @@ class BatchTable:
         schema = f"{self.schema.toDDL()}, batch_no bigint"
         folders = [self._folder(no) for no in (range(self.complete_batches()) if batches is None else batches)]
         if not folders:
-            return small_table(self.spark, [], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
@@ -77,6 +77,11 @@ class UpsertTable:
     batches: BatchTable
     keys: Sequence[str]
 
+    @classmethod
+    def named(cls, outputs: Outputs, name: str, schema: StructType, keys: Sequence[str]) -> "UpsertTable":
+        """The table of that name among a job's outputs."""
+        return cls(BatchTable(outputs.spark, outputs.path(name), schema), keys)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stood before a batch, or as it stands now."""
         end = self.batches.complete_batches() if before is None else before

@@ -112,7 +112,9 @@ def test_responses_are_normalised(result, table):
 
     def expected(row):
         reg_no, name, letter = (value and value.strip() for value in (row.reg_no, row.full_name, row.typed_letter))
-        reg_no, name, letter = reg_no and reg_no.upper(), name and name.title(), letter and letter.upper()
+        reg_no = reg_no and reg_no.upper()
+        name = name and name.title()
+        letter = letter and letter.upper()
         failures = {
             "bad_reg_no": len(reg_no or "") < 5,
             "bad_name": len((name or "").split()) < 2,

@@ -59,7 +59,8 @@ def ridge(x, y, alpha):
 def elastic_net(x, y, l1, l2=0.0):
     """Proximal gradient descent."""
     centred = x - x.mean(axis=0)
-    gram, pull = centred.T @ centred / len(x) + l2 * np.eye(x.shape[1]), centred.T @ y / len(x)
+    gram = centred.T @ centred / len(x) + l2 * np.eye(x.shape[1])
+    pull = centred.T @ y / len(x)
     weights, step = np.zeros(x.shape[1]), 1 / np.linalg.norm(gram, 2)
     for _ in range(20_000):
         moved = weights - step * (gram @ weights - pull)
@@ -152,7 +153,8 @@ def silhouettes(x, labels):
     _, own, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     is_own = own[:, None] == np.arange(len(sizes))
     sums = np.array(by_rows(x, x, lambda d: d @ is_own.astype(float)))
-    inside, outside = sums[is_own] / np.maximum(sizes[own] - 1, 1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    inside = sums[is_own] / np.maximum(sizes[own] - 1, 1)
+    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
     return np.where(sizes[own] > 1, (outside - inside) / np.maximum(np.maximum(inside, outside), 1e-300), 0)
 
 
