@@ -56,11 +56,16 @@ def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, store what it returns as ``result`` in the output folder, and show the first rows."""
     known = jobs()
-    request = _parser(known).parse_args(arguments)
+    parser = _parser(known)
+    request = parser.parse_args(arguments)
+    job, options = known[request.job], dict(request.set)
+    try:
+        inspect.signature(job).bind(None, request.data, **options)
+    except TypeError as error:
+        parser.error(f"{request.job} {error}")
+
     spark = SparkSession.builder.appName(f"loadlens {request.job}").config(map=SESSION_SETTINGS).getOrCreate()
-    job = known[request.job]
     outputs = Outputs.at(spark, request.output, request.job)
-    options = dict(request.set)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = outputs.folder
     outputs.store("result", job(spark, request.data, **options)).show()

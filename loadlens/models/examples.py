@@ -5,11 +5,12 @@ of a bootstrap. A learner is any function from :class:`Examples` to a :class:`Pr
 fitted model per fit, and possibly several settings of it.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.numeric import vector
 from loadlens.functions.sql import array, case, literal, quote
 from loadlens.operators.batches import Batches, map_partitions, to_lists, to_matrix, with_computed
-from loadlens.operators.blocks import Blocks
+from loadlens.operators.blocks import Block, Blocks, Merge, Summarise, reduce_rows
 from loadlens.operators.joins import stack
 from loadlens.operators.selection import KEY
 from loadlens.runtime import collect_bounded, empty_table, materialize, parallelism
@@ -44,9 +45,9 @@ class Fit(NamedTuple):
         return case([(self.train, 1), (self.validation, VALIDATION), (self.test, TEST)], 0)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Examples:
-    """Labelled ``rows``, and as ``blocks`` those that train at least one fit.
+    """Labelled ``rows``, of which ``training_rows`` train at least one fit.
 
     A row's ``uses`` has an entry for each fit: its training weight if positive, else ``VALIDATION``,
     ``TEST`` or 0 for none. With ``classes``, ``label`` is a position among them, or -1 for a label that
@@ -54,11 +55,15 @@ class Examples:
     """
 
     rows: DataFrame
-    blocks: Blocks
+    training_rows: int
     width: int
     classes: Sequence | None
     predict_training: Sequence[bool]
 
+    def __post_init__(self) -> None:
+        self._blocks: Blocks | None = None
+        self._packing = threading.Lock()
+
     @classmethod
     def of(
         cls, df: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit] = (Fit(),), classify: bool = False
@@ -78,27 +83,40 @@ class Examples:
         classify: bool = False,
     ) -> "Examples":
         """Examples whose ``uses`` are given as an array expression."""
-        rows = materialize(
-            df.selectExpr(
-                f"bigint({KEY}) AS row_id",
-                f"{vector(features)} AS features",
-                f"{quote(label)} AS label",
-                f"cast({uses} AS array<tinyint>) AS uses",
-            )
+        rows = df.selectExpr(
+            f"bigint({KEY}) AS row_id",
+            f"{vector(features)} AS features",
+            f"{quote(label)} AS label",
+            f"cast({uses} AS array<tinyint>) AS uses",
         )
-        classes, training_rows, code = None, None, "label"
+        # Folds and resamples are costly to work out, whereas a single split is a filter on the input.
+        if len(predict_training) > 1:
+            rows = materialize(rows)
         if classify:
             counts = dict(collect_bounded(rows.where(_TRAINS).groupBy("label").count(), MAX_CLASSES, "classes"))
             classes, training_rows = sorted(counts), sum(counts.values())
             code = case(((f"label = {literal(value)}", no) for no, value in enumerate(classes)), -1)
+        else:
+            classes, training_rows, code = None, rows.where(_TRAINS).count(), "label"
         coded = rows.withColumn("label", F.expr(f"double({code})"))
-        return cls(coded, Blocks.pack(coded.where(_TRAINS), training_rows), len(features), classes, predict_training)
+        return cls(coded, training_rows, len(features), classes, predict_training)
 
     def for_fits(self, first: int, count: int) -> "Examples":
         """The examples of some consecutive fits only."""
         rows = self.rows.withColumn("uses", F.slice("uses", first + 1, count))
         flags = self.predict_training[first : first + count]
-        return replace(self, rows=rows, blocks=Blocks.pack(rows.where(_TRAINS)), predict_training=flags)
+        return Examples(rows, rows.where(_TRAINS).count(), self.width, self.classes, flags)
+
+    @property
+    def blocks(self) -> Blocks:
+        """The training rows for learners that make many passes. They are packed on first use."""
+        with self._packing:
+            self._blocks = self._blocks or Blocks.pack(self.rows.where(_TRAINS), self.training_rows)
+        return self._blocks
+
+    def reduce_once(self, summarise: Summarise, merge: Merge) -> Any:
+        """The one pass of a learner that needs no second, straight over the training rows."""
+        return reduce_rows(self.spread_rows().where(_TRAINS), summarise, merge)
 
     @property
     def fits(self) -> int:
@@ -115,7 +133,7 @@ class Examples:
         """Training weight by fit and class. A regression has one class."""
         fits, classes = self.fits, self.class_count
 
-        def count(block):
+        def count(block: Block) -> np.ndarray:
             codes = block.y.astype(int) if classes else np.zeros(len(block.y), int)
             return np.array([np.bincount(codes[rows], w, classes or 1) for rows, w in map(block.training, range(fits))])
 
@@ -129,9 +147,9 @@ class Examples:
         """An empty table of predictions, for when there is nothing to train on."""
         return empty_table(self.rows.sparkSession, f"{PREDICTION_SCHEMA}, probabilities array<double>")
 
-    def rows_for_scoring(self) -> DataFrame:
+    def spread_rows(self) -> DataFrame:
         """The rows, spread over more tasks if they are stored in fewer partitions than are worth running."""
-        tasks = min(parallelism(self.rows), self.blocks.rows * self.fits // _ROWS_PER_TASK)
+        tasks = min(parallelism(self.rows), self.training_rows * self.fits // _ROWS_PER_TASK)
         return self.rows.repartition(tasks, "row_id") if self.rows.rdd.getNumPartitions() < tasks else self.rows
 
 
@@ -206,4 +224,4 @@ class Model(ABC):
             return (made for batch in batches for made in predict_batch(batch))
 
         schema = PREDICTION_SCHEMA + (", probabilities array<double>" if probabilities else "")
-        return map_partitions(examples.rows_for_scoring(), predict_partition, schema)
+        return map_partitions(examples.spread_rows(), predict_partition, schema)

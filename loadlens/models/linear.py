@@ -140,7 +140,7 @@ def least_squares_problems(examples: Examples, degree: int = 1) -> list[LeastSqu
                 factors[fit_no] = stack_factors(factors[fit_no], weighted)
         return factors
 
-    return [LeastSquares(factor) for factor in examples.blocks.reduce(factorise, merge_with(stack_factors))]
+    return [LeastSquares(factor) for factor in examples.reduce_once(factorise, merge_with(stack_factors))]
 
 
 @dataclass(frozen=True)

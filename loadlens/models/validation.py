@@ -45,7 +45,9 @@ def predict_all(examples: Examples, roster: Roster, probabilities: bool = False)
 
     def predict(names: str | tuple[str, ...], learner: Learner) -> DataFrame:
         name = text(names) if isinstance(names, str) else f"{array(map(text, names))}[setting_no]"
-        made = learner(examples).predict(examples, probabilities) if examples.blocks.rows else examples.no_predictions()
+        made = (
+            learner(examples).predict(examples, probabilities) if examples.training_rows else examples.no_predictions()
+        )
         return made.selectExpr(f"{name} AS model_name", f"{split} AS split_name", "*").drop("use")
 
     return stack(concurrently(examples.rows.sparkSession, *(partial(predict, *entry) for entry in roster.items())))
@@ -154,7 +156,7 @@ def ridge_curve(
     own_rows = [Fit(f"fold_no = {no}") for no in range(folds)]
     examples = Examples.of(consecutive_folds(df, folds), features, label, own_rows)
     curve = []
-    if examples.blocks.rows >= folds:
+    if examples.training_rows >= folds:
         held_out = least_squares_problems(examples)
         fitted = [LeastSquares(stack_factors(*(p.factor for p in held_out if p is not own))) for own in held_out]
         for step_no, alpha in enumerate(alphas):

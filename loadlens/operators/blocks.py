@@ -9,10 +9,12 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from loadlens.functions.draws import uniform_choice
@@ -28,7 +30,7 @@ _SUMMARY_SCHEMA = "source_no int, summary binary"
 
 
 class Block(NamedTuple):
-    """A random share of the rows, in id order. ``weights`` has one column for each fit."""
+    """Rows as matrices; once packed, a random share of them in id order. ``weights`` has a column per fit."""
 
     number: int
     ids: np.ndarray
@@ -42,7 +44,11 @@ class Block(NamedTuple):
         return rows, self.weights[rows, fit_no].astype(float)
 
 
-def merge_with(combine: Callable[[Any, Any], Any]) -> Callable[[Any, Any], Any]:
+Summarise = Callable[[Block], Any]
+Merge = Callable[[Any, Any], Any]
+
+
+def merge_with(combine: Merge) -> Merge:
     """Extend a merge of two values to equally shaped lists and dictionaries of them."""
 
     def merge(first: Any, second: Any) -> Any:
@@ -58,7 +64,7 @@ def merge_with(combine: Callable[[Any, Any], Any]) -> Callable[[Any, Any], Any]:
 add = merge_with(lambda first, second: first + second)
 
 
-def in_slices(summarise: Callable[[Block], Any]) -> Callable[[Block], Any]:
+def in_slices(summarise: Summarise) -> Summarise:
     """Add up a summary over small parts of a block, for work whose matrices are much wider than the features."""
 
     def summarise_parts(block: Block) -> Any:
@@ -74,15 +80,18 @@ def _block_count(rows: int) -> int:
     return max(min(math.ceil(rows / _SMALL_BLOCK_ROWS), full_waves * _BLOCKS_PER_WAVE), 2)
 
 
-def _pack(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    table = table.sort_by("row_id")
-    block = Block(
-        table["task_no"][0].as_py(),
-        table["row_id"].to_numpy(),
-        to_matrix(table["features"]),
-        table["label"].to_numpy() if "label" in table.column_names else None,
-        to_matrix(table["uses"]) if "uses" in table.column_names else None,
+def _as_block(number: int, rows: pa.Table | pa.RecordBatch) -> Block:
+    return Block(
+        number,
+        rows["row_id"].to_numpy(),
+        to_matrix(rows["features"]),
+        rows["label"].to_numpy() if "label" in rows.column_names else None,
+        to_matrix(rows["uses"]) if "uses" in rows.column_names else None,
     )
+
+
+def _pack(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    block = _as_block(table["task_no"][0].as_py(), table.sort_by("row_id"))
     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
@@ -94,11 +103,40 @@ def _summary_row(source_no: int, summary: Any) -> pa.RecordBatch:
     return pa.record_batch({"source_no": np.int32([source_no]), "summary": [pickle.dumps(summary)]})
 
 
-def _merged(summaries: pa.Table, merge: Callable[[Any, Any], Any]) -> Any:
+def _merged(summaries: pa.Table, merge: Merge) -> Any:
     in_turn = np.argsort(summaries["source_no"].to_numpy())
     return reduce(merge, (pickle.loads(summaries["summary"][row].as_buffer()) for row in in_turn))
 
 
+def _reduce(
+    df: DataFrame, partitions: int, read: Callable[[Batches], Iterator[Block]], summarise: Summarise, merge: Merge
+) -> Any:
+    """Summarise the blocks of each partition, then merge the partitions' summaries up a tree, in a fixed order."""
+
+    def summarise_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
+        blocks = read(batches)
+        if first := next(blocks, None):
+            summary = reduce(merge, map(summarise, blocks), summarise(first))
+            yield _summary_row(TaskContext.get().partitionId(), summary)
+
+    def merge_task(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        yield _summary_row(table["task_no"][0].as_py(), _merged(table, merge))
+
+    summaries = map_partitions(df, summarise_partition, _SUMMARY_SCHEMA)
+    while partitions > _MERGE_FAN_IN:
+        partitions = math.ceil(partitions / _MERGE_FAN_IN)
+        grouped = summaries.selectExpr("*", f"int(source_no div {_MERGE_FAN_IN}) AS task_no")
+        summaries = map_tasks(grouped, partitions, merge_task, _SUMMARY_SCHEMA)
+    return _merged(summaries.toArrow(), merge)
+
+
+def reduce_rows(df: DataFrame, summarise: Summarise, merge: Merge = add) -> Any:
+    """A single pass over at least one row, taking each batch as a block. Nothing is shuffled or stored."""
+    return _reduce(
+        df, df.rdd.getNumPartitions(), lambda batches: starmap(_as_block, enumerate(batches)), summarise, merge
+    )
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table stored as blocks of bounded size in the shared folder."""
@@ -130,24 +168,8 @@ class Blocks:
 
         return replace(self, packed=materialize(self.flat_map(converted, "block binary")))
 
-    def reduce(self, summarise: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
-        """One pass: summarise every block, and merge the summaries up a tree in a fixed order."""
+    def reduce(self, summarise: Summarise, merge: Merge = add) -> Any:
+        """One pass: summarise every block and merge the summaries."""
         if not self.rows:
             raise ValueError("There are no rows to fit on.")
-        partitions = self.partitions
-
-        def summarise_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
-            blocks = _unpack(batches)
-            if first := next(blocks, None):
-                yield _summary_row(first.number % partitions, reduce(merge, map(summarise, blocks), summarise(first)))
-
-        def merge_task(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            yield _summary_row(table["task_no"][0].as_py(), _merged(table, merge))
-
-        summaries = map_partitions(self.packed, summarise_partition, _SUMMARY_SCHEMA)
-        left = partitions
-        while left > _MERGE_FAN_IN:
-            left = math.ceil(left / _MERGE_FAN_IN)
-            grouped = summaries.selectExpr("*", f"int(source_no div {_MERGE_FAN_IN}) AS task_no")
-            summaries = map_tasks(grouped, left, merge_task, _SUMMARY_SCHEMA)
-        return _merged(summaries.toArrow(), merge)
+        return _reduce(self.packed, self.partitions, _unpack, summarise, merge)

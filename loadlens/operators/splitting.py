@@ -1,5 +1,6 @@
 """Samples, holdouts, folds and bootstrap resamples. All are repeatable however the rows are stored."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -7,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.draws import SEED, poisson_from_uniform, random_key, uniform
-from loadlens.functions.sql import case, quote
+from loadlens.functions.sql import case, number, quote, text
 from loadlens.operators.joins import stack
 from loadlens.operators.ordering import in_order
+from loadlens.operators.quantiles import SortedColumns
 from loadlens.operators.scaling import Scaler, fit_standard_scaler
 from loadlens.operators.selection import KEY
 
+_SPLIT_ATTEMPTS = 4
 
-def _share_rounded_up(rows: str, share: float) -> str:
-    """``rows * share`` rounded up, in whole-number arithmetic so that exact multiples stay exact."""
-    exact = Fraction(share).limit_denominator(10_000)
-    return f"((({rows}) * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator})"
+
+def _exactly(share: float) -> Fraction:
+    """A share as the fraction that it stands for, so that exact multiples are not rounded up."""
+    return Fraction(share).limit_denominator(10_000)
 
 
 def _shuffled(purpose: str, key: str, seed: int) -> list[str]:
@@ -32,14 +35,26 @@ def sample_n(df: DataFrame, rows: int, key: str = KEY, seed: int = SEED) -> Data
 def random_split(
     df: DataFrame, test: float = 0.15, validation: float = 0.15, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split_name``: train, validation or test, with exact sizes that are rounded up."""
-    test_rows = _share_rounded_up("group_rows", test)
-    validation_rows = _share_rounded_up(f"group_rows - {test_rows}", validation / (1 - test))
-    name = case(
-        [(f"position < {test_rows}", "'test'"), (f"position < {test_rows} + {validation_rows}", "'validation'")],
-        "'train'",
-    )
-    return in_order(df, _shuffled("split", key, seed)).selectExpr(*map(quote, df.columns), f"{name} AS split_name")
+    """Add ``split_name``: train, validation or test, with exact sizes that are rounded up.
+
+    Every row draws a number, and the draws at the two boundary ranks become thresholds, so no row is shuffled.
+    """
+    for attempt in range(_SPLIT_ATTEMPTS):
+        draw = uniform(f"split {attempt}", quote(key), seed=seed)
+        draws = SortedColumns(df.selectExpr(f"{draw} AS draw"), ["draw"])
+        rows = draws.counts["draw"]
+        test_end = math.ceil(rows * _exactly(test))
+        validation_end = test_end + math.ceil((rows - test_end) * _exactly(validation / (1 - test)))
+        ends = {"test": test_end, "validation": validation_end}
+        ranks = [rank for end in ends.values() for rank in (end - 1, end) if 0 <= rank < rows]
+        at = {rank: value for (_, rank), value in draws.values_at({"draw": ranks}).items()}
+        # Two equal draws astride a boundary would make a size inexact. That is very rare; draw again.
+        if len(set(at.values())) == len(at):
+            break
+    else:
+        raise ValueError(f"An exact split needs unique values in {key}.")
+    name = case(((f"{draw} < {number(at.get(end, 1))}", text(split)) for split, end in ends.items()), "'train'")
+    return df.selectExpr("*", f"{name} AS split_name")
 
 
 def train_test_split(df: DataFrame, test: float = 0.2, key: str = KEY, seed: int = SEED) -> DataFrame:
@@ -60,7 +75,8 @@ def stratified_holdout(df: DataFrame, label: str, test: float = 0.2, key: str =
 
     Rows are lined up label by label, shuffled within each, and picked at even steps along that line.
     """
-    picked = f"{_share_rounded_up('position + 1', test)} > {_share_rounded_up('position', test)}"
+    share = _exactly(test)
+    picked = f"pmod(-position * {share.numerator}, {share.denominator}) < {share.numerator}"
     lined_up = in_order(df, [quote(label), *_shuffled("stratified", key, seed)])
     return lined_up.selectExpr(*map(quote, df.columns), f"{picked} AS is_test")
 

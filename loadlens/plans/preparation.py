@@ -13,7 +13,7 @@ from loadlens.operators.encoding import OneHot, build_dictionary, label_encode
 from loadlens.operators.joins import join_group_facts
 from loadlens.operators.scaling import fit_standard_scaler
 from loadlens.operators.selection import KEY, drop_incomplete, numeric_columns, text_columns
-from loadlens.runtime import concurrently, materialize
+from loadlens.runtime import concurrently, materialize_table
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table, require_columns
 
@@ -76,7 +76,7 @@ def prepare_telemetry_features(spark: SparkSession, data_dir: str, output_dir: s
     """
     outputs = Outputs.at(spark, output_dir, "prepare_telemetry_features")
     engineered, dictionary = features.engineer_features(clean(_telemetry(spark, data_dir)).rows())
-    table = materialize(splitting.random_split(materialize(engineered)))
+    table = splitting.random_split(materialize_table(engineered))
 
     def write_splits(target: str, column: str) -> None:
         if column in table.columns:
@@ -107,7 +107,7 @@ def preprocess_telemetry(
     rows = dedupe(require_columns(_telemetry(spark, data_dir), set_apart)).drop("copies")
     if time_column := features.time_column(rows):
         rows = features.time_features(rows, time_column)
-    rows = materialize(rows)
+    rows = materialize_table(rows)
 
     categorical = text_columns(rows, without=["vm_id"])
     cleaner = fit_cleaner(rows, numeric_columns(rows), categorical)
@@ -137,7 +137,7 @@ def label_encode_categories(spark: SparkSession, data_dir: str, output_dir: str
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split readings 70/15/15 at random and scale the features by the training rows. Writes the ``scaling``."""
     columns = (*REGRESSION_FEATURES, REGRESSION_TARGET)
-    split = materialize(splitting.random_split(drop_incomplete(_telemetry(spark, data_dir), columns)))
+    split = splitting.random_split(drop_incomplete(_telemetry(spark, data_dir), columns))
     scaled, scaler = splitting.scale_by_training(split, REGRESSION_FEATURES)
     Outputs.at(spark, output_dir, "three_way_split").write({"scaling": scaler.table(spark)})
     return scaled.select(KEY, "split_name", *columns)

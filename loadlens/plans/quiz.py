@@ -6,8 +6,7 @@ from loadlens.functions.strings import title_case
 from loadlens.operators import grading
 from loadlens.operators.grading import SITTING, AnswerKey
 from loadlens.runtime import materialize, spread
-from loadlens.sources import files
-from loadlens.sources.outputs import CSV_OPTIONS, Outputs, write_csv
+from loadlens.sources.outputs import Outputs, append_new_rows
 from loadlens.sources.tables import read_table
 
 
@@ -16,18 +15,6 @@ def _checked_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, A
     return grading.check_responses(spread(read_table(spark, data_dir, "quiz_responses")), key), key
 
 
-def _append_new_sittings(sheet: DataFrame, path: str) -> DataFrame:
-    """Append the sittings that the master file lacks, and return all that it then holds."""
-    spark = sheet.sparkSession
-
-    def master() -> DataFrame:
-        return spark.read.schema(sheet.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
-
-    new = sheet.join(master(), list(SITTING), "left_anti") if files.exists(spark, path) else sheet
-    write_csv(new, path, mode="append")
-    return master()
-
-
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise what students typed and say why each invalid entry is invalid."""
     checked, _ = _checked_responses(spark, data_dir)
@@ -51,7 +38,7 @@ def grade_quiz_sittings(spark: SparkSession, data_dir: str, output_dir: str | No
     checked, key = _checked_responses(spark, data_dir)
     sittings = materialize(grading.gather_sittings(checked, key))
     graded = grading.grade_sittings(sittings, key)
-    master = _append_new_sittings(grading.result_sheet(graded, key), outputs.path("master.csv"))
+    master = append_new_rows(grading.result_sheet(graded, key), outputs.path("master.csv"), SITTING)
     outputs.write(
         {
             "students": grading.latest_per_student(master),

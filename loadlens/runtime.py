@@ -62,6 +62,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: for wide tables of which later scans need only some columns."""
+    path = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def package_archive() -> bytes:
     """This package's code as a zip file that Python can import from."""
     content = io.BytesIO()

@@ -1,6 +1,6 @@
 """The folder that a job writes its named results to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     flat.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def append_new_rows(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append to a CSV table the rows whose key it lacks, and return all that it then holds."""
+    reader = df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS, multiLine=True)
+    new = df.join(reader.csv(path), list(key), "left_anti") if files.exists(df.sparkSession, path) else df
+    write_csv(new.select(*map(quote, df.columns)), path, mode="append")
+    return reader.csv(path)
+
+
 def rounded(df: DataFrame, decimals: int, **exceptions: int) -> DataFrame:
     """Round every double column for display, the named ones to their own number of decimals."""
     doubles = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]

@@ -68,6 +68,13 @@ def test_trees_too_large_to_hold_at_once_are_grown_in_turns(spark, rows, monkeyp
         trees.fit_forest(examples)
 
 
+def test_a_trees_rules_select_the_rows_of_its_leaves(spark, rows):
+    rules = list(trees.fit_tree(Examples.of(spark.createDataFrame(rows), FEATURES, "y"), depths=[2]).rules(FEATURES))
+    leaves = [rows.query(condition.replace("AND", "and")).y for condition, _ in rules]
+    assert len(rules) == 4 and sum(map(len, leaves)) == len(rows)
+    assert_close([leaf.mean() for leaf in leaves], [value[0] for _, value in rules])
+
+
 def test_a_stump_finds_the_step(spark, rows):
     examples = Examples.of(spark.createDataFrame(rows.assign(y=rows.b > 0.5)), FEATURES, "y", classify=True)
     for learner in (partial(trees.fit_tree, depths=[1], entropy=True), partial(fit_adaboost, stumps=1)):
