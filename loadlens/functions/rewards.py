@@ -9,6 +9,7 @@ from loadlens.columns import STATE_MEASURES
 from loadlens.functions.numeric import is_finite
 from loadlens.functions.sql import array, case, number
 
+# The actions by number, the length of an episode, the edges of the state bins and the time that breaches the SLA.
 ACTIONS = ("scale_down", "hold", "scale_up", "migrate")
 EPISODE_STEPS = 200
 STATE_EDGES = (0.2, 0.4, 0.6, 0.8)

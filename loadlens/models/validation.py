@@ -129,13 +129,14 @@ def learning_curves(
 
     available = [rows - (fold_rows[0] if equal_sizes else own) for own in fold_rows]
     sizes = [[max(int(share * others), 1) for others in available] for share in shares]
-    fits = [
-        Fit(f"fold_no != {no} AND position - in_fold_{no}_running < {size}", f"fold_no = {no}")
-        for of_step in sizes
-        for no, size in enumerate(of_step)
-    ]
-    placed = in_order(flagged, [KEY], sums=flags).where(str(rows >= folds))
-    scores = fit_scores(Examples.of(placed, features, label, fits, classify), roster)
+    # Fits go step by step and fold by fold. A row's rank among the other folds decides whether it trains.
+    ranks = array(f"position - {flag}_running" for flag in flags)
+    placed = in_order(flagged, [KEY], sums=flags).where(str(rows >= folds)).selectExpr("*", f"{ranks} AS ranks")
+    limits = array(f"{size}L" for of_step in sizes for size in of_step)
+    use = f"if(fold_no = fit_no % {folds}, {VALIDATION}, int(ranks[fit_no % {folds}] < size))"
+    uses = f"transform({limits}, (size, fit_no) -> {use})"
+    examples = Examples.with_uses(placed, features, label, uses, [True] * (folds * len(shares)), classify)
+    scores = fit_scores(examples, roster)
     train_rows = array(f"{of_step[0]}L" for of_step in sizes)
     return _over_folds(scores, metric, f"fit_no div {folds}").selectExpr("*", f"{train_rows}[step_no] AS train_rows")
 

@@ -13,28 +13,42 @@ from loadlens.operators.ordering import cumulative_sum, in_order, rolling_means,
 from loadlens.runtime import materialize
 
 STEP = ("run_id", "episode_no", "step_no")
+
+# Episodes that a moving mean spans for rewards and for other metrics, and that count as recent in a report.
 REWARD_WINDOW = 30
 METRIC_WINDOW = 20
 RECENT_EPISODES = 100
 
 
-def is_whole_state(state: str) -> str:
+def _is_whole_state(state: str) -> str:
     """True for a logged state with a finite value for every state measure."""
     return is_finite_vector(state, len(STATE_MEASURES))
 
 
-def usable_training_steps(steps: DataFrame) -> DataFrame:
+def _usable_training_steps(steps: DataFrame) -> DataFrame:
     """Training steps with two whole states, a known action and a finite reward. Repeats are still in."""
     return steps.where(
         f"phase = 'train' AND action_no BETWEEN 0 AND {len(ACTIONS) - 1} AND {is_finite('reward')}"
-        f" AND {is_whole_state('this_state')} AND {is_whole_state('next_state')}"
+        f" AND {_is_whole_state('this_state')} AND {_is_whole_state('next_state')}"
     )
 
 
 def discrete_training_steps(steps: DataFrame) -> DataFrame:
     """Each usable training step once, with ``state_id`` and ``next_state_id`` in place of its states."""
     states = (f"{logged_state_id('this_state')} AS state_id", f"{logged_state_id('next_state')} AS next_state_id")
-    return usable_training_steps(steps).selectExpr(*STEP, *states, "action_no", "reward", "done").distinct()
+    return _usable_training_steps(steps).selectExpr(*STEP, *states, "action_no", "reward", "done").distinct()
+
+
+def continuous_training_steps(steps: DataFrame) -> DataFrame:
+    """Each usable training step once, with a ``row_id`` and ``rewards`` that are NaN for the actions not taken."""
+    rewards = array(f"if(action_no = {no}, reward, double('NaN'))" for no in range(len(ACTIONS)))
+    row_id = f"xxhash64({', '.join(STEP)})"
+    return _usable_training_steps(steps).distinct().selectExpr("*", f"{row_id} AS row_id", f"{rewards} AS rewards")
+
+
+def evaluation_states(steps: DataFrame) -> DataFrame:
+    """``this_state`` of each evaluation step that has a whole one."""
+    return steps.where(f"phase = 'eval' AND {_is_whole_state('this_state')}").select(*STEP, "this_state").distinct()
 
 
 def evaluation_steps(steps: DataFrame) -> DataFrame:
@@ -102,7 +116,7 @@ def smoothed_curves(logs: DataFrame) -> DataFrame:
 def states_visited(steps: DataFrame) -> DataFrame:
     """Per training episode: its distinct states, those new to its run, and the run's total so far."""
     visits = (
-        steps.where(f"phase = 'train' AND {is_whole_state('this_state')}")
+        steps.where(f"phase = 'train' AND {_is_whole_state('this_state')}")
         .selectExpr("run_id", "episode_no", f"{logged_state_id('this_state')} AS state_id")
         .distinct()
     )

@@ -58,10 +58,8 @@ def connected_components(edges: DataFrame, groups: int = 1, level: int = 0) -> D
         ends = contracted.withColumnRenamed(end, "node")
         joined = join_group_facts(ends, picks, ["group_no", "node"], size="degree", spread_by=far_end)
         contracted = joined.selectExpr("group_no", f"picked AS {end}", far_end).distinct()
-    undirected = contracted.selectExpr(
-        "group_no", "least(one, other) AS one", "greatest(one, other) AS other"
-    ).distinct()
-    merged = connected_components(undirected, groups, level + 1)
+    undirected = contracted.selectExpr("group_no", "least(one, other) AS one", "greatest(one, other) AS other")
+    merged = connected_components(undirected.distinct(), groups, level + 1)
     return _relabel(picks, "picked", merged, spread_by="node").selectExpr("group_no", "node", "picked AS component")
 
 

@@ -52,7 +52,7 @@ def _with_range(df: DataFrame, group: str, key: str) -> DataFrame:
     return placed.select("*", located).drop("_place", "_at")
 
 
-def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carried: str) -> DataFrame:
+def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """For each part of a cut group: the sums before it, the group's totals, and the row that follows it."""
     parts = "PARTITION BY _group ORDER BY _part"
     earlier = f"OVER ({parts} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -61,7 +61,7 @@ def _links(placed: DataFrame, group: str, key: str, amounts: Sequence[str], carr
     links = [f"sum(sum{no}) {earlier} AS _before{no}" for no in range(len(amounts))]
     links += [f"sum(sum{no}) {whole} AS _total{no}" for no in range(len(amounts))]
     if carried:
-        figures.append(f"min_by({carried}, {key}) AS opening")
+        figures.append(_struct([f"min_by({column}, {key})" for column in carried]) + " AS opening")
         links.append(f"coalesce(lead(opening) OVER ({parts}), first(opening) {whole}) AS _after")
     totals = placed.where("_is_cut").groupBy(F.expr(f"{group} AS _group"), F.expr("_range AS _part"))
     return totals.agg(*map(F.expr, figures)).selectExpr("_group", "_part", *links)
@@ -78,11 +78,12 @@ def in_order(
 
     Adds ``position`` (from 0) and ``group_rows``; for each column in ``sums``, ``<name>_running``
     (through this row) and ``<name>_total``; and for each column in ``following``, ``next_<name>`` from the
-    next row, the last row wrapping around to the first. ``order`` must be unique within a group. The input
-    is scanned several times, so materialize it first if it is costly.
+    next row, the last row wrapping around to the first. ``order`` must be unique within a group and not
+    null. The input is scanned several times, so materialize it first if it is costly.
     """
-    group, key = _struct([quote(name) for name in by]), _struct(order)
-    carried = _struct([quote(name) for name in following]) if following else ""
+    group = _struct([quote(name) for name in by])
+    key = order[0] if len(order) == 1 else _struct(order)
+    carried = [quote(name) for name in following]
     placed = _with_range(df, group, key)
     links = _links(placed, group, key, ["1L", *map(quote, sums)], carried)
 
@@ -96,8 +97,8 @@ def in_order(
     for no, name in enumerate(sums, start=1):
         added[f"{name}_running"] = f"nvl(_before{no}, 0) + coalesce(sum({quote(name)}) {so_far}, 0)"
         added[f"{name}_total"] = f"coalesce(_total{no}, sum({quote(name)}) {whole})"
-    for no, name in enumerate(following):
-        added[f"next_{name}"] = f"coalesce(lead({carried}) OVER ({within}), _after, first({carried}) {whole}).c{no}"
+    next_row = f"coalesce(lead({_struct(carried)}) OVER ({within}), _after, first({_struct(carried)}) {whole})"
+    added.update({f"next_{name}": f"{next_row}.c{no}" for no, name in enumerate(following)})
     linked = placed.join(F.broadcast(links), F.expr(f"{group} = _group AND _range = _part"), "left")
     return linked.selectExpr(*map(quote, df.columns), *(f"{value} AS {quote(name)}" for name, value in added.items()))
 

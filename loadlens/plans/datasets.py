@@ -79,9 +79,8 @@ def status_set(spark: SparkSession, data_dir: str, split: Fit = FIFTH_HELD_OUT)
 
 def workload_class_set(spark: SparkSession, data_dir: str, split: Fit = FIFTH_HELD_OUT) -> LabelledSet:
     """A sample's workload class against its load."""
-    return LabelledSet.of(
-        read_table(spark, data_dir, "workload_samples"), CLASSIFICATION_FEATURES, "workload_class", split
-    )
+    samples = read_table(spark, data_dir, "workload_samples")
+    return LabelledSet.of(samples, CLASSIFICATION_FEATURES, "workload_class", split)
 
 
 @dataclass(frozen=True)
@@ -96,14 +95,10 @@ class PointSet:
         cls, df: DataFrame, columns: Sequence[str], key: str = KEY, fit_scaler: Callable = fit_standard_scaler
     ) -> "PointSet":
         """The rows of a table whose ``columns`` are all finite."""
-        complete = drop_incomplete(require_columns(df, columns), columns, [key]).selectExpr(
-            "*", f"{vector(columns)} AS raw"
-        )
+        complete = drop_incomplete(require_columns(df, columns), columns, [key])
         scaler = fit_scaler(complete, columns)
-        return cls(
-            scaler.transform(complete).selectExpr(f"{quote(key)} AS row_id", f"{vector(columns)} AS features", "raw"),
-            scaler,
-        )
+        scaled = scaler.transform(complete.selectExpr("*", f"{vector(columns)} AS raw"))
+        return cls(scaled.selectExpr(f"{quote(key)} AS row_id", f"{vector(columns)} AS features", "raw"), scaler)
 
     @property
     def width(self) -> int:

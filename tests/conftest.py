@@ -19,8 +19,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that, like a cluster, runs a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
