@@ -135,6 +135,16 @@ def neighbours(a, b, k):
     return np.array(by_rows(a, b, lambda d: map(nearest, d)))
 
 
+def at_perplexity(squared, perplexity):
+    """Each row's neighbour probabilities, by bisection on their sharpness."""
+    excess, log_sharpness = squared - squared.min(axis=1, keepdims=True), np.zeros((len(squared), 1))
+    for stride in 20 / 2.0 ** np.arange(50):
+        shares = softmax(-np.exp(log_sharpness) * excess)
+        entropy = -(shares * np.log(shares + 1e-300)).sum(axis=1, keepdims=True)
+        log_sharpness += np.where(entropy > np.log(perplexity), stride, -stride)
+    return shares
+
+
 def dbscan(x, radius, least):
     """Cluster numbers and core flags."""
     near = by_rows(x, x, lambda d: map(np.flatnonzero, d <= radius))
