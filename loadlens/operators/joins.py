@@ -25,23 +25,27 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df if local is None else local
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, on: Sequence[str], size: str, spread_by: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], size: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Shuffle join that splits each hot group over as many tasks as its size calls for."""
     salts = f"int(ceil({size} / {HOT_GROUP_ROWS}))"
     hot = broadcast_if_small(facts.where(f"{size} > {HOT_GROUP_ROWS}").selectExpr(*on, f"{salts} AS _salts"))
     left = rows.join(hot, list(on), "left").selectExpr("*", f"pmod(hash({spread_by}), nvl(_salts, 1)) AS _salt")
     right = facts.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return left.join(right, [*on, "_salt"]).drop("_salt", "_salts")
+    return left.join(right, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
-def join_group_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], size: str, spread_by: str) -> DataFrame:
-    """Inner join of rows to one row of facts per group: broadcast if the facts are few, else salted.
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], size: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of rows to one row of facts per group: broadcast if the facts are few, else salted.
 
     ``size`` names the fact that counts a group's rows, and ``spread_by`` is an expression that varies
     between the rows of a group. Many facts are read more than once, so materialize them if they are costly.
     """
     local = _local_copy(facts)
-    return join_salted(rows, facts, on, size, spread_by) if local is None else rows.join(local, list(on))
+    return join_salted(rows, facts, on, size, spread_by, how) if local is None else rows.join(local, list(on), how)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

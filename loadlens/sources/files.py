@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
