@@ -1,6 +1,8 @@
 """Running NumPy code on the Arrow batches that Spark hands to a task."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,24 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return column
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt a worker's loaded modules from the full garbage collection that Spark runs after every task.
+
+    Walking them takes longer than a short task itself.
+    """
+    gc.freeze()
+
+
 def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package. They never see an empty batch."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: iter(work(batch for batch in batches if batch.num_rows)), schema)
+
+    def run(batches: Batches) -> Batches:
+        _settle_worker()
+        yield from work(batch for batch in batches if batch.num_rows)
+
+    return df.mapInArrow(run, schema)
 
 
 def map_tasks(
@@ -42,6 +58,7 @@ def map_tasks(
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         yield from work(pa.Table.from_batches(list(batches)))
 
     return df.repartitionById(max(partitions, 1), "task_no").groupBy("task_no").applyInArrow(run, schema)
