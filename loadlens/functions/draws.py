@@ -9,7 +9,9 @@ import math
 from loadlens.functions.sql import case, number, text
 
 SEED = 42
-_LARGEST_POISSON_DRAW = 18
+
+# The chance that a Poisson draw with mean 1 is at most 0, 1, 2 and so on.
+POISSON_BOUNDS = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
 
 def random_key(purpose: str, *keys: str, seed: int = SEED) -> str:
@@ -29,6 +31,5 @@ def uniform_choice(choices: int, purpose: str, *keys: str, seed: int = SEED) ->
 
 def poisson_from_uniform(draw: str) -> str:
     """Turn a uniform draw into a Poisson draw with mean 1: a row's count in one bootstrap resample."""
-    masses = (math.exp(-1) / math.factorial(count) for count in range(_LARGEST_POISSON_DRAW))
-    bounds = enumerate(itertools.accumulate(masses))
-    return case(((f"{draw} < {number(bound)}", count) for count, bound in bounds), _LARGEST_POISSON_DRAW)
+    branches = ((f"{draw} < {number(bound)}", count) for count, bound in enumerate(POISSON_BOUNDS))
+    return case(branches, len(POISSON_BOUNDS))

@@ -74,13 +74,14 @@ def in_slices(summarise: Summarise) -> Summarise:
     return summarise_parts
 
 
-def _block_count(rows: int) -> int:
+def _block_count(rows: int, full_rows: int) -> int:
     """Depends on the row count alone, so that a fit does not change with the size of the cluster."""
-    full_waves = math.ceil(rows / (_FULL_BLOCK_ROWS * _BLOCKS_PER_WAVE))
+    full_waves = math.ceil(rows / (full_rows * _BLOCKS_PER_WAVE))
     return max(min(math.ceil(rows / _SMALL_BLOCK_ROWS), full_waves * _BLOCKS_PER_WAVE), 2)
 
 
-def _as_block(number: int, rows: pa.Table | pa.RecordBatch) -> Block:
+def as_block(number: int, rows: pa.Table | pa.RecordBatch) -> Block:
+    """Rows of ``row_id``, ``features`` and optionally ``label`` and ``uses`` as matrices."""
     return Block(
         number,
         rows["row_id"].to_numpy(),
@@ -91,7 +92,7 @@ def _as_block(number: int, rows: pa.Table | pa.RecordBatch) -> Block:
 
 
 def _pack(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    block = _as_block(table["task_no"][0].as_py(), table.sort_by("row_id"))
+    block = as_block(table["task_no"][0].as_py(), table.sort_by("row_id"))
     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
@@ -133,7 +134,7 @@ def _reduce(
 def reduce_rows(df: DataFrame, summarise: Summarise, merge: Merge = add) -> Any:
     """A single pass over at least one row, taking each batch as a block. Nothing is shuffled or stored."""
     return _reduce(
-        df, df.rdd.getNumPartitions(), lambda batches: starmap(_as_block, enumerate(batches)), summarise, merge
+        df, df.rdd.getNumPartitions(), lambda batches: starmap(as_block, enumerate(batches)), summarise, merge
     )
 
 
@@ -146,10 +147,13 @@ class Blocks:
     rows: int
 
     @classmethod
-    def pack(cls, df: DataFrame, rows: int | None = None) -> "Blocks":
-        """Pack rows of a unique ``row_id``, ``features`` and optionally ``label`` and ``uses``."""
+    def pack(cls, df: DataFrame, rows: int | None = None, full_rows: int | None = None) -> "Blocks":
+        """Pack rows of a unique ``row_id``, ``features`` and optionally ``label`` and ``uses``.
+
+        ``full_rows`` replaces the usual size at which blocks stop growing and become more instead.
+        """
         rows = df.count() if rows is None else rows
-        count = _block_count(rows)
+        count = _block_count(rows, full_rows or _FULL_BLOCK_ROWS)
         partitions = min(count, max(parallelism(df), math.ceil(count / _BLOCKS_PER_PARTITION)))
         dealt = df.selectExpr("*", f"{uniform_choice(count, 'block', 'row_id')} AS task_no")
         return cls(materialize(map_tasks(dealt, partitions, _pack, "block binary")), partitions, rows)
@@ -160,13 +164,22 @@ class Blocks:
             self.packed, lambda batches: (made for block in _unpack(batches) for made in work(block)), schema
         )
 
-    def with_features(self, convert: Callable[[np.ndarray], np.ndarray]) -> "Blocks":
-        """Store the blocks again with converted features, so that later passes need not convert them."""
+    def flat_map_joined(self, work: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """As :meth:`flat_map` for labelled blocks, but with the few blocks of each partition joined into one."""
+
+        def joined(batches: Batches) -> Iterator[pa.RecordBatch]:
+            if columns := list(zip(*_unpack(batches))):
+                yield from work(Block(columns[0][0], *map(np.concatenate, columns[1:])))
+
+        return map_partitions(self.packed, joined, schema)
+
+    def converted(self, convert: Callable[[Any], Any]) -> "Blocks":
+        """Store what ``convert`` makes of each block. Later passes get that in the block's place."""
 
-        def converted(block: Block) -> list[pa.RecordBatch]:
-            return [pa.record_batch({"block": [pickle.dumps(block._replace(x=convert(block.x)))]})]
+        def stored(block: Any) -> list[pa.RecordBatch]:
+            return [pa.record_batch({"block": [pickle.dumps(convert(block))]})]
 
-        return replace(self, packed=materialize(self.flat_map(converted, "block binary")))
+        return replace(self, packed=materialize(self.flat_map(stored, "block binary")))
 
     def reduce(self, summarise: Summarise, merge: Merge = add) -> Any:
         """One pass: summarise every block and merge the summaries."""
