@@ -50,6 +50,12 @@ def sum_over(template: str, size: int) -> str:
     return "(" + " + ".join(template.replace("{i}", str(i)) for i in range(size)) + ")"
 
 
+def balanced_sum(terms: Sequence[str]) -> str:
+    """The sum of many expressions, bracketed so that it is only logarithmically deep."""
+    half = len(terms) // 2
+    return f"({balanced_sum(terms[:half])} + {balanced_sum(terms[half:])})" if half else terms[0]
+
+
 def unpivot(rows: Sequence[Sequence[str]], *names: str) -> str:
     """A generator that turns one row into several, each given as expressions for the named columns."""
     values = ", ".join(value for row in rows for value in row)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from loadlens.functions.sql import quote
+from loadlens.functions.sql import balanced_sum, number, quote
 from loadlens.operators.batches import squared_distances
 from loadlens.operators.blocks import Blocks
 from loadlens.operators.summary import summarise
@@ -30,6 +30,11 @@ class Monomials:
         powers = (Counter(term).items() for term in self.terms(len(features)))
         return ["*".join(features[i] + (f"^{power}" if power > 1 else "") for i, power in term) for term in powers]
 
+    def weighted_sum(self, features: Sequence[str], coefficients: np.ndarray) -> str:
+        """Expression for the first coefficient plus the others times the products."""
+        factors = [[], *([quote(features[i]) for i in term] for term in self.terms(len(features)))]
+        return balanced_sum([" * ".join([number(weight), *own]) for weight, own in zip(coefficients, factors)])
+
     def __call__(self, x: np.ndarray) -> np.ndarray:
         columns, products = np.ascontiguousarray(x.T), {(): 1.0}
         for term in self.terms(x.shape[1]):

@@ -10,7 +10,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadlens.functions.sql import array
 from loadlens.models.examples import Examples, Model
 from loadlens.models.expansions import Monomials, with_intercept
 from loadlens.operators.batches import row_slices
@@ -156,6 +159,13 @@ class LinearModel(Model):
     def outputs(self, prepared: np.ndarray, fit_no: int) -> np.ndarray:
         return (self.coefficients[fit_no] @ prepared.T)[:, :, None]
 
+    def score(self, df: DataFrame, features: Sequence[str], name: str, fit_no: int = 0) -> DataFrame:
+        """Polynomials are scored by expressions, without Python."""
+        if not isinstance(self.expand, Monomials):
+            return super().score(df, features, name, fit_no)
+        settings = (array([self.expand.weighted_sum(features, own)]) for own in self.coefficients[fit_no])
+        return df.withColumn(name, F.expr(array(settings)))
+
 
 def fit_linear(
     examples: Examples, solvers: Sequence[Callable[[LeastSquares], np.ndarray]] = (LeastSquares.ordinary,)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 
@@ -7,20 +8,23 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Row
 
-from loadlens.models import action_values, rule_tree, trees, validation
+from loadlens.models import action_values, boosting, rule_tree, support_vectors, trees, validation
 from loadlens.models.boosting import fit_adaboost, fit_boosting
 from loadlens.models.descent import Architecture, Layer, row_losses
 from loadlens.models.examples import Examples, Fit
+from loadlens.models.forests import DeepForest, ForestModel, fit_forest
 from loadlens.models.gaussian import fit_gaussian
-from loadlens.models.linear import fit_linear
+from loadlens.models.linear import fit_linear, fit_polynomial
 from loadlens.models.logistic import fit_logistic
 from loadlens.models.mllib import fit_mllib
 from loadlens.models.nearest import fit_nearest
 from loadlens.models.networks import ACTIVATIONS, Network, layer_outputs
 from loadlens.models.neural import Recipe, train_networks
+from loadlens.models.splits import Binning
 from loadlens.models.support_vectors import fit_svm, fit_svr
 from loadlens.operators import blocks
 from loadlens.operators.blocks import Blocks
+from loadlens.plans.learning_theory import MODEL_FAMILIES
 from tests import plain
 from tests.support import assert_close, assert_same_rows, points_frame
 
@@ -38,6 +42,11 @@ def outputs(model, rows):
     return model.outputs(model.prepare(rows[FEATURES].to_numpy()), 0)
 
 
+def scores(model, spark, rows):
+    scored = model.score(spark.createDataFrame(rows), FEATURES, "outputs").toArrow().sort_by("row_id")
+    return np.array(scored["outputs"].to_pylist()).swapaxes(0, 1)
+
+
 def test_summaries_merge_up_a_tree(spark, rows, monkeypatch):
     monkeypatch.setattr(blocks, "_SMALL_BLOCK_ROWS", 20)
     monkeypatch.setattr(blocks, "_FULL_BLOCK_ROWS", 40)
@@ -52,7 +61,7 @@ def test_summaries_merge_up_a_tree(spark, rows, monkeypatch):
 def test_splitting_on_the_cluster_and_in_tasks_give_the_same_forest(spark, rows, monkeypatch, classify):
     labelled = rows.assign(y=np.sign(rows.y.round())) if classify else rows
     examples = Examples.of(spark.createDataFrame(labelled), FEATURES, "y", classify=classify)
-    grow = partial(trees.fit_forest, examples, sizes=[3], depth=4, tried=2)
+    grow = partial(fit_forest, examples, sizes=[3], depth=4, tried=2)
     in_tasks = outputs(grow(), rows)
     monkeypatch.setattr(trees, "SUBTREE_ROWS", 150)
     assert_close(outputs(grow(), rows), in_tasks)
@@ -65,7 +74,35 @@ def test_trees_too_large_to_hold_at_once_are_grown_in_turns(spark, rows, monkeyp
     found = trees.fit_tree(examples, depths=[3]).predict(examples).groupBy("fit_no", "predicted").count()
     assert sorted(map(tuple, found.collect())) == [(no, no, 800) for no in range(3)]
     with pytest.raises(ValueError, match="too large"):
-        trees.fit_forest(examples)
+        trees.fit_tree(examples)
+    found = fit_forest(examples, sizes=[4], depth=3).predict(examples).groupBy("fit_no", "predicted").count()
+    assert sorted(map(tuple, found.collect())) == [(no, no, 800) for no in range(3)]
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_a_forest_too_large_to_gather_scores_the_same(spark, rows, monkeypatch, classify):
+    heaped = pd.concat([rows[:800], rows[800:].assign(a=9.0, b=9.0, c=9.0, y=3.0)])
+    labelled = heaped.assign(y=np.sign(heaped.y.round())) if classify else heaped
+    examples = Examples.of(spark.createDataFrame(labelled), FEATURES, "y", classify=classify)
+    grow = partial(fit_forest, examples, sizes=[3, 20], depth=5, tried=2)
+    gathered = grow()
+    monkeypatch.setattr(trees, "MAX_NODES", 0)
+    in_groups = grow()
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", 300)
+    assert isinstance(gathered, ForestModel) and isinstance(in_groups, DeepForest)
+    for forest in (in_groups, grow()):
+        assert_close(scores(forest, spark, labelled), outputs(gathered, labelled))
+
+
+def test_forest_trees_grow_until_their_leaves_are_pure(spark):
+    # Each target is far above all lower ones together, so a split takes off only a row or two.
+    steep = pd.DataFrame({"row_id": range(100), "a": np.arange(100.0), "b": 0.0, "c": 0.0, "y": 1.0})
+    steep["y"] = 8.0**steep.a
+    examples = Examples.of(spark.createDataFrame(steep), FEATURES, "y")
+    drawn = trees.resample_counts(steep.row_id.to_numpy(), 0) > 0
+    deep, cut = (scores(fit_forest(examples, sizes=[1], depth=depth), spark, steep).ravel() for depth in (None, 12))
+    assert_close(deep[drawn], steep.y[drawn])
+    assert len(set(cut)) < 30 < 50 < len(set(deep))
 
 
 def test_a_trees_rules_select_the_rows_of_its_leaves(spark, rows):
@@ -81,21 +118,54 @@ def test_a_stump_finds_the_step(spark, rows):
         assert np.mean(outputs(learner(examples), rows)[0].argmax(axis=1) == (rows.b > 0.5)) > 0.99
 
 
-def test_boosting_in_stages_is_about_as_good_as_tree_by_tree(spark, rows):
-    examples = Examples.of(spark.createDataFrame(rows), FEATURES, "y")
-    single, staged = (outputs(fit_boosting(examples, iterations=8, stage_size=size), rows).ravel() for size in (1, 8))
-    assert np.mean((staged - rows.y) ** 2) < 1.15 * np.mean((single - rows.y) ** 2) < rows.y.var()
+@pytest.mark.parametrize(
+    ("classify", "block_rows", "in_tasks"),
+    [(False, 600, False), (False, 150, False), (False, 300, True), (True, 600, False), (True, 300, True)],
+)
+def test_boosting_equals_a_plain_booster_whatever_the_blocks(spark, rows, monkeypatch, classify, block_rows, in_tasks):
+    x, y = rows[FEATURES].to_numpy(), np.digitize(rows.y, [-0.5, 0.5]) if classify else rows.y.to_numpy()
+    binning = Binning(np.quantile(x, np.arange(1, 256) / 256, axis=0).T)
+    monkeypatch.setattr(Binning, "fit", lambda _: binning)
+    monkeypatch.setattr(blocks, "_SMALL_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", len(rows) * in_tasks)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_STORE", 2)
+    model = fit_boosting(Examples.of(spark.createDataFrame(rows.assign(y=y)), FEATURES, "y", classify=classify), 5)
+    assert_close(outputs(model, rows)[0], plain.boosted(binning(x), y, 5, classify))
 
 
 def test_held_out_rows_never_influence_a_fit(spark, rows):
-    roster = {"forest": partial(trees.fit_forest, sizes=[2]), "svr": partial(fit_svr, kernel="rbf", landmarks=16)}
+    roster = {"forest": partial(fit_forest, sizes=[2]), "svr": partial(fit_svr, kernel="rbf", landmarks=16)}
     changed = pd.concat([rows[:900], rows[900:1000].assign(a=99.0, y=-99.0)])
     split = [Fit(train="row_id < 900", test="row_id >= 900")]
     before, after = (
         validation.fit_all(Examples.of(spark.createDataFrame(t), FEATURES, "y", split), roster) for t in (rows, changed)
     )
     for first, second in zip(before, after):
-        assert (outputs(first, rows) == outputs(second, rows)).all()
+        assert (scores(first, spark, rows) == scores(second, spark, rows)).all()
+
+
+def test_a_point_of_a_curve_equals_the_fit_on_its_own(spark, rows):
+    table = spark.createDataFrame(rows[:600].assign(is_high=rows.y > 0))
+    examples = Examples.of(table, FEATURES, "y")
+    swept, alone = (outputs(fit_svr(examples, "rbf", costs), rows)[-1] for costs in ([0.1, 1.0], [1.0]))
+    assert_close(swept, alone)
+    in_curves = MODEL_FAMILIES["svm_rbf"](Examples.of(table, FEATURES, "is_high", classify=True))
+    assert len(in_curves.inputs.expand.landmarks) == support_vectors.LANDMARKS
+
+
+def test_support_vector_fits_that_do_not_converge_raise(spark, rows, monkeypatch):
+    monkeypatch.setattr(support_vectors, "_MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_svr(Examples.of(spark.createDataFrame(rows), FEATURES, "y"))
+
+
+@pytest.mark.parametrize(("learner", "label"), [(fit_polynomial, "y"), (partial(fit_logistic, degree=2), "band")])
+def test_linear_models_are_scored_without_python(spark, rows, capsys, learner, label):
+    table = spark.createDataFrame(rows.assign(band=np.sign(rows.y.round())))
+    model = learner(Examples.of(table, FEATURES, label, classify=label == "band"))
+    assert_close(scores(model, spark, rows), outputs(model, rows))
+    model.score(table.repartition(2), FEATURES, "outputs").explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_dependent_features_get_the_shortest_weights(spark, rows):
@@ -196,6 +266,29 @@ def test_averaged_networks_learn_exclusive_or_under_a_schedule(spark, rows):
     assert np.mean(plain.forward(layers, rows[["a", "b"]].to_numpy())[-1].argmax(axis=1) == labelled.y) > 0.95
 
 
+def test_each_logged_epoch_is_the_network_that_training_went_on_from(spark, rows):
+    packed = Examples.of(spark.createDataFrame(rows), FEATURES, "y").blocks
+    # No epoch after the first can gain that much, so the rate halves after every second one.
+    recipe = Recipe([Layer(8), Layer(1, "linear")], "squared_error", rate=0.01, epochs=6, plateau=2, least_gain=9.0)
+    trained = train_networks(packed, 3, {str(epochs): replace(recipe, epochs=epochs) for epochs in (2, 4, 6)})
+    assert [epoch.rate for epoch in trained["6"].history] == [0.01, 0.01, 0.01, 0.005, 0.005, 0.0025]
+    for layers, history in trained.values():
+        assert history == trained["6"].history[: len(history)]
+        errors = plain.forward(layers, rows[FEATURES].to_numpy())[-1][:, 0] - rows.y
+        assert_close(history[-1].train_loss, np.mean(errors**2), rtol=1e-4)
+
+
+def test_more_blocks_cost_a_network_little(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows.assign(y=rows.a**2 + rows.b**2 + rows.c / 2 > 1.4))
+    recipe, finals = Recipe([Layer(16), Layer(1, "sigmoid")], rate=0.02, epochs=25), []
+    for block_rows in (600, 150):
+        monkeypatch.setattr(blocks, "_SMALL_BLOCK_ROWS", block_rows)
+        packed = Examples.of(table, ["a", "b"], "y", classify=True).blocks
+        finals.append(train_networks(packed, 2, {"ring": recipe})["ring"].history[-1])
+    two, eight = finals
+    assert abs(eight.train_loss - two.train_loss) < 0.02 and abs(eight.train_accuracy - two.train_accuracy) < 0.015
+
+
 @pytest.mark.parametrize(
     "change", [{"activation": "swish"}, {"weights": [[1.0, 2.0]]}, {"weights": None}, {"biases": [None]}]
 )
