@@ -9,8 +9,9 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
+from loadlens.clustering.kmeans import nearest_centre
 from loadlens.functions.sql import array, number, quote
-from loadlens.operators.batches import nearest, row_slices, squared_distances, with_computed
+from loadlens.operators.batches import row_slices, squared_distances
 from loadlens.operators.blocks import Blocks
 from loadlens.operators.summary import Summary, summarise
 
@@ -75,5 +76,5 @@ def assign_modes(points: DataFrame, modes: np.ndarray, name: str = "cluster_no")
     if not len(modes):
         return points.selectExpr("*", f"-1 AS {quote(name)}", "cast(NULL AS array<double>) AS centre")
     centres = array(array(map(number, mode)) for mode in modes)
-    labelled = with_computed(points, name, lambda x: nearest(x, modes), "features", "int")
+    labelled = points.selectExpr("*", f"{nearest_centre(modes)} AS {quote(name)}")
     return labelled.selectExpr("*", f"{centres}[{quote(name)}] AS centre")
