@@ -16,8 +16,10 @@ LOCAL_EDGES = 1_000_000
 
 
 def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Join pairs of elements, given each element's root. Returns the new roots: each set's lowest element."""
-    roots = roots.copy()
+    """Join pairs of elements, given each element's root. Returns the new roots: each set's lowest element.
+
+    The given array is used up.
+    """
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))

@@ -27,6 +27,7 @@ from loadlens.runtime import parallelism
 
 TASK_ROWS = 1 << 18
 _CELL_ROWS = (512, 1 << 16)
+_CELL_ROWS_PER_ROOT = 16
 _MAX_CELLS = 1 << 17
 _SAMPLES_PER_CELL = 16
 _LEAST_SAMPLES = 4096
@@ -193,12 +194,14 @@ class Tiles:
     def over(cls, points: DataFrame, width: int, groups: int = 1, key: str = "row_id") -> "Tiles":
         """Lay points out. They are scanned several times, so materialize them first if they are costly.
 
-        The column ``key`` must be unique within a group, among the points and among later queries.
+        The column ``key`` must be unique within a group, among the points and among later queries. The layout
+        depends on the points alone, so a search that skips cells gives the same on any cluster.
         """
         rows, records = points.count(), _records(points, key)
-        cell_rows = max(np.clip(rows / (2 * parallelism(points)), *_CELL_ROWS), rows / _MAX_CELLS)
+        cell_rows = max(np.clip(_CELL_ROWS_PER_ROOT * math.sqrt(rows), *_CELL_ROWS), rows / _MAX_CELLS)
         share = min(max(_SAMPLES_PER_CELL / cell_rows, _LEAST_SAMPLES / max(rows, 1)), 1)
-        sample = records.where(f"lot < {number(share * _DRAW_RANGE)}").select("group_no", "features").toArrow()
+        sample = records.where(f"lot < {number(share * _DRAW_RANGE)}").select("group_no", "lot", "features").toArrow()
+        sample = sample.sort_by("lot")
         x = to_matrix(sample["features"]) if sample.num_rows else np.zeros((0, width))
         cuts = _Cuts.from_sample([x[sample["group_no"].to_numpy() == no] for no in range(groups)], share * cell_rows)
         return cls(records, key, rows, _measure(records, cuts, width))

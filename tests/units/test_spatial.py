@@ -2,12 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loadlens.clustering import quality
+from loadlens.clustering import kmeans, quality
 from loadlens.clustering.dbscan import Density, density_clusters
 from loadlens.clustering.kmeans import fit_kmeans
 from loadlens.clustering.ward import fit_ward
 from loadlens.operators import components, neighbours, tiles
 from loadlens.operators.blocks import Blocks
+from loadlens.operators.summary import summarise
 from tests import plain
 from tests.support import assert_close, points_frame
 
@@ -110,6 +111,47 @@ def test_estimated_silhouette_holds_when_a_third_of_the_points_coincide(spark):
     assert_close(estimate, plain.silhouettes(x, labels).mean(), atol=0.005)
 
 
+def test_estimated_silhouette_keeps_its_bound_on_awkward_shapes(spark):
+    rng, labels = np.random.default_rng(4), np.arange(2000) // 1000
+    first, second = np.eye(4)[:2]
+    tight, normal = rng.normal(0, 0.02, (2000, 4)), rng.normal(size=(2000, 4))
+    two_peaks = tight + np.outer(rng.integers(2, size=2000), first) + np.outer(0.7 * labels, second)
+    shapes = {
+        "two peaks": two_peaks,
+        "outliers": two_peaks + 100 * (np.arange(2000) % 100 == 0)[:, None],
+        "far outlier": two_peaks + 1e7 * (np.arange(2000) == 0)[:, None],
+        "elongated": normal * [20, 0.1, 0.1, 0.1] + np.outer(8 * labels, second),
+        "lognormal": np.column_stack([rng.lognormal(0, 2, 2000), normal[:, 1:]]) + np.outer(10 * labels, second),
+    }
+    columns = {"cluster_no": np.tile(labels, len(shapes)), "algorithm_name": np.repeat(list(shapes), 2000)}
+    clusterings = quality.Clusterings(points_frame(spark, np.vstack(list(shapes.values())), **columns), 4)
+    exact = {name: plain.silhouettes(x, labels).mean() for name, x in shapes.items()}
+    for error in (quality.SILHOUETTE_ERROR, 0.001):
+        assert dict(clusterings.silhouettes(error).collect()) == pytest.approx(exact, abs=error)
+
+
+def test_kmeans_returns_the_start_with_the_lowest_inertia_on_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SUMMARY_SIZE", 16)
+    x = np.random.default_rng(5).lognormal(size=(300, 3))
+    blocks, inertias = Blocks.pack(points_frame(spark, x)), []
+    for centres in kmeans.seeded_starts(summarise(blocks, 16), [7], plus_plus=False)[7]:
+        for _ in range(100):
+            labels = plain.distances(x, centres).argmin(axis=1)
+            centres = pd.DataFrame(x).groupby(labels).mean().to_numpy()
+        inertias.append(plain.within_squares(x, labels))
+    assert len(inertias) == 10 and np.ptp(inertias) > 1
+    assert_close(fit_kmeans(blocks, [7], plus_plus=False)[7].inertia, min(inertias))
+
+
+def test_approximate_neighbours_do_not_depend_on_the_cluster_size(spark, monkeypatch):
+    points, found = points_frame(spark, np.random.default_rng(6).normal(size=(5000, 5))), []
+    for cores in (1, 12):
+        monkeypatch.setattr(tiles, "parallelism", lambda _, cores=cores: cores)
+        nearest = neighbours.nearest_neighbours(points.where("row_id < 500"), points, 5, 5, thoroughness=0.2)
+        found.append(sorted(neighbours.neighbour_pairs(nearest).collect()))
+    assert found[0] == found[1]
+
+
 def test_a_heap_of_identical_points_is_shared_among_bounded_tasks(spark, tiny_tasks):
     heap = spark.range(600).selectExpr(
         "0 AS group_no", "0L AS row_id", "id", "array(1D, 1D) AS features", "0D AS value"
