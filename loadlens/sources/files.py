@@ -1,8 +1,10 @@
-"""Small file operations on whichever Hadoop file system a path names, and folder listings."""
+"""Small file operations on whichever Hadoop file system a path names."""
 
 import re
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 from loadlens.functions.sql import text
 
@@ -41,19 +43,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return location.toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+@lru_cache(maxsize=16)
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a :func:`full_uri`, for tasks, which cannot call Hadoop."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def path_below(spark: SparkSession, folder: str) -> str:
     """Expression for the path of a scanned row's file, relative to ``folder``."""
     root = _locate(spark, folder)[1].toUri().getPath().rstrip("/")
     prefix = text(f"^[^/]*(//[^/]*)?{re.escape(root)}/")
     return f"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), {prefix}, '')"
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path and size of every data file at any depth under a folder. No content is read.
-
-    As in any Spark scan, markers, checksums and files of zero bytes are left out.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.selectExpr(
-        f"{path_below(spark, folder)} AS relative_path", "length AS size_bytes", "length / 1024D AS size_kb"
-    )
