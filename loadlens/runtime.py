@@ -20,11 +20,15 @@ from pyspark.sql.types import StructType
 from loadlens.sources import files
 
 # Settings for sessions that run these jobs. No result depends on them. A job runs many distinct plans, which
-# overflow the default cache of generated code, and recording call sites slows building those plans down.
+# overflow the default cache of generated code, and recording call sites slows building those plans down. The state
+# of the live tables grows with their keys, so it belongs on disk.
 SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

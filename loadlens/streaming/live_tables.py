@@ -1,7 +1,7 @@
 """Tables kept up to date from rows that may arrive late, out of order or twice.
 
 No row is too late to count, so these streams have no watermark and their state grows with the keys seen.
-On a cluster, keep that state on disk by setting Spark's RocksDB state store provider.
+The settings in :data:`loadlens.runtime.SESSION_SETTINGS` keep that state on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,11 @@ from loadlens.operators.grading import SITTING, AnswerKey
 from loadlens.runtime import materialize
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table, stream_table
-from loadlens.streaming.sinks import UpsertTable, for_each_batch
+from loadlens.streaming.sinks import BUCKETS, UpsertTable, for_each_batch
 
 
 def stream_episode_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep the totals of every evaluation episode current as agent steps arrive. Upserts into ``episodes``."""
     outputs = Outputs.at(spark, output_dir, "stream_episode_totals")
@@ -30,13 +30,13 @@ def stream_episode_totals(
         "bool_or(done) AND count(*) = max(step_no) AS is_complete",
     )
     totals = evaluation_steps(stream_table(spark, data_dir, "agent_steps")).groupBy(*episode).agg(*map(F.expr, figures))
-    episodes = UpsertTable.named(outputs, "episodes", totals.schema, episode)
+    episodes = UpsertTable.named(outputs, "episodes", totals.schema, episode, buckets)
     for_each_batch(totals, lambda changed, batch_no: episodes.upsert(materialize(changed), batch_no), outputs, every)
     return episodes.read()
 
 
 def stream_latest_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Grade quiz entries as they arrive and keep each student's result at their latest finished sitting.
 
@@ -46,13 +46,14 @@ def stream_latest_results(
     key = AnswerKey.from_table(read_table(spark, data_dir, "quiz_key"))
     checked = grading.check_responses(stream_table(spark, data_dir, "quiz_responses"), key)
     results = grading.grade_sittings(grading.gather_sittings(checked, key), key).select(*SITTING, "score", "grade")
-    sittings = UpsertTable.named(outputs, "sittings", results.schema, SITTING)
-    students = UpsertTable.named(outputs, "students", grading.latest_per_student(results).schema, ["reg_no"])
+    sittings = UpsertTable.named(outputs, "sittings", results.schema, SITTING, buckets)
+    students = UpsertTable.named(outputs, "students", grading.latest_per_student(results).schema, ["reg_no"], buckets)
 
     def store(changed: DataFrame, batch_no: int) -> None:
         changed = materialize(changed)
         sittings.upsert(changed, batch_no)
-        concerned = sittings.read(before=batch_no + 1).join(changed.select("reg_no").distinct(), "reg_no", "left_semi")
+        nearby = sittings.read(before=batch_no + 1, near=changed)
+        concerned = nearby.join(changed.select("reg_no").distinct(), "reg_no", "left_semi")
         students.upsert(grading.latest_per_student(concerned), batch_no)
 
     for_each_batch(results, store, outputs, every)

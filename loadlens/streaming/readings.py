@@ -20,7 +20,7 @@ from loadlens.runtime import concurrently, materialize
 from loadlens.sources import csv_exports
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table, stream_table
-from loadlens.streaming.sinks import BatchTable, UpsertTable, append_stream, for_each_batch
+from loadlens.streaming.sinks import BUCKETS, BatchTable, UpsertTable, append_stream, for_each_batch
 
 _LEDGER_COUNTS = ("accepted", "rejected", "skipped", "complete_rows")
 _STEP_SCHEMA = "row_id bigint, vm_id string, episode_no bigint, step_no int, running_reward double, done boolean"
@@ -136,7 +136,7 @@ def _continue_episodes(readings: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def stream_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep a running step count and reward per machine, starting a new episode every 200 steps.
 
@@ -145,10 +145,11 @@ def stream_episodes(
     """
     outputs = Outputs.at(spark, output_dir, "stream_episodes")
     steps = BatchTable(spark, outputs.path("steps"), StructType.fromDDL(_STEP_SCHEMA))
-    machines = UpsertTable.named(outputs, "machines", StructType.fromDDL(_MACHINE_SCHEMA), ["vm_id"])
+    machines = UpsertTable.named(outputs, "machines", StructType.fromDDL(_MACHINE_SCHEMA), ["vm_id"], buckets)
 
     def store(readings: DataFrame, batch_no: int) -> None:
-        numbered = materialize(_continue_episodes(materialize(readings), machines.read(before=batch_no)))
+        readings = materialize(readings)
+        numbered = materialize(_continue_episodes(readings, machines.read(before=batch_no, near=readings)))
         ends = ("max(position) + 1 AS steps", "max_by(if(done, 0, tenths), position) AS episode_tenths")
         steps.write(numbered.selectExpr("*", "tenths / 10D AS running_reward"), batch_no)
         machines.upsert(numbered.groupBy("vm_id").agg(*map(F.expr, ends)), batch_no)

@@ -1,9 +1,10 @@
 """Ways to store a stream's results that stay right when a batch is run again after a failure."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from loadlens.runtime import empty_table
 from loadlens.sources import files
 from loadlens.sources.outputs import Outputs
 
-SNAPSHOT_EVERY = 16
+BUCKETS = 32
 
 
 def run_stream(writer: DataStreamWriter, outputs: Outputs, every: str | None = None) -> None:
@@ -51,20 +52,21 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store one batch's rows."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_no))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.folder(batch_no))
 
-    def _folder(self, batch_no: int) -> str:
+    def folder(self, batch_no: int) -> str:
+        """Where a batch lies."""
         return f"{self.path}/batch_no={batch_no}"
 
     def complete_batches(self) -> int:
         """How many batches are stored. Only the last one can be half written."""
         count = sum(name.startswith("batch_no=") for name in files.child_names(self.spark, self.path))
-        return count - (count > 0 and not files.exists(self.spark, f"{self._folder(count - 1)}/_SUCCESS"))
+        return count - (count > 0 and not files.exists(self.spark, f"{self.folder(count - 1)}/_SUCCESS"))
 
     def read(self, batches: range | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with their ``batch_no``."""
         schema = f"{self.schema.toDDL()}, batch_no bigint"
-        folders = [self._folder(no) for no in (range(self.complete_batches()) if batches is None else batches)]
+        folders = [self.folder(no) for no in (range(self.complete_batches()) if batches is None else batches)]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -72,26 +74,62 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One current row per key. A batch writes only its changes, and now and then a full snapshot."""
+    """One current row per key, in buckets by the first key column.
+
+    A batch reads and rewrites only the buckets that it changes. Beside each batch lies a list of where the other
+    buckets were last written, so its cost does not grow with the history. More ``buckets`` make small batches
+    cheaper; the number is fixed once the first batch is stored.
+    """
 
     batches: BatchTable
     keys: Sequence[str]
+    buckets: int
 
     @classmethod
-    def named(cls, outputs: Outputs, name: str, schema: StructType, keys: Sequence[str]) -> "UpsertTable":
+    def named(
+        cls, outputs: Outputs, name: str, schema: StructType, keys: Sequence[str], buckets: int = BUCKETS
+    ) -> "UpsertTable":
         """The table of that name among a job's outputs."""
-        return cls(BatchTable(outputs.spark, outputs.path(name), schema), keys)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stood before a batch, or as it stands now."""
+        return cls(BatchTable(outputs.spark, outputs.path(name), schema), keys, buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _touched(self, rows: DataFrame) -> set[str]:
+        return {f"bucket={row.bucket}" for row in rows.select(self._bucket()).distinct().collect()}
+
+    def _versions_file(self, before: int) -> str:
+        return f"{self.batches.path}/_versions/before-{before}.json"
+
+    def _versions(self, before: int) -> dict[str, int]:
+        """For each bucket's folder, the last batch before the given one that wrote it."""
+        if not before:
+            return {}
+        spark, last = self.batches.spark, before - 1
+        stored = json.loads(files.read_bytes(spark, self._versions_file(last)))
+        if stored["buckets"] != self.buckets:
+            raise ValueError(f"{self.batches.path} has {stored['buckets']} buckets, not {self.buckets}.")
+        written = (name for name in files.child_names(spark, self.batches.folder(last)) if name.startswith("bucket="))
+        return stored["versions"] | dict.fromkeys(written, last)
+
+    def _read(self, before: int, wanted: Collection[str] | None) -> DataFrame:
+        spark, schema, versions = self.batches.spark, self.batches.schema, self._versions(before)
+        names = versions if wanted is None else versions.keys() & wanted
+        folders = [f"{self.batches.folder(versions[name])}/{name}" for name in sorted(names)]
+        return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema.toDDL())
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stood before a batch, or as it stands now; with ``near``, only those rows' buckets."""
         end = self.batches.complete_batches() if before is None else before
-        versions = self.batches.read(range(max(end - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, end))
-        latest = F.max_by(F.struct(*self.batches.schema.names), "batch_no").alias("latest")
-        return versions.groupBy(*self.keys).agg(latest).select("latest.*")
+        return self._read(end, None if near is None else self._touched(near))
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        """Insert or replace the changed keys. Must be called for every batch, with rows that can be read twice."""
-        if batch_no and batch_no % SNAPSHOT_EVERY == 0:
-            unchanged = self.read(before=batch_no).join(changes, list(self.keys), "left_anti")
-            changes = unchanged.unionByName(changes.select(*self.batches.schema.names))
-        self.batches.write(changes, batch_no)
+        """Insert or replace the changed keys. Must be called for every batch, with rows that can be read again."""
+        touched = self._touched(changes)
+        unchanged = self._read(batch_no, touched).join(changes, list(self.keys), "left_anti")
+        rows = unchanged.unionByName(changes.select(*self.batches.schema.names)).select("*", self._bucket())
+        # The list is written first, so a complete batch always has a complete list.
+        versions = json.dumps({"buckets": self.buckets, "versions": self._versions(batch_no)})
+        files.write_bytes(self.batches.spark, self._versions_file(batch_no), versions.encode())
+        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.batches.folder(batch_no))
