@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.numeric import clip, is_finite, snap_to_zero
-from loadlens.operators.joins import broadcast_if_small
+from loadlens.operators.joins import join_group_facts
 from loadlens.operators.ordering import in_order
 from loadlens.runtime import materialize
 
@@ -119,9 +119,10 @@ def areas_under_roc(predictions: DataFrame) -> DataFrame:
     positive wins. Ties count half.
     """
     scored = _with_scores(predictions)
-    classes = broadcast_if_small(scored.selectExpr("model_name", "actual AS class_no").distinct())
+    counts = scored.groupBy("model_name", F.expr("actual AS class_no")).count()
+    classes = counts.selectExpr("model_name", "class_no", "sum(count) OVER (PARTITION BY model_name) AS model_rows")
     per_score = materialize(
-        scored.join(classes, "model_name")
+        join_group_facts(scored, classes, ["model_name"], "model_rows", spread_by="probabilities, spark_partition_id()")
         .groupBy("model_name", "class_no", F.expr("coalesce(get(probabilities, class_no), 0D) AS score"))
         .agg(F.expr("count_if(actual = class_no) AS hits"), F.expr("count_if(actual != class_no) AS others"))
     )

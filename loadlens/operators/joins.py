@@ -30,7 +30,8 @@ def join_salted(
 ) -> DataFrame:
     """Shuffle join that splits each hot group over as many tasks as its size calls for."""
     salts = f"int(ceil({size} / {HOT_GROUP_ROWS}))"
-    hot = broadcast_if_small(facts.where(f"{size} > {HOT_GROUP_ROWS}").selectExpr(*on, f"{salts} AS _salts"))
+    hot = facts.where(f"{size} > {HOT_GROUP_ROWS}").selectExpr(*on, f"{salts} AS _salts")
+    hot = broadcast_if_small(hot.distinct())
     left = rows.join(hot, list(on), "left").selectExpr("*", f"pmod(hash({spread_by}), nvl(_salts, 1)) AS _salt")
     right = facts.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return left.join(right, [*on, "_salt"], how).drop("_salt", "_salts")
