@@ -59,14 +59,17 @@ def evaluation_steps(steps: DataFrame) -> DataFrame:
 
 
 def evaluation_summary(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Episode rewards, SLA breach rate and action mix per ``agent``, ``run_id`` or both, over rewarded steps."""
+    """Episode rewards, SLA breach rate and action mix per ``agent``, ``run_id`` or both, over rewarded steps.
+
+    The mix is that of the steps with a known action, and holds nulls if there are none.
+    """
     per_episode = (
         "sum(reward) AS reward",
         "count(*) AS steps",
         "count_if(sla_breach) AS breaches",
         *(f"count_if(action_no = {no}) AS {action}" for no, action in enumerate(ACTIONS)),
     )
-    action_pcts = array(f"100D * sum({action}) / sum(steps)" for action in ACTIONS)
+    action_pcts = array(f"try_divide(100D * sum({action}), sum({' + '.join(ACTIONS)}))" for action in ACTIONS)
     figures = (
         "count(*) AS eval_episodes",
         "avg(reward) AS mean_reward",

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT DISTINCT * FROM agent_steps WHERE phase = 'eval' AND isfinite(reward)
+    SELECT DISTINCT *, if(action_no BETWEEN 0 AND 3, action_no, NULL) AS known_action
+    FROM agent_steps WHERE phase = 'eval' AND isfinite(reward)
 ), rewards AS (
     SELECT agent, count(*) AS eval_episodes, avg(total) AS mean_reward, stddev_pop(total) AS std_reward,
         min(total) AS min_reward, max(total) AS max_reward
@@ -7,8 +8,8 @@ WITH steps AS (
 ), behaviour AS (
     SELECT agent, 100 * count(*) FILTER (isfinite(next_state[5]) AND next_state[5] > 0.85) / count(*) AS sla_pct,
         [
-            100 * count(*) FILTER (action_no = 0) / count(*), 100 * count(*) FILTER (action_no = 1) / count(*),
-            100 * count(*) FILTER (action_no = 2) / count(*), 100 * count(*) FILTER (action_no = 3) / count(*)
+            100 * avg((known_action = 0)::INT), 100 * avg((known_action = 1)::INT),
+            100 * avg((known_action = 2)::INT), 100 * avg((known_action = 3)::INT)
         ] AS action_pcts,
         (SELECT mean_reward FROM rewards WHERE agent = 'random') AS base
     FROM steps GROUP BY agent
