@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +33,27 @@ def label_encode(df: DataFrame, columns: Sequence[str], dictionary: DataFrame, k
     """Add ``<name>_encoded`` from the dictionary built on ``df``.
 
     Each column's part of the dictionary is measured, then broadcast if small and joined with salt if not.
+    Several large parts are joined to the unique ``key`` alone, so that whole rows are shuffled only once.
     """
     sizes = dictionary.groupBy("column_name").agg(F.expr("sum(octet_length(category) + 32)")).collect()
-    large = {name for name, size in sizes if size > joins.BROADCAST_BYTES}
-    encoded = df
-    for name in columns:
+    large = sorted(name for name, size in sizes if size > joins.BROADCAST_BYTES and name in columns)
+
+    def with_code(rows: DataFrame, name: str) -> DataFrame:
         codes = dictionary.where(f"column_name = {text(name)}").selectExpr(
             "category AS _category", "row_count AS _rows", f"code AS {quote(f'{name}_encoded')}"
         )
-        keyed = encoded.selectExpr("*", f"{_as_category(name)} AS _category")
+        keyed = rows.selectExpr("*", f"{_as_category(name)} AS _category")
         if name in large:
-            encoded = joins.join_salted(keyed, codes, ["_category"], size="_rows", spread_by=quote(key))
+            coded = joins.join_salted(keyed, codes, ["_category"], size="_rows", spread_by=quote(key))
         else:
-            encoded = keyed.join(F.broadcast(codes), "_category")
-        encoded = encoded.drop("_category", "_rows")
-    return encoded
+            coded = keyed.join(F.broadcast(codes), "_category")
+        return coded.drop("_category", "_rows")
+
+    apart = large if len(large) > 1 else []
+    encoded = reduce(with_code, (name for name in columns if name not in apart), df)
+    if apart:
+        encoded = encoded.join(reduce(with_code, apart, df.select(*map(quote, [key, *apart]))).drop(*apart), key)
+    return encoded.select(*map(quote, [*df.columns, *(f"{name}_encoded" for name in columns)]))
 
 
 @dataclass(frozen=True)

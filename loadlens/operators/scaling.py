@@ -25,6 +25,10 @@ class Scaler:
         """Whether every column had values to fit on."""
         return all(offset is not None for offset, _ in self.figures.values())
 
+    def only(self, columns: Sequence[str]) -> "Scaler":
+        """The scaler of some of the columns."""
+        return Scaler({name: self.figures[name] for name in columns})
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns by their scaled values."""
 

@@ -96,13 +96,17 @@ def consecutive_folds(
     return placed.selectExpr(*map(quote, df.columns), f"{fold} AS {quote(name)}")
 
 
-def combine_splits(*sets: DataFrame, key: str = KEY) -> DataFrame:
-    """Stack sets of rows one after the other, repeats included. Several sets get new keys, as theirs may clash."""
-    if len(sets) == 1:
+def combine_splits(*sets: DataFrame, key: str = KEY, position: str | None = None) -> DataFrame:
+    """Stack sets of rows one after the other, each in key order and with its repeats.
+
+    Each row's place in the stack, from 0, goes to the column ``position``. Without one, the places replace the
+    keys of several sets, as those may clash.
+    """
+    if len(sets) == 1 and not position:
         return sets[0]
     stacked = stack(rows.selectExpr("*", f"{no} AS _set_no") for no, rows in enumerate(sets))
-    placed = in_order(stacked, ["_set_no", quote(key)])
-    return placed.withColumn(key, F.expr("position")).drop("_set_no", "position", "group_rows")
+    placed = in_order(stacked, ["_set_no", quote(key)]).withColumnRenamed("position", "_place")
+    return placed.withColumn(position or key, F.col("_place")).drop("_set_no", "_place", "group_rows")
 
 
 def bootstrap_draws(replicates: int, key: str = KEY, seed: int = SEED) -> str:

@@ -1,11 +1,13 @@
 """From raw telemetry to cleaned tables, features and splits that models can train on."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import MEASURES, REGRESSION_FEATURES, REGRESSION_TARGET, UNKNOWN_MACHINE
+from loadlens.functions.draws import SEED
 from loadlens.functions.sql import array, number, quote, text
 from loadlens.operators import features, splitting
 from loadlens.operators.cleaning import clean, dedupe, fit_cleaner
@@ -13,6 +15,7 @@ from loadlens.operators.encoding import OneHot, build_dictionary, label_encode
 from loadlens.operators.joins import join_group_facts
 from loadlens.operators.scaling import fit_standard_scaler
 from loadlens.operators.selection import KEY, drop_incomplete, numeric_columns, text_columns
+from loadlens.plans.datasets import THREE_WAY
 from loadlens.runtime import concurrently, materialize_table
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table, require_columns
@@ -78,33 +81,42 @@ def prepare_telemetry_features(spark: SparkSession, data_dir: str, output_dir: s
     engineered, dictionary = features.engineer_features(clean(_telemetry(spark, data_dir)).rows())
     table = splitting.random_split(materialize_table(engineered))
 
-    def write_splits(target: str, column: str) -> None:
-        if column in table.columns:
-            inputs = features.select_features(table, target)
-            scaled, scaler = splitting.scale_by_training(table.select(KEY, "split_name", *inputs, column), inputs)
-            outputs.write({f"{target}/splits": scaled, f"{target}/scaling": scaler.table(spark)})
+    labels = {REGRESSION_TARGET: REGRESSION_TARGET, "task_status": "task_status_encoded"}
+    inputs = {target: features.select_features(table, target) for target in labels if labels[target] in table.columns}
 
-    concurrently(
-        spark,
-        lambda: outputs.write({"features.csv": table.drop("split_name"), "dictionary": dictionary}),
-        lambda: write_splits(REGRESSION_TARGET, REGRESSION_TARGET),
-        lambda: write_splits("task_status", "task_status_encoded"),
-    )
+    def write_splits() -> None:
+        used = list(dict.fromkeys(name for own in inputs.values() for name in own))
+        fitted, results = splitting.scale_by_training(table, used)[1], {}
+        for target, own in inputs.items():
+            scaler = fitted.only(own)
+            results[f"{target}/splits"] = scaler.transform(table.select(KEY, "split_name", *own, labels[target]))
+            results[f"{target}/scaling"] = scaler.table(spark)
+        outputs.write(results)
+
+    whole = {"features.csv": table.drop("split_name"), "dictionary": dictionary}
+    concurrently(spark, lambda: outputs.write(whole), write_splits)
     shown = [name for name in _HEADLINE_FEATURES if name in table.columns]
     status = ["int(task_status_encoded) AS task_status_encoded"] if "task_status" in table.columns else []
     return table.selectExpr(KEY, *shown, *status, "split_name")
 
 
-def preprocess_telemetry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str | None = None
-) -> DataFrame:
-    """Turn raw telemetry into a cleaned file and a matrix of scaled numbers and category indicators.
+class _Preprocessed(NamedTuple):
+    """Telemetry once it is ``cleaned``, and with its ``numbers`` ``scaled`` and its categories found."""
 
-    Writes ``cleaned.csv`` and ``matrix.csv``. A ``target`` column is kept out of the features, and the
-    matrix then carries it together with an 80/20 ``split_name``.
-    """
+    cleaned: DataFrame
+    scaled: DataFrame
+    numbers: list[str]
+    one_hot: OneHot
+
+    def inputs(self) -> list[str]:
+        """Expressions for the scaled numbers and an array of all indicators."""
+        return [*map(quote, self.numbers), f"{self.one_hot.as_array()} AS indicators"]
+
+
+def _preprocess(telemetry: DataFrame, target: str | None) -> _Preprocessed:
+    """A ``target`` is filled and clipped like the other columns, but is neither scaled nor a feature."""
     set_apart = [target] if target else []
-    rows = dedupe(require_columns(_telemetry(spark, data_dir), set_apart)).drop("copies")
+    rows = dedupe(require_columns(telemetry, set_apart)).drop("copies")
     if time_column := features.time_column(rows):
         rows = features.time_features(rows, time_column)
     rows = materialize_table(rows)
@@ -117,12 +129,59 @@ def preprocess_telemetry(
     numbers = numeric_columns(cleaned, without=[KEY, *set_apart])
     categories = [name for name in categorical if name != target]
     scaler, one_hot = concurrently(
-        spark, lambda: fit_standard_scaler(cleaned, numbers), lambda: OneHot.fit(cleaned, categories)
+        rows.sparkSession, lambda: fit_standard_scaler(cleaned, numbers), lambda: OneHot.fit(cleaned, categories)
     )
     scaled = scaler.transform(cleaned).select(KEY, *numbers, *categories, *set_apart)
-    matrix = one_hot.transform(splitting.train_test_split(scaled) if target else scaled)
-    Outputs.at(spark, output_dir, "preprocess_telemetry").write({"cleaned.csv": cleaned, "matrix.csv": matrix})
-    return scaled.selectExpr(KEY, *map(quote, numbers), f"{one_hot.as_array()} AS indicators")
+    return _Preprocessed(cleaned, scaled, numbers, one_hot)
+
+
+def preprocess_telemetry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Turn raw telemetry into a cleaned file and a matrix of scaled numbers and category indicators.
+
+    Writes ``cleaned.csv`` and ``matrix.csv``. A ``target`` column is kept out of the features, and the
+    matrix then carries it together with an 80/20 ``split_name``.
+    """
+    data = _preprocess(_telemetry(spark, data_dir), target)
+    matrix = data.one_hot.transform(splitting.train_test_split(data.scaled) if target else data.scaled)
+    Outputs.at(spark, output_dir, "preprocess_telemetry").write({"cleaned.csv": data.cleaned, "matrix.csv": matrix})
+    return data.scaled.selectExpr(KEY, *data.inputs())
+
+
+def supervised_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "energy_efficiency",
+    seed: int = SEED,
+) -> DataFrame:
+    """Preprocess the telemetry for predicting a numeric or text ``target``, and hold out exactly a random fifth.
+
+    Writes ``features`` and ``target``, linked by ``row_id``, under both ``train`` and ``test``, and ``sizes.csv``.
+    """
+    data = _preprocess(_telemetry(spark, data_dir), target)
+    split = splitting.train_test_split(data.scaled, seed=seed)
+    names = ("train", "test")
+    results = {"sizes.csv": split.selectExpr(*(f"count_if(split_name = '{name}') AS {name}_rows" for name in names))}
+    for name in names:
+        rows = split.where(f"split_name = '{name}'")
+        results[f"{name}/features"] = data.one_hot.transform(rows.drop(target, "split_name"))
+        results[f"{name}/target"] = rows.select(KEY, quote(target))
+    Outputs.at(spark, output_dir, "supervised_holdout").write(results)
+    return split.selectExpr(KEY, "split_name = 'test' AS is_test", f"{quote(target)} AS target", *data.inputs())
+
+
+def stack_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the scaled training and validation sets into one pool with stratified folds, leaving the test set out."""
+    label = "task_status"
+    cleaned = clean(_telemetry(spark, data_dir), only=[*MEASURES, label]).rows().select(KEY, label, *MEASURES)
+    scaled, _ = splitting.scale_by_training(cleaned, MEASURES, THREE_WAY.train)
+    train = scaled.where(THREE_WAY.train).withColumn("split_name", F.lit("train"))
+    validation = scaled.where(THREE_WAY.validation).withColumn("split_name", F.lit("validation"))
+    pool = materialize_table(splitting.combine_splits(train, validation, position="position_no"))
+    folded = splitting.consecutive_folds(pool, stratify=label, key="position_no")
+    return folded.select(KEY, "split_name", "position_no", "fold_no", label, *MEASURES)
 
 
 def label_encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
