@@ -4,17 +4,11 @@ Every attempt of a task writes under a name of its own and reports that name in
 names in the table that Spark committed, so whatever a lost or repeated attempt leaves behind is never read.
 """
 
-import re
 import uuid
-from functools import lru_cache
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-
-@lru_cache(maxsize=16)
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+from loadlens.sources.files import arrow_location
 
 
 def unique_name(suffix: str) -> str:
@@ -24,12 +18,12 @@ def unique_name(suffix: str) -> str:
 
 def create_file(folder: str, name: str) -> pa.NativeFile:
     """Open a new file in the folder with the given URI."""
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     system.create_dir(path)
     return system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     return system.open_input_file(f"{path}/{name}")
