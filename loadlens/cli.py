@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,18 @@ def _is_job(function: Callable) -> bool:
     return takes_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's public functions from ``(spark, data_dir)`` to a DataFrame, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def jobs() -> dict[str, Callable]:
-    """Every public function from ``(spark, data_dir)`` to a DataFrame in the job packages, by name."""
+    """The jobs of all batch and streaming modules, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and _is_job(function):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
@@ -40,7 +45,7 @@ def _option(assignment: str) -> tuple[str, object]:
 
 
 def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loadlens", description="Run a telemetry analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="loadlens", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in known.items():
         about = inspect.getdoc(job)
@@ -53,9 +58,9 @@ def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable] | None = None) -> None:
     """Run a job, store what it returns as ``result`` in the output folder, and show the first rows."""
-    known = jobs()
+    known = known or jobs()
     parser = _parser(known)
     request = parser.parse_args(arguments)
     job, options = known[request.job], dict(request.set)
