@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.draws import SEED, random_key, uniform
+from loadlens.functions.draws import SEED, uniform
 from loadlens.llm.frames import named
 from loadlens.llm.texts import LETTER, JoinedTexts, ngram_hashes, readable_text, sliced, with_text_columns
 from loadlens.operators.batches import Batches, map_partitions
@@ -60,8 +60,8 @@ def example_documents(
     docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", most: int = 200_000, seed: int = SEED
 ) -> DataFrame:
     """The documents with the given ids, or with a sample of ``most`` of them, which bounds the broadcast."""
-    distinct = ids.select(named(id_col).alias("id")).distinct()
-    chosen = distinct.orderBy(F.expr(random_key("examples", "id", seed=seed))).limit(most)
+    distinct, draw = ids.select(named(id_col).alias("id")).distinct(), F.expr(uniform("examples", "id", seed=seed))
+    chosen = distinct.where(draw * distinct.count() < 2 * most).orderBy(draw).limit(most)
     return docs.join(F.broadcast(chosen.withColumnRenamed("id", id_col)), id_col, "left_semi")
 
 

@@ -164,7 +164,7 @@ def _deal_blocks(shares: DataFrame, seed: int) -> DataFrame:
         "sum(blocks) OVER (PARTITION BY source_no ORDER BY shard) AS stop",
         "sum(blocks) OVER (PARTITION BY source_no) AS quota",
     )
-    ranks = ranges.selectExpr("*", "explode(sequence(stop - blocks, stop - 1)) AS rank")
+    ranks = ranges.repartition("shard").selectExpr("*", "explode(sequence(stop - blocks, stop - 1)) AS rank")
     shift = f"pmod({random_key('shift', 'source_no', seed=seed)}, quota)"
     return ranks.selectExpr("source_no", f"(rank * {_PRIME} + {shift}) % quota AS block", "shard")
 
