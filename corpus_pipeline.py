@@ -55,9 +55,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``, and any columns of those names. Null has no tokens."""
-    encoded = encode_texts(docs, load_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and ``decoded_sha256``. A null text has no tokens.
+
+    The digest is that of the decoded ids, by which a reader can tell that it has the right vocabulary. Extra
+    columns with these names, or named ``decoded``, give way.
+    """
+    encoded = encode_texts(docs, load_vocabulary(), round_trip=True)
+    figures = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(figures).drop("text", "decoded")
 
 
 STAGES = [
