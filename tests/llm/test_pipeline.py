@@ -41,7 +41,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus):
 def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and result.count() == 0
+    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "decoded_sha256"]
+    assert result.count() == 0
 
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
