@@ -89,10 +89,10 @@ class Vocabulary:
     """What tasks need of a tokenizer file in the JSON format of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
-        content = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(content)
+        spec = json.loads(Path(path).read_bytes())
         _check_supported(spec)
-        tokenizer, model = Tokenizer.from_str(content), spec["model"]
+        model, without_model = spec["model"], spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
+        tokenizer = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
         steps = (spec["normalizer"] or {}).get("normalizers"), spec["pre_tokenizer"].get("pretokenizers")
         self._lowers = steps == (_LOWERING, _CUTTING)
