@@ -4,6 +4,7 @@ import pytest
 
 from loadlens.clustering import kmeans, quality
 from loadlens.clustering.dbscan import Density, density_clusters
+from loadlens.clustering.embedding import neighbour_embedding
 from loadlens.clustering.kmeans import fit_kmeans
 from loadlens.clustering.ward import fit_ward
 from loadlens.operators import components, neighbours, tiles
@@ -143,6 +144,14 @@ def test_kmeans_returns_the_start_with_the_lowest_inertia_on_the_rows(spark, mon
     assert_close(fit_kmeans(blocks, [7], plus_plus=False)[7].inertia, min(inertias))
 
 
+@pytest.mark.parametrize("distinct", [1, 40])
+def test_identical_rows_share_one_place_on_the_map(spark, distinct):
+    x = np.vstack([np.random.default_rng(7).normal(size=(distinct - 1, 3)), np.ones((200, 3))])
+    points = points_frame(spark, x)
+    placed = neighbour_embedding(points, Blocks.pack(points), 3, iterations=20, rounds=1).toPandas()[["map_x", "map_y"]]
+    assert len(placed) == len(x) and len(placed.drop_duplicates()) == distinct and np.isfinite(placed).all(axis=None)
+
+
 def test_approximate_neighbours_do_not_depend_on_the_cluster_size(spark, monkeypatch):
     points, found = points_frame(spark, np.random.default_rng(6).normal(size=(5000, 5))), []
     for cores in (1, 12):
