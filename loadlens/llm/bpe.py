@@ -23,7 +23,7 @@ from loadlens.llm.merges import BASE_TOKENS, Merges
 from loadlens.llm.texts import NUMBER, SPACE, JoinedTexts, changes, with_text_columns
 from loadlens.runtime import ship_package
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -55,6 +55,7 @@ def with_text_columns(
         for texts in batches:
             for part in text_slices(texts, limit):
                 yield pa.record_batch(list(compute(texts[part])), schema=layout).to_struct_array()
+                pa.default_memory_pool().release_unused()  # The worker outlives the task, and would keep it.
 
     result = computed(readable_text(text_col))
     return df.withColumns({name: result[name] for name in struct.names})
