@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.frames import named, pack, text_or_empty, unpack, with_start
-from loadlens.runtime import materialize_table
+from loadlens.runtime import materialize_table, parallelism
 
 ROW_OVERHEAD = 16
 PAGE_GROUPS = 16_384
@@ -157,7 +157,11 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, id_
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, text_col: str = "text", id_col: str = "doc_id") -> None:
-    """Write documents as Parquet, one folder ``shard=N`` per shard, in slot order. Equal texts share a shard."""
+    """Write documents as Parquet, one folder ``shard=N`` per shard. Equal texts share a shard.
+
+    Tasks write equal numbers of rows, so a shard that one text swells has several files. Read in the order of their
+    names, they are in slot order.
+    """
     placed = assign_shards(docs, shards, stored_size(text_col), text_or_empty(text_col), id_col)
-    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    spread = placed.repartitionByRange(max(shards, parallelism(docs)), "shard", "slot")
+    spread.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -64,6 +64,15 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     assert all(list(slots) == list(range(len(slots))) for _, slots in found.groupby("shard", observed=True).slot)
 
 
+def test_the_shard_of_a_very_common_text_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(no, "common" if no % 2 else str(no)) for no in range(400)]
+    write_shards(documents(spark, rows), str(tmp_path / "shards"), 8)
+    files = [pd.read_parquet(path) for path in sorted(tmp_path.rglob("part-*.parquet"))]
+    assert sum(map(len, files)) == 400 and max(map(len, files)) < 100
+    common = pd.read_parquet(tmp_path / "shards").query("text == 'common'")
+    assert common.shard.nunique() == 1 and common.slot.is_monotonic_increasing
+
+
 def test_extra_columns_and_an_empty_table(spark):
     def place(rows):
         return assign_shards(with_clashes(documents(spark, rows)), 2, stored_size(), text_or_empty("text"))
