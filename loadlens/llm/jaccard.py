@@ -8,16 +8,17 @@
 4. Each cluster is laid out in size bands once more, now with the sorted shingles. Every pair meets in one tile, and
    is intersected exactly if a finer signature allows.
 
-A tile has a bounded size, and returns a spanning forest and counts instead of pairs. A crowded cell costs
-arithmetic in the square of its size, as counting links must, but is spread over as many tasks as it has tiles.
+A tile has a bounded size, and returns a spanning forest and counts instead of pairs. Within a crowd of near copies
+most pairs need no comparison: classes need none between sets that are connected already
+(:mod:`loadlens.llm.set_tiles`), and counts need none between sets that are provably alike
+(:mod:`loadlens.llm.cliques`).
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +26,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.llm.cliques import clique_links
 from loadlens.llm.frames import named, pack, unpack
-from loadlens.llm.shingles import Likeness, overlap_bounds, overlaps, set_digests
+from loadlens.llm.set_tiles import Goal, SetTiles, components
+from loadlens.llm.shingles import Likeness, set_digests
 from loadlens.llm.texts import changes, readable_text, scramble, sliced
 from loadlens.operators.batches import Batches, map_partitions, map_tasks
-from loadlens.operators.components import connected_components, unite
 from loadlens.operators.joins import broadcast_if_small, join_group_facts
 from loadlens.runtime import materialize_table, parallelism
 
-TILE_SIDE = 512
-TILE_SIDE_BYTES = 4 << 20
 CROWDED_SHINGLE = 1024
 _PREFIXES_PER_TASK = 750_000
-_BYTES_PER_TASK = 32 << 20
 _SLICE_BYTES = 4 << 20
 _COUNTER_BITS = 22
 _ENTRY = np.dtype([("shingle", "<u8"), ("tag", "<u8"), ("size", "<i4")])
 _ROW = ["doc_id", "text_hash"]
-_TILE = ["cell", "row_block", "column_block"]
 
 
 def _counter_of(shingles: np.ndarray) -> np.ndarray:
@@ -154,64 +152,6 @@ def _rare_shingle_cells(texts: DataFrame, described: DataFrame, likeness: Likene
     return cells.distinct().withColumn("at_home", F.lit(True))
 
 
-def _link_tile(likeness: Likeness, exact: bool, tile: tuple, members: list[tuple]) -> Iterator[tuple[int, int, int]]:
-    """For each linked set of a tile: its node, one node that it is connected to, and the documents it links to."""
-    _, row_block, column_block = tile
-    *figures, payloads = list(zip(*members, strict=True))[len(tile) :]
-    blocks, at_home, nodes, copies, sizes = map(np.array, figures)
-    rows, columns = np.flatnonzero(blocks == row_block), np.flatnonzero(blocks == column_block)
-    if len(members) < 2 or not (len(rows) and len(columns) and at_home.any()):
-        return
-    arrays = [np.frombuffer(payload, np.uint64) for payload in payloads]
-    bitmaps = [likeness.bitmap(shingles, fineness=4) for shingles in arrays] if exact else arrays
-    possible = likeness.reached(overlap_bounds(bitmaps, sizes, rows, columns), sizes[rows, None] + sizes[columns])
-    possible &= at_home[rows, None] | at_home[columns]
-    across, down = np.nonzero(possible & (rows[:, None] < columns) if row_block == column_block else possible)
-    first, second = rows[across], columns[down]
-    if exact:
-        alike = likeness.reached(overlaps(arrays, first, second), sizes[first] + sizes[second])
-        first, second = first[alike], second[alike]
-    if len(first):
-        links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
-        roots = unite(np.arange(len(nodes)), first, second)
-        yield from np.column_stack([nodes, nodes[roots], links.astype(np.int64)])[links > 0].tolist()
-
-
-def _link_tiles(likeness: Likeness, exact: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
-    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-    tiles = groupby((member for batch in columns for member in zip(*batch, strict=True)), itemgetter(0, 1, 2))
-    found = (link for tile, members in tiles for link in _link_tile(likeness, exact, tile, list(members)))
-    for links in batched(found, 1 << 14):
-        yield pa.record_batch(list(np.array(links).T), ["one", "other", "links"])
-
-
-def _compare_in_tiles(members: DataFrame, payloads: DataFrame, likeness: Likeness, exact: bool) -> DataFrame:
-    """Compare the sets of each cell, by their signatures alone or exactly, as the payloads allow.
-
-    A cell that outgrows the side of a tile is dealt into blocks, and each pair of blocks is a tile.
-    """
-    members = materialize_table(members)
-    payload_bytes = F.col("n_shingles") * (8 if exact else 0.5)
-    room = F.greatest(payload_bytes, F.lit(TILE_SIDE_BYTES / TILE_SIDE))
-    blocks = F.least(F.ceil(F.sum(room) / TILE_SIDE_BYTES), F.count("*")).cast("int")
-    cells = members.groupBy("cell").agg(blocks.alias("blocks"), (F.sum(payload_bytes + 64) * blocks).alias("volume"))
-    tasks = max(2 * parallelism(members), math.ceil((cells.agg(F.sum("volume")).first()[0] or 0) / _BYTES_PER_TASK))
-
-    counted = members.join(broadcast_if_small(cells.where("blocks > 1").drop("volume")), "cell", "left")
-    loaded = counted.join(payloads, ["tag", "n_shingles"]).selectExpr(
-        "*", "int(pmod(tag, nvl(blocks, 1))) AS block", "explode(sequence(0, nvl(blocks, 1) - 1)) AS partner"
-    )
-    sides = {"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")}
-    tiled = loaded.withColumns(sides).select(*_TILE, "block", "at_home", "node", "copies", "n_shingles", "payload")
-    ordered = tiled.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE)
-    return map_partitions(ordered, partial(_link_tiles, likeness, exact), "one long, other long, links long")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.where("one != other").selectExpr("0 AS group_no", "one", "other").distinct()
-    return connected_components(edges).drop("group_no")
-
-
 def _same_row(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """Join on the id, which may be null, and the hash of the text."""
     keyed = broadcast_if_small(others.withColumnsRenamed({"doc_id": "other_id", "text_hash": "other_hash"}))
@@ -232,27 +172,44 @@ def _sorted_shingles(texts: DataFrame, sets: DataFrame, likeness: Likeness) -> D
     return map_partitions(wanted.select(*figures, "text").distinct(), shingle, schema)
 
 
-def _linked_sets(texts: DataFrame, described: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """For the ``node`` of each set that is like another: its ``links``, and the ``leader`` of its class."""
-    signatures = sets.selectExpr("tag", "n_shingles", "node", "copies", "bitmap AS payload")
-    possible = _compare_in_tiles(_rare_shingle_cells(texts, described, likeness), signatures, likeness, exact=False)
-    clustered = materialize_table(sets.drop("bitmap").join(_components(possible), "node"))
+def _exact_links(texts: DataFrame, clustered: DataFrame, likeness: Likeness, goal: Goal) -> DataFrame:
+    """The links within each cluster, from the sorted shingles of its sets."""
+
+    def load(members: DataFrame) -> DataFrame:
+        return _sorted_shingles(texts, clustered.join(members.select("tag"), "tag", "left_semi"), likeness)
 
     # A set is at home in the cell of its own band and a guest in the next one. Two guests have met already.
     bands = clustered.selectExpr("*", "explode(array(0, 1)) AS step").selectExpr(
-        "xxhash64(component, band + step) AS cell", "tag", "n_shingles", "step = 0 AS at_home"
+        "xxhash64(component, band + step) AS cell", "tag", "n_shingles", "node", "step = 0 AS at_home"
     )
-    hosted = bands.join(bands.where("at_home").select("cell").distinct(), "cell", "left_semi")
-    shingles = _sorted_shingles(texts, clustered, likeness)
-    links = materialize_table(_compare_in_tiles(hosted, shingles, likeness, exact=True))
+    cells = bands.groupBy("cell").agg(F.count("*").alias("sets"), F.bool_or("at_home").alias("hosts"))
+    hosted = join_group_facts(bands, cells.where("hosts AND sets > 1"), ["cell"], "sets", spread_by="tag")
+    members, tiles = hosted.drop("sets", "hosts"), SetTiles(likeness, goal, load)
+    if goal is Goal.CLASSES:
+        return tiles.connect(members, clustered)
+    known = clique_links(clustered, load, likeness)
+    marked = members.join(known.selectExpr("one AS node", "true AS settled"), "node", "left")
+    return known.union(tiles.compare(marked.fillna({"settled": False})))
+
+
+def _linked_sets(texts: DataFrame, described: DataFrame, sets: DataFrame, likeness: Likeness, goal: Goal) -> DataFrame:
+    """For the ``node`` of each set that is like another: its ``links``, and the ``leader`` of its class."""
+    signatures = sets.selectExpr("tag", "n_shingles", "node", "copies", "bitmap AS payload")
+    cells = _rare_shingle_cells(texts, described, likeness)
+    possible = SetTiles(likeness, Goal.CANDIDATES, lambda _: signatures).connect(cells, sets)
+    clustered = materialize_table(sets.drop("bitmap").join(components(possible), "node"))
+    links = materialize_table(_exact_links(texts, clustered, likeness, goal))
     counts = links.groupBy(F.col("one").alias("node")).agg(F.sum("links").alias("links"))
-    linked = materialize_table(clustered.select("node", "first").join(counts, "node").join(_components(links), "node"))
+    linked = materialize_table(clustered.select("node", "first").join(counts, "node").join(components(links), "node"))
     classes = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("sets"))
     return join_group_facts(linked, classes, ["component"], "sets", spread_by="node").select("node", "links", "leader")
 
 
-def _classify(texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Per row of ``doc_id``, ``text_hash`` and ``text``: ``n_shingles``, ``n_links`` and, if linked, a ``leader``."""
+def _classify(texts: DataFrame, words: int, threshold: float, goal: Goal) -> DataFrame:
+    """Per row of ``doc_id``, ``text_hash`` and ``text``: ``n_shingles``, ``n_links`` and, if linked, a ``leader``.
+
+    Unless the goal is to count, ``n_links`` tells only whether a row has a link.
+    """
     if words < 1 or not 0.001 <= threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie between 0.001 and 1.")
     likeness = Likeness(words, Fraction(threshold).limit_denominator(1_000_000))
@@ -264,7 +221,7 @@ def _classify(texts: DataFrame, words: int, threshold: float) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW)).alias("first")
     folded = worded.groupBy("tag", "check", "n_shingles", "band", "bitmap").agg(first, F.count("*").alias("copies"))
     sets = materialize_table(folded.withColumn("node", F.monotonically_increasing_id()))
-    facts = sets.join(_linked_sets(texts, described, sets, likeness), "node", "left").selectExpr(
+    facts = sets.join(_linked_sets(texts, described, sets, likeness, goal), "node", "left").selectExpr(
         "tag", "check", "copies", "nvl(leader, first) AS leader", "nvl(links, 0) + copies - 1 AS n_links"
     )
     facts = materialize_table(facts.where("n_links > 0"))
@@ -287,9 +244,9 @@ def similarity_classes(
     rows link if the similarity of their shingle sets is at least ``threshold``, so a tie links. ``component_id`` is
     the smallest id that links lead to. A null or blank text links to nothing. Repeated rows each get a result and
     link to each other. A null id names a class only if the class has no other. Other columns are ignored, and an
-    empty table gives no rows. The input is read three times, so store it first if it is costly.
+    empty table gives no rows. The input is read up to four times, so store it first if it is costly.
     """
-    classified = _classify(_keyed(docs, text_col, id_col).drop("row"), words, threshold)
+    classified = _classify(_keyed(docs, text_col, id_col).drop("row"), words, threshold, Goal.COUNTS)
     return classified.selectExpr("doc_id", "n_shingles", "nvl(leader.doc_id, doc_id) AS component_id", "n_links")
 
 
@@ -301,7 +258,7 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids, and of repeated rows one stays. Rows without words all stay.
     """
     keyed = _keyed(docs, text_col, id_col)
-    linked = _classify(keyed.drop("row"), words, threshold).where("n_links > 0")
+    linked = _classify(keyed.drop("row"), words, threshold, Goal.CLASSES).where("n_links > 0")
     leads = F.expr("any(doc_id <=> leader.doc_id AND text_hash = leader.text_hash) AS leads")
     fates = linked.groupBy(*_ROW).agg(leads, F.count("*").alias("rows"))
     fates = materialize_table(fates.where("rows > 1 OR NOT leads"))

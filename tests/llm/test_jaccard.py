@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loadlens.llm import jaccard
+from loadlens.llm import cliques, jaccard, set_tiles
 from loadlens.llm.jaccard import drop_near_duplicates, similarity_classes
 from loadlens.llm.shingles import Likeness, overlap_bounds, overlaps
 from loadlens.operators import joins
@@ -66,7 +66,8 @@ def test_classes_and_links_equal_brute_force(spark, corpus):
 
 
 def test_split_tiles_crowded_shingles_and_salted_joins_change_nothing(spark, corpus, monkeypatch):
-    monkeypatch.setattr(jaccard, "TILE_SIDE", 8)
+    monkeypatch.setattr(set_tiles, "TILE_SIDE", 8)
+    monkeypatch.setattr(cliques, "CROWD_SETS", 10)
     monkeypatch.setattr(jaccard, "CROWDED_SHINGLE", 20)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 10)
@@ -74,6 +75,14 @@ def test_split_tiles_crowded_shingles_and_salted_joins_change_nothing(spark, cor
     assert rows_of(found, *RESULT) == in_order(plain.similarity_classes(corpus, 5, 0.8))
 
 
+def test_skipping_connected_pairs_keeps_the_same_rows(spark, corpus, monkeypatch):
+    monkeypatch.setattr(set_tiles, "TILE_SIDE", 6)
+    monkeypatch.setattr(set_tiles, "CROWDED_BLOCKS", 1)
+    monkeypatch.setattr(jaccard, "CROWDED_SHINGLE", 20)
+    leaders = {(leader,) for _, _, leader, _ in plain.similarity_classes(corpus, 5, 0.8)}
+    assert rows_of(drop_near_duplicates(documents(spark, corpus)), "doc_id") == in_order(leaders)
+
+
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     rows = [*odd_rows(), (20, "a b c d e f g h"), (21, "a b c d e f g h i"), (22, "a b c d e f g")]
     found = rows_of(similarity_classes(with_clashes(documents(spark, rows))), *RESULT)
