@@ -22,8 +22,11 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header. Nested columns, which CSV cannot hold, are written as JSON text."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV with a header. Nested columns, which CSV cannot hold, are written as JSON text.
+
+    A path that exists already is an error and stays as it is, unless ``mode`` says otherwise.
+    """
     nested = [field.name for field in df.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = df.withColumns({name: F.to_json(quote(name)) for name in nested})
     flat.write.mode(mode).options(**CSV_OPTIONS).csv(path)
@@ -84,7 +87,7 @@ class Outputs:
 
     def _write_one(self, name: str, df: DataFrame) -> None:
         if name.endswith(".csv"):
-            write_csv(df, self.path(name))
+            write_csv(df, self.path(name), mode="overwrite")
         else:
             kind = {"json": "json", "txt": "text"}.get(name.rpartition(".")[2], "parquet")
             df.write.mode("overwrite").format(kind).save(self.path(name))
