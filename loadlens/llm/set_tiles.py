@@ -7,7 +7,7 @@ copies costs its size times the number of its outsiders rather than its size squ
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial
 from itertools import batched, groupby
@@ -107,12 +107,15 @@ def components(links: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Stored members, their cells' numbers of ``sets``, ``blocks`` and ``open_blocks``, and two figures over all."""
+    """Stored members, and the same ``counted`` with their cell's numbers of ``blocks`` and ``open_blocks``.
+
+    Their tiles hold at most ``shuffled_bytes``, of which those of crowded cells make up ``crowded_bytes``.
+    """
 
     members: DataFrame
-    cells: DataFrame
+    counted: DataFrame
     shuffled_bytes: float
-    most_blocks: int
+    crowded_bytes: float
 
 
 @dataclass(frozen=True)
@@ -139,25 +142,30 @@ class SetTiles:
         component of each is settled, and all its other pairs are compared.
         """
         layout = self._lay_out(members.withColumn("settled", F.lit(False)))
-        if layout.most_blocks <= CROWDED_BLOCKS:
+        if not layout.crowded_bytes:
             return self._link(layout)
-        marked = self._with_blocks(layout, more_than=CROWDED_BLOCKS)
-        crowded, others = marked.where("blocks IS NOT NULL"), marked.where("blocks IS NULL")
-        hands = self._trial_hands(crowded)
-        found = materialize_table(self.compare(hands.union(others.select(*hands.columns))))
+        is_crowded = F.col("blocks") > CROWDED_BLOCKS
+        crowded, others = layout.counted.where(is_crowded), layout.counted.where(~is_crowded)
+        trial_bytes = (layout.shuffled_bytes - layout.crowded_bytes) * _TRIAL_DEALS
+        trial = replace(layout, counted=self._trial_hands(crowded).union(others), shuffled_bytes=trial_bytes)
+        found = materialize_table(self._link(trial))
 
         known = sets.select("tag", "n_shingles", "node").join(components(found), "node", "left")
         parts = known.selectExpr("tag", "n_shingles", "node", "nvl(component, node) AS part")
-        placed = crowded.select("cell", "tag", "n_shingles", "at_home").distinct().join(parts, ["tag", "n_shingles"])
+        placed = crowded.select("cell", "tag", "n_shingles", "at_home").join(parts, ["tag", "n_shingles"]).distinct()
         return found.union(self.compare(self._settle_largest(materialize_table(placed))))
 
     @staticmethod
     def _trial_hands(crowded: DataFrame) -> DataFrame:
-        """Deal each set's first few cells into hands, in several ways. Alike sets mostly have the same first cells."""
+        """Deal each set's first few cells into hands, in several ways. Alike sets mostly have the same first cells.
+
+        A hand is a fraction of a block, so it makes one tile without being measured.
+        """
         ranked = crowded.withColumn("place", F.row_number().over(Window.partitionBy("tag").orderBy("cell")))
         dealt = ranked.where(f"place <= {_TRIAL_CELLS}").selectExpr("*", f"explode(sequence(1, {_TRIAL_DEALS})) deal")
         hand = f"xxhash64(cell, deal, pmod(xxhash64(cell, deal, tag), blocks * {_TRIAL_HANDS_PER_BLOCK}))"
-        return dealt.selectExpr(f"{hand} AS cell", "tag", "n_shingles", "true AS at_home", "settled").distinct()
+        as_cell = {"cell": F.expr(hand), "at_home": F.lit(True), "blocks": F.lit(1), "open_blocks": F.lit(1)}
+        return dealt.withColumns(as_cell).select(*crowded.columns)
 
     @staticmethod
     def _settle_largest(placed: DataFrame) -> DataFrame:
@@ -184,24 +192,19 @@ class SetTiles:
         cells = members.groupBy("cell").agg(
             F.count("*").alias("sets"), blocks.alias("blocks"), open_blocks.alias("open_blocks"), volume.alias("volume")
         )
-        shuffled_bytes, most_blocks = cells.selectExpr("nvl(sum(volume), 0)", "nvl(max(blocks), 0)").first()
-        return _Layout(members, cells.drop("volume"), shuffled_bytes, most_blocks)
-
-    @staticmethod
-    def _with_blocks(layout: _Layout, more_than: int) -> DataFrame:
-        """The members with the figures of their cell, which are null unless it has ``more_than`` blocks."""
-        large = layout.cells.where(F.col("blocks") > more_than)
-        return join_group_facts(layout.members, large, ["cell"], "sets", spread_by="tag", how="left")
+        split = materialize_table(cells.where("blocks > 1"))
+        volumes = split.select("volume", "blocks").union(members.where(~settled).select(payload_bytes + 64, F.lit(1)))
+        sums = F.sum("volume"), total(F.col("volume"), F.col("blocks") > CROWDED_BLOCKS)
+        joined = join_group_facts(members, split.drop("volume"), ["cell"], "sets", spread_by="tag", how="left")
+        unsplit = {"blocks": F.expr("nvl(blocks, 1)"), "open_blocks": F.expr("nvl(open_blocks, int(NOT settled))")}
+        return _Layout(members, joined.withColumns(unsplit), *volumes.agg(*map(F.zeroifnull, sums)).first())
 
     def _link(self, layout: _Layout) -> DataFrame:
         if not layout.shuffled_bytes:
             return empty_table(layout.members.sparkSession, LINKS)
         # The open blocks of a cell come first, and the settled ones after them.
-        counted = self._with_blocks(layout, more_than=1).withColumns(
-            {"blocks": F.expr("nvl(blocks, 1)"), "open_blocks": F.expr("nvl(open_blocks, int(NOT settled))")}
-        )
         keys = [name for name in ("tag", "n_shingles", "node") if name in layout.members.columns]
-        loaded = counted.where("open_blocks > 0").join(self.load(layout.members), keys)
+        loaded = layout.counted.where("open_blocks > 0").join(self.load(layout.members), keys)
         paired = loaded.selectExpr(
             "*",
             "int(if(settled, open_blocks + pmod(tag, blocks - open_blocks), pmod(tag, open_blocks))) AS block",
