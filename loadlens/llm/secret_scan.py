@@ -93,9 +93,9 @@ def fit_clearing_grades(docs: DataFrame, text_col: str = "text", rate: float = 0
     return [step_up(histogram, rate / 4**band) for band, histogram in enumerate(histograms)]
 
 
-def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def _pattern_spans(text: str, whole_matches: bool) -> list[tuple[str, int, int]]:
     return [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, pattern, least in _COMPILED
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -112,18 +112,21 @@ def _in_order(spans: Sequence[tuple[str, int, int]]) -> list[tuple[str, int, int
     return kept
 
 
-def find_secrets(docs: DataFrame, clearing_grades: Sequence[int], text_col: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, clearing_grades: Sequence[int], text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add or replace ``secrets``: spans of ``kind``, ``start`` and ``end``, in code points with the end excluded.
 
-    Spans cover the secret without the name that it is assigned to. They are sorted by start, then by the order of
-    ``PATTERNS``, with ``random`` last; spans of different kinds may overlap. Texts of any length are scanned whole,
-    and null or empty ones have no spans. Every row is returned, repeated ones too, so an empty table gives no rows.
+    Spans cover the secret alone; with ``whole_matches`` they begin at the name that it is assigned to. They are
+    sorted by start, then by the order of ``PATTERNS``, with ``random`` last; spans of different kinds may overlap.
+    Texts of any length are scanned whole, and null or empty ones have no spans. Every row is returned, repeated ones
+    too, so an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> list:
         found: list[list] = [[] for _ in range(len(texts))]
         for place, text in _matching(texts, _ANY_PATTERN):
-            found[place] = _pattern_spans(text)
+            found[place] = _pattern_spans(text, whole_matches)
         for place, text in _matching(texts, _RUN.pattern):
             candidates = _candidates(text)
             found[place] += [(RANDOM, *span) for *span, band, grade in candidates if grade < clearing_grades[band]]

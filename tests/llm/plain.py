@@ -64,10 +64,10 @@ def bm25_hits(rows, queries, k, k1=1.2, b=0.75):
         yield from ((query_id, rank, *hit) for rank, hit in enumerate(scored[:k], 1))
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     """Kind, start and end of the known patterns of secrets, by start and then kind."""
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in _SECRETS.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
