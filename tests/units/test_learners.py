@@ -94,6 +94,22 @@ def test_a_forest_too_large_to_gather_scores_the_same(spark, rows, monkeypatch,
         assert_close(scores(forest, spark, labelled), outputs(gathered, labelled))
 
 
+def test_a_deep_forest_shuffles_few_bytes_per_row_and_tree(spark, rows, monkeypatch):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", 800)
+    forest = fit_forest(Examples.of(spark.createDataFrame(rows), FEATURES, "y"), sizes=[20])
+    frame, shuffled = type(spark.range(0)), []
+    repartition = frame.repartitionById
+
+    def weighed(df, *arguments):
+        payloads = [name for name, kind in df.dtypes if kind == "binary"]
+        shuffled.extend(df.selectExpr(f"sum(length({name}))").first()[0] for name in payloads)
+        return repartition(df, *arguments)
+
+    monkeypatch.setattr(frame, "repartitionById", weighed)
+    assert np.mean((scores(forest, spark, rows).ravel() - rows.y) ** 2) < 0.1
+    assert 0 < sum(shuffled) < 24 * 20 * len(rows)
+
+
 def test_forest_trees_grow_until_their_leaves_are_pure(spark):
     # Each target is far above all lower ones together, so a split takes off only a row or two.
     steep = pd.DataFrame({"row_id": range(100), "a": np.arange(100.0), "b": 0.0, "c": 0.0, "y": 1.0})
