@@ -1,24 +1,32 @@
 """One shard of an inverted index, and its search by block-max WAND (Ding and Suel 2011).
 
 Blocks are ranges of documents, the same for all posting lists (Dimopoulos, Nepomnyachiy and Suel 2013). That lets
-array operations move every cursor over a whole block at once, where the textbook loop takes a document at a time.
+one matrix product add up the block maxima of many queries, where the textbook loop takes a document at a time.
 """
 
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from loadlens.llm.texts import LETTER, JoinedTexts, changes
 
-BLOCKS = 32
+# A large block holds nearly every common term, so its maxima would rule out nothing for a long query.
+BLOCK_DOCUMENTS = 3
 
-# Lists are passed over while their block maxima stay under this share of the threshold. WAND allows up to all of
-# it, but then nearly every document of the other lists becomes a pivot. Any share gives the same result.
+# A pivot is looked up last in the lightest lists, whose maxima stay under this share of the threshold, and only if
+# the other lists leave it a chance. Any share gives the same result.
 _PASSED_SHARE = 0.3
+_LONG_LISTS = 512
+_TABLE_CELLS = 1 << 23
+_QUERIES_AT_ONCE = 128
+_PIVOTS_AT_ONCE = 256
+
+# Covers the rounding of single-precision sums over all long lists.
+_BOUND_SLACK = 1.001
 
 
 def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -30,7 +38,8 @@ def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the given ranges, one range after another."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    numbers = (starts - lengths.cumsum() + lengths).repeat(lengths)
+    return np.add(numbers, np.arange(len(numbers)), out=numbers)
 
 
 @dataclass(frozen=True)
@@ -87,72 +96,95 @@ class TopHits:
 
 
 class Searcher:
-    """A shard with the BM25 impact of each posting, and the largest impact of each list in each block.
+    """A shard with the BM25 impact of each posting, and the largest impact of each long list in each block.
+
+    A query's short lists are read, as bounding them would cost more. Its long lists, which hold most of its postings,
+    are passed over. They are only consulted for pivots: the documents that the block maxima lift to the threshold.
 
     A term adds its weight times the impact, rounded up to a whole number. Sums of those are exact in any order,
-    so bounds are never off by rounding and equal documents tie in every shard.
+    so equal documents tie in every shard.
     """
 
     def __init__(self, shard: Shard, mean_length: float, k1: float, b: float):
-        self._shard = shard
-        self._block_of = (np.arange(len(shard.doc_ids)) * BLOCKS // len(shard.doc_ids)).astype(np.int8)
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        self._impacts = shard.counts * (k1 + 1.0) / (shard.counts + damping[shard.documents])
-        lists = np.repeat(np.arange(len(shard.terms)), shard.list_lengths)
-        blocks, opens_list = self._block_of[shard.documents], changes(lists)
-        self._keys = lists * len(shard.doc_ids) + shard.documents
-
-        # A run is the part of a list that lies in one block.
-        self._run_starts = np.flatnonzero(opens_list | changes(blocks))
-        self._run_lengths = np.diff(self._run_starts, append=len(lists)).astype(np.int32)
-        self._run_blocks = blocks[self._run_starts]
-        self._run_maxima = np.maximum.reduceat(self._impacts, self._run_starts)
-        self._first_runs = np.flatnonzero(np.append(opens_list[self._run_starts], True))
+        self._shard, self._k1, size = shard, k1, len(shard.doc_ids)
+        self._damping = k1 * (1 - b + b * shard.lengths / mean_length)
+        self._impacts = self._impact(shard.counts, shard.documents)
+        self._lengths = shard.list_lengths.astype(np.intp)
+        self._starts = self._lengths.cumsum() - self._lengths
+
+        long = np.argsort(shard.list_lengths, kind="stable")[-np.clip(_TABLE_CELLS // size, 1, _LONG_LISTS) :]
+        self._long_no = np.full(len(shard.terms), -1, np.int32)
+        self._long_no[long] = np.arange(len(long))
+        postings = _ranges(self._starts[long], self._lengths[long])
+        lists, documents = np.repeat(np.arange(len(long)), self._lengths[long]), shard.documents[postings]
+        self._long_counts = np.zeros((size, len(long)), shard.counts.dtype)
+        self._long_counts[documents, lists] = shard.counts[postings]
+
+        self._block_maxima = np.zeros((len(long), -(-size // BLOCK_DOCUMENTS)), np.float32)
+        cells = lists * self._block_maxima.shape[1] + documents // BLOCK_DOCUMENTS
+        firsts = np.flatnonzero(changes(cells))
+        self._block_maxima.put(cells[firsts], np.maximum.reduceat(self._impacts[postings], firsts) * _BOUND_SLACK)
+        self._list_maxima = self._block_maxima.max(axis=1)
         self.postings_read = 0
 
+    def _impact(self, counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        counts = counts.astype(float)
+        divisors = counts + self._damping.take(documents)
+        counts *= self._k1 + 1.0
+        return np.divide(counts, np.maximum(divisors, 1.0, out=divisors), out=counts)
+
     def search(self, terms: np.ndarray, weights: np.ndarray, hits: TopHits) -> None:
         """Offer ``hits`` every document that can enter them. The terms come lightest, and so commonest, first."""
-        lists = np.searchsorted(self._shard.terms, terms)
-        present = self._shard.terms.take(lists, mode="clip") == terms
-        lists, weights = lists[present], weights[present]
-        if not len(lists):
-            return
-        run_counts = self._first_runs[lists + 1] - self._first_runs[lists]
-        runs, owners = _ranges(self._first_runs[lists], run_counts), np.repeat(np.arange(len(lists)), run_counts)
-        blocks = self._run_blocks[runs].astype(np.intp)
-
-        # reach[block, n] is the most that the first n lists can give a document of the block.
-        reach = np.zeros((BLOCKS, len(lists) + 1))
-        reach[blocks, owners + 1] = np.ceil(weights[owners] * self._run_maxima[runs])
-        np.cumsum(reach, axis=1, out=reach)
-
-        promising_first = np.argsort(-reach[:, -1])
-        for wave in np.split(promising_first, [] if hits.threshold else [1, 4]):
-            wave = wave[reach[wave, -1] >= hits.threshold]
-            if len(wave):
-                pivots = np.full(BLOCKS, len(lists))
-                pivots[wave] = (reach[wave, 1:] < _PASSED_SHARE * hits.threshold).sum(axis=1)
-                read = np.flatnonzero(owners >= pivots[blocks])
-                scores = self._read_runs(runs[read], weights[owners[read]])
-                needed = np.maximum(hits.threshold - reach[np.arange(BLOCKS), pivots], 1)
-                found = np.flatnonzero(scores >= needed[self._block_of])
-                if len(found):
-                    rest = self._look_up(found, pivots[self._block_of[found]], lists, weights)
-                    hits.offer(self._shard.doc_ids[found], scores[found] + rest)
-
-    def _read_runs(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the given runs add to each document of the shard."""
-        lengths = self._run_lengths[runs]
-        postings = _ranges(self._run_starts[runs], lengths)
-        self.postings_read += len(postings)
-        gains = np.ceil(np.repeat(weights, lengths) * self._impacts[postings])
-        return np.bincount(self._shard.documents[postings], gains, len(self._block_of))
-
-    def _look_up(self, documents: np.ndarray, passed: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What its first ``passed`` lists add to each of some documents, by skipping to it in each of them."""
-        owners, terms = np.repeat(np.arange(len(documents)), passed), _ranges(np.zeros_like(passed), passed)
-        keys = lists[terms] * len(self._block_of) + documents[owners]
-        postings = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        self.search_all(terms, [(np.arange(len(terms)), weights, hits)])
+
+    def search_all(self, terms: np.ndarray, queries: Sequence[tuple[np.ndarray, np.ndarray, TopHits]]) -> None:
+        """As :meth:`search` for many queries, each of which gives its terms as places in ``terms``."""
+        lists = np.minimum(np.searchsorted(self._shard.terms, terms), len(self._shard.terms) - 1)
+        present = self._shard.terms[lists] == terms
+        long_nos = np.where(present, self._long_no[lists], -1).astype(np.intp)
+        starts, lengths = self._starts[lists], self._lengths[lists] * (present & (long_nos < 0))
+        for some in batched(queries, _QUERIES_AT_ONCE):
+            own_lists = [long_nos.take(places) for places, _, _ in some]
+            by_list = np.zeros((len(some), len(self._block_maxima) + 1), np.float32)
+            for row, own, (_, weights, _) in zip(by_list, own_lists, some, strict=True):
+                row[own] = weights
+            # reaches[query, block] is the most that the long lists can give a document of the block.
+            reaches = by_list[:, :-1] @ self._block_maxima
+            for reach, own, (places, weights, hits) in zip(reaches, own_lists, some, strict=True):
+                scores, is_long = self._read(starts.take(places), lengths.take(places), weights), own >= 0
+                self._score_pivots(scores, reach, own[is_long], weights[is_long], hits)
+
+    def _score_pivots(
+        self, scores: np.ndarray, reach: np.ndarray, lists: np.ndarray, weights: np.ndarray, hits: TopHits
+    ) -> None:
+        """Add the long ``lists`` to the pivots' scores, the most promising first so that the threshold rises early."""
+        bounds, rounding = scores + reach.repeat(BLOCK_DOCUMENTS)[: len(scores)], len(lists) + 1
+        (pivots,) = (bounds > max(hits.threshold - rounding, 0)).nonzero()
+        wave = _PIVOTS_AT_ONCE if hits.threshold else hits.k
+        if len(pivots) > wave:
+            pivots = pivots[np.argsort(-bounds[pivots])]
+        most = np.ceil(weights * self._list_maxima.take(lists)).cumsum()
+        while len(pivots):
+            found, pivots, wave = pivots[:wave], pivots[wave:], min(4 * wave, _PIVOTS_AT_ONCE)
+            passed = most.searchsorted(_PASSED_SHARE * hits.threshold)
+            totals = scores[found] + self._look_up(found, lists[passed:], weights[passed:])
+            if passed and (hopeful := totals >= hits.threshold - most[passed - 1]).any():
+                totals[hopeful] += self._look_up(found[hopeful], lists[:passed], weights[:passed])
+            if (entering := totals >= max(hits.threshold, 1)).any():
+                hits.offer(self._shard.doc_ids[found[entering]], totals[entering])
+                pivots = pivots[bounds[pivots] > hits.threshold - rounding]
+
+    def _read(self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the given stretches of postings add to each document of the shard."""
+        postings = _ranges(starts, lengths)
         self.postings_read += len(postings)
-        gains = np.ceil(weights[terms] * self._impacts[postings]) * (self._keys[postings] == keys)
-        return np.bincount(owners, gains, len(documents))
+        gains = self._impacts.take(postings)
+        gains *= weights.repeat(lengths)
+        return np.bincount(self._shard.documents.take(postings), np.ceil(gains, out=gains), len(self._damping))
+
+    def _look_up(self, documents: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What some long lists add to each of some documents."""
+        self.postings_read += len(documents) * len(lists)
+        gains = self._impact(self._long_counts.take(documents, axis=0).take(lists, axis=1), documents[:, None])
+        gains *= weights
+        return np.ceil(gains, out=gains).sum(axis=1)

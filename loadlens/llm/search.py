@@ -28,7 +28,7 @@ from loadlens.sources.files import full_uri
 SHARD_POSTINGS = 2_000_000
 SHARD_DOCUMENTS = 50_000
 SHARDS_PER_TASK = 64
-QUERY_TERMS_PER_TASK = 250_000
+QUERY_TERMS_PER_TASK = 1_000_000
 
 _SCORE_UNITS = 2.0**28
 _NO_ID = np.iinfo(np.int64).min
@@ -74,13 +74,13 @@ def _search_shards(folder: str, k: int, bm25: tuple[float, float, float], task:
     queries = task.filter(task["name"].is_null()).combine_chunks()
     if not queries.num_rows:
         return
-    terms, weights = ([row.values.to_numpy() for row in queries[column]] for column in ("terms", "weights"))
-    found = [TopHits(k) for _ in terms]
+    weights = [row.values.to_numpy() for row in queries["weights"]]
+    terms, places = np.unique(queries["terms"].chunk(0).flatten().to_numpy(), return_inverse=True)
+    places = np.split(places, np.cumsum([len(own) for own in weights[:-1]], dtype=int))
+    found = [TopHits(k) for _ in weights]
+    asked = list(zip(places, weights, found, strict=True))
     for name in task["name"].drop_null().to_pylist():
-        searcher = Searcher(_read_shard(folder, name), *bm25)
-        for query in zip(terms, weights, found, strict=True):
-            searcher.search(*query)
-        del searcher
+        Searcher(_read_shard(folder, name), *bm25).search_all(terms, asked)
     owners = np.repeat(np.arange(len(found)), [len(hits.scores) for hits in found])
     yield pa.record_batch(
         {
