@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loadlens.clustering import kmeans, quality
+from loadlens.clustering import embedding, kmeans, quality
 from loadlens.clustering.dbscan import Density, density_clusters
 from loadlens.clustering.embedding import neighbour_embedding
 from loadlens.clustering.kmeans import fit_kmeans
@@ -164,6 +164,19 @@ def test_identical_rows_share_one_place_on_the_map(spark, distinct):
     assert len(placed) == len(x) and len(placed.drop_duplicates()) == distinct and np.isfinite(placed).all(axis=None)
 
 
+def test_the_map_broadcasts_no_lists_of_neighbours(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain("formatted")
+        return materialize(df)
+
+    monkeypatch.setattr(neighbours, "materialize", explained)
+    monkeypatch.setattr(embedding, "materialize", explained)
+    points = points_frame(spark, np.random.default_rng(8).normal(size=(120, 3)))
+    neighbour_embedding(points, Blocks.pack(points), 3, iterations=2, rounds=1)
+    steps = [step for step in capsys.readouterr().out.split("\n\n") if "neighbours#" in step or "links#" in step]
+    assert steps and not any("BroadcastExchange" in step for step in steps)
+
+
 def test_approximate_neighbours_do_not_depend_on_the_cluster_size(spark, monkeypatch):
     points, found = points_frame(spark, np.random.default_rng(6).normal(size=(5000, 5))), []
     for cores in (1, 12):
