@@ -1,6 +1,7 @@
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ from loadlens.models.neural import Recipe, train_networks
 from loadlens.models.splits import Binning
 from loadlens.models.support_vectors import fit_svm, fit_svr
 from loadlens.operators import blocks
-from loadlens.operators.blocks import Blocks
+from loadlens.operators.blocks import Block, Blocks
 from loadlens.plans.learning_theory import MODEL_FAMILIES
+from loadlens.plans.neural_networks import REGULARIZATION_TRIALS
 from tests import plain
 from tests.support import assert_close, assert_same_rows, points_frame
 
@@ -294,6 +296,21 @@ def test_each_logged_epoch_is_the_network_that_training_went_on_from(spark, rows
         assert_close(history[-1].train_loss, np.mean(errors**2), rtol=1e-4)
 
 
+@pytest.mark.parametrize("trials", [REGULARIZATION_TRIALS])
+def test_variants_share_their_steps_and_end_as_they_would_alone(rows, monkeypatch, trials):
+    block = Block(0, rows.row_id.to_numpy(), rows[FEATURES].to_numpy(), (rows.y > 0).to_numpy(), np.ones((1200, 1)))
+    in_this_process = SimpleNamespace(reduce=lambda visit: visit(block))
+    recipes = {name: replace(recipe, epochs=2) for name, recipe in trials.items()}
+    steps, backpropagate = [], Architecture.backpropagate
+    monkeypatch.setattr(Architecture, "backpropagate", lambda *arguments: steps.append(backpropagate(*arguments)))
+    together = train_networks(in_this_process, 3, recipes)
+    assert len(steps) == 2 * np.ceil(1200 / 32)
+    for name, recipe in recipes.items():
+        alone = train_networks(in_this_process, 3, {name: recipe})[name]
+        assert alone.history == together[name].history
+        assert all((one.weights == other.weights).all() for one, other in zip(alone.layers, together[name].layers))
+
+
 def test_more_blocks_cost_a_network_little(spark, rows, monkeypatch):
     table = spark.createDataFrame(rows.assign(y=rows.a**2 + rows.b**2 + rows.c / 2 > 1.4))
     recipe, finals = Recipe([Layer(16), Layer(1, "sigmoid")], rate=0.02, epochs=25), []
