@@ -26,7 +26,7 @@ from loadlens.models.support_vectors import fit_svm, fit_svr
 from loadlens.operators import blocks
 from loadlens.operators.blocks import Block, Blocks
 from loadlens.plans.learning_theory import MODEL_FAMILIES
-from loadlens.plans.neural_networks import REGULARIZATION_TRIALS
+from loadlens.plans.neural_networks import OPTIMIZER_TRIALS, REGULARIZATION_TRIALS
 from tests import plain
 from tests.support import assert_close, assert_same_rows, points_frame
 
@@ -305,7 +305,7 @@ def test_each_logged_epoch_is_the_network_that_training_went_on_from(spark, rows
         assert_close(history[-1].train_loss, np.mean(errors**2), rtol=1e-4)
 
 
-@pytest.mark.parametrize("trials", [REGULARIZATION_TRIALS])
+@pytest.mark.parametrize("trials", [REGULARIZATION_TRIALS, OPTIMIZER_TRIALS])
 def test_variants_share_their_steps_and_end_as_they_would_alone(rows, monkeypatch, trials):
     block = Block(0, rows.row_id.to_numpy(), rows[FEATURES].to_numpy(), (rows.y > 0).to_numpy(), np.ones((1200, 1)))
     in_this_process = SimpleNamespace(reduce=lambda visit: visit(block))
