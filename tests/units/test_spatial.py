@@ -143,6 +143,16 @@ def test_estimated_silhouette_keeps_its_bound_on_awkward_shapes(spark):
         assert dict(clusterings.silhouettes(error).collect()) == pytest.approx(exact, abs=error)
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_limits_from_pooled_cells_need_no_exact_gaps_at_any_scale(monkeypatch, scale):
+    rng = np.random.default_rng(9)
+    x, weights, variances = 1000 + rng.normal(size=(300, 4)), rng.integers(1, 50, 100), rng.random(100)
+    squared = np.square(x[:, None] - x[:100]).sum(axis=2)
+    monkeypatch.delattr(quality, "_squared_gaps")
+    found = quality._distance_sums(x * scale, np.column_stack([x[:100] * scale, weights, variances * scale**2]))
+    assert_close(found / scale, np.sqrt([squared, squared + variances]) @ weights, rtol=1e-6)
+
+
 def test_kmeans_returns_the_start_with_the_lowest_inertia_on_the_rows(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SUMMARY_SIZE", 16)
     x = np.random.default_rng(5).lognormal(size=(300, 3))
