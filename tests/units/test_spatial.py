@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from loadlens.clustering import embedding, kmeans, quality
+from loadlens.clustering import dbscan, embedding, kmeans, quality
 from loadlens.clustering.dbscan import Density, density_clusters
 from loadlens.clustering.embedding import neighbour_embedding
 from loadlens.clustering.kmeans import fit_kmeans
@@ -187,6 +189,21 @@ def test_the_map_broadcasts_no_lists_of_neighbours(spark, monkeypatch, capsys):
     assert steps and not any("BroadcastExchange" in step for step in steps)
 
 
+def test_maps_and_density_clusters_broadcast_no_table_with_a_row_per_point(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(dbscan, "materialize", explained)
+    monkeypatch.setattr(embedding, "materialize", explained)
+    points = points_frame(spark, np.random.default_rng(8).normal(size=(60, 3)))
+    explained(neighbour_embedding(points, Blocks.pack(points), 3, iterations=2, rounds=1))
+    explained(density_clusters(points, 3, [Density(0.8, 3)]))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert not re.findall(r"BroadcastHashJoin \[[^]]*\b(row_id|via)#", plans)
+
+
 def test_approximate_neighbours_do_not_depend_on_the_cluster_size(spark, monkeypatch):
     points, found = points_frame(spark, np.random.default_rng(6).normal(size=(5000, 5))), []
     for cores in (1, 12):
