@@ -1,6 +1,7 @@
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -121,6 +122,30 @@ def test_a_classifying_forest_sends_only_bins_class_and_weight_to_its_subtrees(s
     assert dealt[-1].selectExpr("sum(length(rows))").first()[0] < 8 * 10 * len(rows)
 
 
+@pytest.mark.parametrize(("classify", "subtree_rows"), [(False, 500), (True, 5000)])
+def test_trees_that_take_turns_vote_the_same_and_leave_less_on_disk(spark, rows, monkeypatch, classify, subtree_rows):
+    monkeypatch.setattr(trees, "SUBTREE_ROWS", subtree_rows)
+    labelled = rows.assign(y=np.sign(rows.y.round())) if classify else rows
+    fits = [Fit(f"row_id % 3 != {no}", test="true", predict_training=no == 0) for no in range(2)]
+    examples = Examples.of(spark.createDataFrame(labelled), FEATURES, "y", fits, classify)
+    forest = fit_forest(examples, sizes=[40, 3, 13])
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def predicted():
+        earlier, predictions = shuffle_files(), forest.predict(examples, probabilities=True)
+        return sorted(predictions.collect()), sum(path.stat().st_size for path in shuffle_files() - earlier)
+
+    at_once, bytes_at_once = predicted()
+    monkeypatch.setattr(forests, "_TRIPS_PER_TURN", len(rows) * len(forest.groups) // 3)
+    in_turns, bytes_in_turns = predicted()
+    assert in_turns == at_once
+    assert 0 < bytes_in_turns < 0.7 * bytes_at_once
+
+
 def test_forest_trees_grow_until_their_leaves_are_pure(spark):
     # Each target is far above all lower ones together, so a split takes off only a row or two.
     steep = pd.DataFrame({"row_id": range(100), "a": np.arange(100.0), "b": 0.0, "c": 0.0, "y": 1.0})
