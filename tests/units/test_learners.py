@@ -218,6 +218,39 @@ def test_a_point_of_a_curve_equals_the_fit_on_its_own(spark, rows):
     assert len(in_curves.inputs.expand.landmarks) == support_vectors.LANDMARKS
 
 
+def large_examples(classify):
+    """Three fits held in this process: on all rows, on half of them, and on none."""
+    rng = np.random.default_rng(1)
+    ids, x = np.arange(20_001), rng.normal(size=(20_001, 3))
+    y = np.sin(2 * x[:, 0]) + x[:, 1] * x[:, 2] + rng.normal(0, 0.3, len(x))
+    uses = np.column_stack([ids >= 0, ids < 10_000, ids < 0]).astype(np.int8)
+    block = Block(0, ids, x, np.digitize(y, [-0.5, 0.5]).astype(float) if classify else y, uses)
+    by_class = uses.T @ (np.eye(3)[block.y.astype(int)] if classify else np.ones((len(x), 1)))
+    packed = SimpleNamespace(reduce=lambda visit, merge=None: visit(block))
+    sizes = {"training_rows": len(x), "width": 3, "fits": 3, "class_count": 3 * classify}
+    return SimpleNamespace(blocks=packed, class_weights=by_class, **sizes), block
+
+
+def test_large_kernel_fits_reach_the_same_minimum_with_far_fewer_products(monkeypatch):
+    (examples, block), multiplied, products = large_examples(classify=False), [], support_vectors._products
+    monkeypatch.setattr(support_vectors, "_products", lambda x: multiplied.append(len(x)) or products(x))
+
+    def objectives():
+        multiplied.clear()
+        model = fit_svr(examples, "rbf", [0.1, 10.0], landmarks=24)
+        errors = np.maximum(np.abs(model.coefficients @ model.prepare(block.x).T - block.y) - 0.1, 0)
+        weights = model.coefficients[..., 1:]
+        norms = (weights @ model.expand.norm_matrix() * weights).sum(axis=-1)
+        return np.einsum("fcr,rf->fc", errors, block.weights) * [0.1, 10.0] + norms / 2, sum(multiplied)
+
+    row_by_row, all_products = objectives()
+    monkeypatch.setattr(support_vectors, "_LARGE_ROWS", 10_000)
+    monkeypatch.setattr(support_vectors, "_LEAST_RUNS", 1200)
+    in_runs, few_products = objectives()
+    assert_close(in_runs, row_by_row, rtol=2e-4)
+    assert few_products < all_products / 8
+
+
 def test_support_vector_fits_that_do_not_converge_raise(spark, rows, monkeypatch):
     monkeypatch.setattr(support_vectors, "_MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="did not converge"):
