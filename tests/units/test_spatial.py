@@ -91,6 +91,23 @@ def test_dbscan_equals_brute_force_for_several_settings_at_once(spark, tiny_task
         assert list(found[found.group_no == no].cluster_no) == list(clusters)
 
 
+def test_stray_rows_do_not_make_a_dense_region_list_its_pairs(monkeypatch):
+    rng, listed = np.random.default_rng(10), []
+    dense = np.column_stack([rng.random((6000, 2)), np.zeros(6000)])
+    strays = np.column_stack([rng.random((150, 2)), np.full(150, 0.21)])
+    sides = [tiles.Points(np.arange(len(x)), x, np.full(len(x), 0.2)) for x in (np.vstack([dense, strays]), dense)]
+
+    def counted(roots, first, second):
+        listed.append((len(roots), len(first)))
+        return components.unite(roots, first, second)
+
+    monkeypatch.setattr(dbscan, "unite", counted)
+    (links,) = dbscan._links_in_task(*sides)
+    assert list(links["one"]) == list(range(1, 6000)) and not links["other"].any()
+    sets, pairs = np.transpose(listed)
+    assert sets.max() < len(dense) / 2 and pairs.sum() < 250 * len(dense)
+
+
 def test_long_chains_are_contracted_when_too_large_for_one_task(spark, monkeypatch):
     monkeypatch.setattr(components, "LOCAL_EDGES", 150)
     chains = np.random.default_rng(2).permutation(450).reshape(3, 150)
