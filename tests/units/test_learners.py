@@ -17,7 +17,7 @@ from loadlens.models.descent import Architecture, Layer, row_losses
 from loadlens.models.examples import Examples, Fit
 from loadlens.models.forests import DeepForest, ForestModel, fit_forest
 from loadlens.models.gaussian import fit_gaussian
-from loadlens.models.linear import fit_linear, fit_polynomial
+from loadlens.models.linear import LinearModel, fit_linear, fit_polynomial
 from loadlens.models.logistic import fit_logistic
 from loadlens.models.mllib import fit_mllib
 from loadlens.models.nearest import fit_nearest
@@ -251,6 +251,15 @@ def test_large_kernel_fits_reach_the_same_minimum_with_far_fewer_products(monkey
     assert few_products < all_products / 8
 
 
+def test_kernel_classifiers_share_their_margins_instead_of_the_expanded_rows():
+    examples, block = large_examples(classify=True)
+    margins = fit_svm(examples, "rbf", landmarks=24).inputs
+    shared, boundaries = margins.prepare(block.x), LinearModel(margins.coefficients, margins.expand)
+    assert shared.size == len(block.x) * examples.fits * 3
+    for fit_no in range(examples.fits):
+        assert_close(margins.outputs(shared, fit_no), boundaries.outputs(boundaries.prepare(block.x), fit_no))
+
+
 def test_support_vector_fits_that_do_not_converge_raise(spark, rows, monkeypatch):
     monkeypatch.setattr(support_vectors, "_MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="did not converge"):
