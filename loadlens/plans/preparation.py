@@ -74,12 +74,13 @@ def log_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_telemetry_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean raw telemetry, derive its features and make scaled train, validation and test sets.
 
-    Writes ``features.csv``, the code ``dictionary``, and for each of the two usual targets its ``splits``
-    and their ``scaling``. Returns the main derived features with each row's split.
+    Writes ``features.csv`` in gzipped parts, the code ``dictionary``, and for each of the two usual targets its
+    ``splits`` and their ``scaling``. Returns the main derived features with each row's split.
     """
-    outputs = Outputs.at(spark, output_dir, "prepare_telemetry_features")
-    engineered, dictionary = features.engineer_features(clean(_telemetry(spark, data_dir)).rows())
-    table = splitting.random_split(materialize_table(engineered))
+    outputs = Outputs.at(spark, output_dir, "prepare_telemetry_features").compressed()
+    cleaned = clean(_telemetry(spark, data_dir)).rows()
+    engineer = features.Engineer.fit(cleaned)
+    table = splitting.random_split(engineer.transform(cleaned, coded=["task_status"]))
 
     labels = {REGRESSION_TARGET: REGRESSION_TARGET, "task_status": "task_status_encoded"}
     inputs = {target: features.select_features(table, target) for target in labels if labels[target] in table.columns}
@@ -93,7 +94,7 @@ def prepare_telemetry_features(spark: SparkSession, data_dir: str, output_dir: s
             results[f"{target}/scaling"] = scaler.table(spark)
         outputs.write(results)
 
-    whole = {"features.csv": table.drop("split_name"), "dictionary": dictionary}
+    whole = {"features.csv": engineer.transform(cleaned), "dictionary": engineer.dictionary}
     concurrently(spark, lambda: outputs.write(whole), write_splits)
     shown = [name for name in _HEADLINE_FEATURES if name in table.columns]
     status = ["int(task_status_encoded) AS task_status_encoded"] if "task_status" in table.columns else []
