@@ -13,15 +13,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.functions.numeric import vector
 from loadlens.functions.sql import array
 from loadlens.models.examples import Examples, Model
 from loadlens.models.expansions import Monomials, with_intercept
-from loadlens.operators.batches import row_slices
+from loadlens.operators.batches import row_slices, with_computed
 from loadlens.operators.blocks import Block, merge_with
 
 _RANK_TOLERANCE = 1e-12
 _MAX_SWEEPS = 20_000
 _GAMMA_PRIOR = 1e-6
+_EXPANDED_ROWS = 384
 
 
 def stack_factors(*matrices: np.ndarray) -> np.ndarray:
@@ -160,9 +162,14 @@ class LinearModel(Model):
         return (self.coefficients[fit_no] @ prepared.T)[:, :, None]
 
     def score(self, df: DataFrame, features: Sequence[str], name: str, fit_no: int = 0) -> DataFrame:
-        """Polynomials are scored by expressions, without Python."""
+        """Polynomials are scored by expressions, without Python, and wider expansions in slices that stay cached."""
+
+        def by_row(x: np.ndarray) -> np.ndarray:
+            slices = row_slices(len(x), 1, _EXPANDED_ROWS)
+            return np.hstack([self.outputs(self.prepare(x[rows]), fit_no) for rows in slices]).swapaxes(0, 1)
+
         if not isinstance(self.expand, Monomials):
-            return super().score(df, features, name, fit_no)
+            return with_computed(df, name, by_row, vector(features), "array<array<double>>")
         settings = (array([self.expand.weighted_sum(features, own)]) for own in self.coefficients[fit_no])
         return df.withColumn(name, F.expr(array(settings)))
 
